@@ -16,7 +16,8 @@ from readership.operators.ranking import rank_small
 from readership.operators.requests import status_requests
 
 
-def _daily_counts(requests: DataFrame) -> DataFrame:
+def daily_counts(requests: DataFrame) -> DataFrame:
+    """``day, total, errors`` from distinct requests that carry ``day`` and ``is_error``."""
     return requests.groupBy("day").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("is_error")).alias("errors"),
@@ -25,14 +26,20 @@ def _daily_counts(requests: DataFrame) -> DataFrame:
 
 def daily_request_summary(log: DataFrame, tz: str = "UTC") -> DataFrame:
     """``day, total, errors, error_bp`` for every day with a counted request."""
-    daily = _daily_counts(status_requests(log, tz))
+    daily = daily_counts(status_requests(log, tz))
     return daily.select("day", "total", "errors", error_bp().alias("error_bp"))
 
 
 def high_error_days(log: DataFrame, threshold_pct=1, tz: str = "UTC") -> DataFrame:
     """``rank, day, total, errors, error_bp`` for days above the error threshold, in day order."""
-    daily = daily_request_summary(log, tz).where(above_error_rate(threshold_pct=threshold_pct))
-    return rank_small(daily, [F.col("day").asc()]).select("rank", "day", "total", "errors", "error_bp")
+    return high_error_days_from(daily_counts(status_requests(log, tz)), threshold_pct)
+
+
+def high_error_days_from(daily: DataFrame, threshold_pct=1) -> DataFrame:
+    """Rank the days of a ``day, total, errors`` table that pass the threshold."""
+    kept = daily.where(F.col("day").isNotNull() & (F.col("total") > 0) & above_error_rate(threshold_pct=threshold_pct))
+    ranked = rank_small(kept.withColumn("error_bp", error_bp()), [F.col("day").asc()])
+    return ranked.select("rank", "day", "total", "errors", "error_bp")
 
 
 def high_error_days_compat(log: DataFrame, threshold_pct=1, tz: str = "UTC") -> DataFrame:
@@ -44,7 +51,11 @@ def high_error_days_compat(log: DataFrame, threshold_pct=1, tz: str = "UTC") ->
     rows = log.where(F.col("status").isNotNull()).select(
         "id", local_day("time", tz).alias("day"), is_error().alias("is_error")
     )
-    daily = _daily_counts(rows.dropDuplicates(["id"]))
+    return high_error_days_compat_from(daily_counts(rows.dropDuplicates(["id"])), threshold_pct)
+
+
+def high_error_days_compat_from(daily: DataFrame, threshold_pct=1) -> DataFrame:
+    """The compat ranking from a ``day, total, errors`` table that may hold a NULL day."""
     kept = daily.where((F.col("total") > 0) & above_error_rate(threshold_pct=threshold_pct)).select(
         "day", compat_day_label().alias("label"), "total", "errors", error_bp().alias("error_bp")
     )
@@ -67,7 +78,7 @@ def error_paths_on_high_error_days(log: DataFrame, threshold_pct=1, tz: str = "U
     """
     rows = status_requests(log, tz, "path")
     days = (
-        _daily_counts(rows)
+        daily_counts(rows)
         .where(above_error_rate(threshold_pct=threshold_pct))
         .select("day")
     )

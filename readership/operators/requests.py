@@ -44,3 +44,27 @@ def status_requests(log: DataFrame, tz: str = "UTC", *extra: str) -> DataFrame:
         "id", local_day("time", tz).alias("day"), is_error().alias("is_error"), *extra
     )
     return rows.dropDuplicates(["id"])
+
+
+def request_facts(log: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Distinct requests reduced to what the report's three analyses need.
+
+    ``slug`` is set for views only, ``day`` is NULL without a time, and
+    ``has_status``/``is_error`` classify the status.  Requests that are
+    neither views nor carry a status add to nothing and are dropped before
+    the shuffle.  The article, author and error-day sections all read this
+    one result, so a report scans and shuffles the log once.
+    """
+    rows = log.where(is_view() | F.col("status").isNotNull()).select(
+        "id",
+        F.when(is_view(), slug_of()).alias("slug"),
+        local_day("time", tz).alias("day"),
+        F.col("status").isNotNull().alias("has_status"),
+        F.coalesce(is_error(), F.lit(False)).alias("is_error"),
+    )
+    return rows.dropDuplicates(["id"])
+
+
+def slug_views_from_facts(facts: DataFrame) -> DataFrame:
+    """``slug, views`` from request facts."""
+    return facts.where(F.col("slug").isNotNull()).groupBy("slug").agg(F.count(F.lit(1)).alias("views"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from readership.plans import error_days, rankings
+from readership.plans import error_days, rankings, report
 from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (error_days.daily_request_summary, error_days.DAILY_REQUEST_SUMMARY_SQL),
     (error_days.daily_status_counts, error_days.DAILY_STATUS_COUNTS_SQL),
     (error_days.error_paths_on_high_error_days, error_days.ERROR_PATHS_ON_HIGH_ERROR_DAYS_SQL),
+    (report.report_sections, report.REPORT_SECTIONS_SQL),
+    (report.traffic_report, report.TRAFFIC_REPORT_SQL),
 ]
 
 
