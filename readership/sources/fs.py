@@ -94,6 +94,12 @@ def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(src_p, dst_p, options)
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` (which must not exist); one atomic step on HDFS."""
+    if not filesystem(spark, src).rename(hpath(spark, src), hpath(spark, dst)):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging path that the calling writer created in this run."""
     filesystem(spark, path).delete(hpath(spark, path), True)
