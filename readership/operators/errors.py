@@ -51,7 +51,7 @@ def high_error_days_compat(log: DataFrame, threshold_pct=1, tz: str = "UTC") ->
     rows = log.where(F.col("status").isNotNull()).select(
         "id", local_day("time", tz).alias("day"), is_error().alias("is_error")
     )
-    return high_error_days_compat_from(daily_counts(rows.dropDuplicates(["id"])), threshold_pct)
+    return high_error_days_compat_from(daily_counts(rows.distinct()), threshold_pct)
 
 
 def high_error_days_compat_from(daily: DataFrame, threshold_pct=1) -> DataFrame:

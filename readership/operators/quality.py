@@ -54,7 +54,7 @@ def orphan_articles(articles: DataFrame, authors: DataFrame) -> DataFrame:
 
 def invalid_ips(log: DataFrame) -> DataFrame:
     """``id, ip`` of each distinct request whose address is not valid network-address text."""
-    return log.where(is_invalid_ip()).select("id", "ip").dropDuplicates(["id"])
+    return log.where(is_invalid_ip()).select("id", "ip").distinct()
 
 
 def split_invalid_log_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,8 +68,8 @@ def split_invalid_log_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     null_ids = log.where(F.col("id").isNull()).withColumn("reason", F.lit("null_id"))
     keyed = log.where(F.col("id").isNotNull())
-    bad_ip = keyed.where(is_invalid_ip()).dropDuplicates(["id"]).withColumn("reason", F.lit("invalid_ip"))
-    clean = keyed.where(~is_invalid_ip()).dropDuplicates(["id"])
+    bad_ip = keyed.where(is_invalid_ip()).distinct().withColumn("reason", F.lit("invalid_ip"))
+    clean = keyed.where(~is_invalid_ip()).distinct()
     return clean, null_ids.unionByName(bad_ip)
 
 

@@ -1,11 +1,17 @@
 """Requests as distinct rows, and the projections every analysis starts from.
 
 The log may hold several copies of a request: rows that share an id are
-identical and count once.  Removing copies needs a shuffle on ``id``, the one
-large shuffle of most queries, so each query first filters and projects the
-log down to the few columns it needs (which Spark pushes into the Parquet
-scan) and only then drops the copies.  Filtering before removing copies is
-safe because copies agree on every column.
+identical and count once.  Removing copies needs a shuffle keyed by ``id``,
+the one large shuffle of most queries, so each query first filters and
+projects the log down to the few columns it needs (which Spark pushes into
+the Parquet scan) and only then drops the copies.  Filtering before removing
+copies is safe because copies agree on every column.
+
+Copies are dropped with ``distinct()`` over the projected columns (id
+included) rather than ``dropDuplicates(["id"])``: on identical rows the two
+are the same, but ``distinct`` plans as a hash aggregation on its keys with
+a map-side partial step, while keeping the "first" of the other columns
+forces a sort-based aggregation on both sides of the shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -17,13 +23,13 @@ from readership.functions import is_error, is_view, local_day, slug_of
 def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
     """One row per request id, keeping ``columns`` (all of them when none are given)."""
     projected = log.select("id", *columns) if columns else log
-    return projected.dropDuplicates(["id"])
+    return projected.distinct()
 
 
 def view_requests(log: DataFrame, *extra: str) -> DataFrame:
     """Distinct views with their requested slug, plus ``extra`` columns of the log."""
     views = log.where(is_view()).select("id", slug_of().alias("slug"), *extra)
-    return views.dropDuplicates(["id"])
+    return views.distinct()
 
 
 def dated_view_requests(log: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -31,7 +37,7 @@ def dated_view_requests(log: DataFrame, tz: str = "UTC") -> DataFrame:
     views = log.where(is_view() & F.col("time").isNotNull()).select(
         "id", slug_of().alias("slug"), local_day("time", tz).alias("day")
     )
-    return views.dropDuplicates(["id"])
+    return views.distinct()
 
 
 def status_requests(log: DataFrame, tz: str = "UTC", *extra: str) -> DataFrame:
@@ -43,7 +49,7 @@ def status_requests(log: DataFrame, tz: str = "UTC", *extra: str) -> DataFrame:
     rows = log.where(F.col("time").isNotNull() & F.col("status").isNotNull()).select(
         "id", local_day("time", tz).alias("day"), is_error().alias("is_error"), *extra
     )
-    return rows.dropDuplicates(["id"])
+    return rows.distinct()
 
 
 def request_facts(log: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -52,8 +58,7 @@ def request_facts(log: DataFrame, tz: str = "UTC") -> DataFrame:
     ``slug`` is set for views only, ``day`` is NULL without a time, and
     ``has_status``/``is_error`` classify the status.  Requests that are
     neither views nor carry a status add to nothing and are dropped before
-    the shuffle.  The article, author and error-day sections all read this
-    one result, so a report scans and shuffles the log once.
+    the shuffle.
     """
     rows = log.where(is_view() | F.col("status").isNotNull()).select(
         "id",
@@ -62,9 +67,47 @@ def request_facts(log: DataFrame, tz: str = "UTC") -> DataFrame:
         F.col("status").isNotNull().alias("has_status"),
         F.coalesce(is_error(), F.lit(False)).alias("is_error"),
     )
-    return rows.dropDuplicates(["id"])
+    return rows.distinct()
 
 
-def slug_views_from_facts(facts: DataFrame) -> DataFrame:
-    """``slug, views`` from request facts."""
-    return facts.where(F.col("slug").isNotNull()).groupBy("slug").agg(F.count(F.lit(1)).alias("views"))
+VIEW_COUNTS, STATUS_COUNTS = 0, 1
+
+
+def request_summary(facts: DataFrame) -> DataFrame:
+    """Views per slug and requests per day, from one pass over request facts.
+
+    Each distinct request becomes up to two rows, one keyed by its slug (if
+    it is a view) and one by its day (if it has a status), and a single
+    aggregation counts both kinds, as grouping sets would.  ``kind`` tells
+    them apart; ``n`` is views or the day's total, ``errors`` the day's
+    errors.  The result is as small as the number of slugs plus days.
+    """
+    as_view = F.struct(
+        F.lit(VIEW_COUNTS).alias("kind"), F.col("slug"), F.lit(None).cast("date").alias("day"), F.lit(False).alias("e")
+    )
+    as_status = F.struct(
+        F.lit(STATUS_COUNTS).alias("kind"), F.lit(None).cast("string").alias("slug"), F.col("day"), F.col("is_error").alias("e")
+    )
+    expanded = facts.select(
+        F.explode(
+            F.array_compact(
+                F.array(
+                    F.when(F.col("slug").isNotNull(), as_view),
+                    F.when(F.col("has_status"), as_status),
+                )
+            )
+        ).alias("r")
+    ).select("r.*")
+    return expanded.groupBy("kind", "slug", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("e")).alias("errors")
+    )
+
+
+def slug_views_from_summary(summary: DataFrame) -> DataFrame:
+    """``slug, views`` from a request summary."""
+    return summary.where(F.col("kind") == VIEW_COUNTS).select("slug", F.col("n").alias("views"))
+
+
+def daily_counts_from_summary(summary: DataFrame) -> DataFrame:
+    """``day, total, errors`` from a request summary; the NULL day holds requests without a time."""
+    return summary.where(F.col("kind") == STATUS_COUNTS).select("day", F.col("n").alias("total"), "errors")

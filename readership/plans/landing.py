@@ -36,7 +36,7 @@ def landed_requests(log: DataFrame, tz: str = "UTC", num_partitions: int | None
     """One row per request id with its stored columns and ``day``, laid out for a day-partitioned write."""
     n = num_partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dated = log.select(*schemas.LOG_COLUMNS, local_day("time", tz).alias("day"))
-    return dated.repartitionByRange(n, "day", "id").dropDuplicates(["day", "id"])
+    return dated.repartitionByRange(n, "day", "id").distinct()
 
 
 def landed_log_table(spark: SparkSession, table_path: str) -> SnapshotTable:
@@ -77,7 +77,7 @@ def land_access_log(spark: SparkSession, base_dir: str, table_path: str | None =
 def fill_log_time(spark: SparkSession, base_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Distinct requests with the load time where the time is missing."""
     log = load_tables(spark, base_dir).access_log
-    return q.fill_time(log.dropDuplicates(["id"]), load_time).select(*schemas.LOG_COLUMNS)
+    return q.fill_time(log.distinct(), load_time).select(*schemas.LOG_COLUMNS)
 
 
 def fill_article_time(spark: SparkSession, base_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
