@@ -1,27 +1,30 @@
 """Parquet tables that change only by committed, all-or-nothing steps.
 
-A table folder holds data folders written by Spark and a ``_commits`` folder
-of small numbered JSON files.  Each write goes to a fresh data folder; only
+A table folder holds one ``run=<version>-<unique>`` folder per write and a
+``_commits`` folder of small numbered JSON files.  Each write goes to a fresh
+run folder; only
 when the Spark job has finished is the next commit file created, in one
 exclusive create that fails if another writer took that number first.  A
 commit either replaces the table's contents or appends to them, and carries
 the highest request id it holds, so an incremental loader knows where to
 resume.  Readers see exactly the committed data folders: files of a job
 that was stopped part-way are never read, and nothing is deleted to hide
-them.  (Superseded and abandoned data folders stay until an operator
-removes them.)
+them.  (Superseded and abandoned run folders stay until an operator
+removes them.)  All committed runs are read by one scan: the run folders
+are listed as partition folders of the table root, so a table fed by
+thousands of incremental runs is still a single file scan.
 """
 
 import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from readership.sources import fs
 
 COMMITS = "_commits"
-DATA = "data"
+RUN = "run"
 
 
 class CommitConflict(RuntimeError):
@@ -56,16 +59,15 @@ class SnapshotTable:
         folders = [f"{self.root}/{c['dir']}" for c in self.live_commits() if c.get("rows", 0) > 0]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_by and len(folders) > 1:
-            return _union_all([reader.option("basePath", f).parquet(f) for f in folders])
-        return reader.parquet(*folders)
+        with_run = StructType(self.schema.fields + [StructField(RUN, StringType())])
+        scan = self.spark.read.schema(with_run).option("basePath", self.root).parquet(*folders)
+        return scan.select(*self.schema.fieldNames())
 
     # Writing ---------------------------------------------------------------
 
     def _write(self, df: DataFrame, op: str, id_column: str | None) -> dict:
         version = len(self.commits()) + 1
-        folder = f"{DATA}/{fs.unique_name(f'v{version:06d}')}"
+        folder = f"{RUN}={fs.unique_name(f'v{version:06d}')}"
         stats = Observation(f"commit_{fs.unique_name('obs').replace('-', '_')}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if id_column:
@@ -92,10 +94,3 @@ class SnapshotTable:
     def append(self, df: DataFrame, id_column: str | None = None) -> dict:
         """Add ``df`` to the table's content; earlier data is not rewritten."""
         return self._write(df, "append", id_column)
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -70,3 +70,23 @@ def test_report_scans_the_log_once(spark, base):
 
     plan = _plan(request_summary(request_facts(t.access_log)))
     assert plan.count("access_log.parquet") == 1
+
+
+def test_period_ranking_pushes_the_time_range_into_the_scan(spark, base):
+    text = _formatted(rankings.top_articles_in_period(spark, base, "2024-04-01", "2024-04-30"))
+    assert "GreaterThanOrEqual(time,2024-04-01" in text and "LessThan(time,2024-05-01" in text
+
+
+def test_daily_top_articles_limits_each_day_before_its_shuffle(spark, base):
+    plan = _plan(rankings.daily_top_articles(spark, base))
+    assert "WindowGroupLimit" in plan
+
+
+def test_snapshot_reads_are_one_scan(spark, base, scratch):
+    from readership.plans.landing import land_new_requests, read_landed_log
+
+    log = load_tables(spark, base).access_log
+    for lo, hi in ((0, 10000), (10000, 20000), (20000, 10**12)):
+        land_new_requests(spark, log.where((log.id >= lo) & (log.id < hi)), scratch + "/landed")
+    plan = _plan(read_landed_log(spark, scratch + "/landed"))
+    assert plan.count("FileScan parquet") == 1
