@@ -16,7 +16,10 @@ leaves the earlier report untouched.
 
 Run from the command line::
 
-    spark-submit -m readership.plans.report --source DIR --output FILE [--compat]
+    python -m readership.plans.report --source DIR --output FILE [--compat]
+
+(or ``spark-submit readership/plans/report.py ...`` with the package on the
+Python path of the cluster).
 """
 
 import argparse
