@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from readership.functions import above_error_rate, compat_day_label, error_bp, is_error, local_day
 from readership.operators.ranking import rank_small
-from readership.operators.requests import status_requests
+from readership.operators.requests import drop_copies, status_requests
 
 
 def daily_counts(requests: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def high_error_days_compat(log: DataFrame, threshold_pct=1, tz: str = "UTC") ->
     rows = log.where(F.col("status").isNotNull()).select(
         "id", local_day("time", tz).alias("day"), is_error().alias("is_error")
     )
-    return high_error_days_compat_from(daily_counts(rows.distinct()), threshold_pct)
+    return high_error_days_compat_from(daily_counts(drop_copies(rows)), threshold_pct)
 
 
 def high_error_days_compat_from(daily: DataFrame, threshold_pct=1) -> DataFrame:
@@ -72,15 +72,23 @@ def daily_status_counts(log: DataFrame, tz: str = "UTC") -> DataFrame:
 def error_paths_on_high_error_days(log: DataFrame, threshold_pct=1, tz: str = "UTC") -> DataFrame:
     """``day, path, errors`` for each high-error day and each path that produced its errors.
 
-    The copies are dropped once; the daily totals and the per-path error
-    counts both read that one shuffled result.  The high-error days (one row
-    per day at most) then filter the per-path counts.
+    Copies are dropped once and counted per (day, path); the daily totals
+    and the per-path errors both read that one aggregate.  The per-path side
+    keeps rows with errors by filtering the aggregate's output, which the
+    optimizer cannot push below the shared shuffle, so Spark computes the
+    aggregate once and reuses it.  The high-error days (one row per day at
+    most) then select the paths.
     """
-    rows = status_requests(log, tz, "path")
+    per_path = (
+        status_requests(log, tz, "path")
+        .groupBy("day", "path")
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_error")).alias("errors"))
+    )
     days = (
-        daily_counts(rows)
+        per_path.groupBy("day")
+        .agg(F.sum("total").alias("total"), F.sum("errors").alias("errors"))
         .where(above_error_rate(threshold_pct=threshold_pct))
         .select("day")
     )
-    per_path = rows.where("is_error").groupBy("day", "path").agg(F.count(F.lit(1)).alias("errors"))
-    return per_path.join(days, "day", "left_semi").select("day", "path", "errors")
+    erring = per_path.where(F.col("errors") > 0)
+    return erring.join(days, "day", "left_semi").select("day", "path", "errors")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readership.functions.ip import is_invalid_ip
+from readership.operators.requests import drop_copies
 
 # Columns the source declares NOT NULL, per table.
 NOT_NULL_COLUMNS = {
@@ -54,7 +55,7 @@ def orphan_articles(articles: DataFrame, authors: DataFrame) -> DataFrame:
 
 def invalid_ips(log: DataFrame) -> DataFrame:
     """``id, ip`` of each distinct request whose address is not valid network-address text."""
-    return log.where(is_invalid_ip()).select("id", "ip").distinct()
+    return drop_copies(log.where(is_invalid_ip()).select("id", "ip"))
 
 
 def split_invalid_log_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,8 +69,8 @@ def split_invalid_log_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     null_ids = log.where(F.col("id").isNull()).withColumn("reason", F.lit("null_id"))
     keyed = log.where(F.col("id").isNotNull())
-    bad_ip = keyed.where(is_invalid_ip()).distinct().withColumn("reason", F.lit("invalid_ip"))
-    clean = keyed.where(~is_invalid_ip()).distinct()
+    bad_ip = drop_copies(keyed.where(is_invalid_ip())).withColumn("reason", F.lit("invalid_ip"))
+    clean = drop_copies(keyed.where(~is_invalid_ip()))
     return clean, null_ids.unionByName(bad_ip)
 
 

@@ -7,11 +7,14 @@ projects the log down to the few columns it needs (which Spark pushes into
 the Parquet scan) and only then drops the copies.  Filtering before removing
 copies is safe because copies agree on every column.
 
-Copies are dropped with ``distinct()`` over the projected columns (id
-included) rather than ``dropDuplicates(["id"])``: on identical rows the two
-are the same, but ``distinct`` plans as a hash aggregation on its keys with
-a map-side partial step, while keeping the "first" of the other columns
-forces a sort-based aggregation on both sides of the shuffle.
+Copies are dropped by ``drop_copies``: a shuffle on ``id`` alone, then
+``distinct()`` over the projected columns inside each partition.  On
+identical copies this equals ``dropDuplicates(["id"])``, but it plans as a
+hash aggregation (keeping the "first" of string columns forces a sort-based
+aggregation), and because the rows are already clustered by id the
+aggregation runs only after the shuffle: no task builds a pre-shuffle hash
+table over keys that are nearly all unique, which would cost memory and CPU
+to remove the few copies that happen to share a task.
 """
 
 from pyspark.sql import DataFrame
@@ -20,16 +23,21 @@ from pyspark.sql import functions as F
 from readership.functions import is_error, is_view, local_day, slug_of
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One row per request: rows meet by id in one shuffle and identical copies collapse."""
+    return rows.repartition("id").distinct()
+
+
 def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
     """One row per request id, keeping ``columns`` (all of them when none are given)."""
     projected = log.select("id", *columns) if columns else log
-    return projected.distinct()
+    return drop_copies(projected)
 
 
 def view_requests(log: DataFrame, *extra: str) -> DataFrame:
     """Distinct views with their requested slug, plus ``extra`` columns of the log."""
     views = log.where(is_view()).select("id", slug_of().alias("slug"), *extra)
-    return views.distinct()
+    return drop_copies(views)
 
 
 def dated_view_requests(log: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -37,7 +45,7 @@ def dated_view_requests(log: DataFrame, tz: str = "UTC") -> DataFrame:
     views = log.where(is_view() & F.col("time").isNotNull()).select(
         "id", slug_of().alias("slug"), local_day("time", tz).alias("day")
     )
-    return views.distinct()
+    return drop_copies(views)
 
 
 def status_requests(log: DataFrame, tz: str = "UTC", *extra: str) -> DataFrame:
@@ -49,7 +57,7 @@ def status_requests(log: DataFrame, tz: str = "UTC", *extra: str) -> DataFrame:
     rows = log.where(F.col("time").isNotNull() & F.col("status").isNotNull()).select(
         "id", local_day("time", tz).alias("day"), is_error().alias("is_error"), *extra
     )
-    return rows.distinct()
+    return drop_copies(rows)
 
 
 def request_facts(log: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -67,7 +75,7 @@ def request_facts(log: DataFrame, tz: str = "UTC") -> DataFrame:
         F.col("status").isNotNull().alias("has_status"),
         F.coalesce(is_error(), F.lit(False)).alias("is_error"),
     )
-    return rows.distinct()
+    return drop_copies(rows)
 
 
 VIEW_COUNTS, STATUS_COUNTS = 0, 1

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from readership.functions import is_error
 from readership.operators.ranking import top_k
+from readership.operators.requests import drop_copies
 
 
 def top_clients(log: DataFrame, k: int = 10) -> DataFrame:
@@ -19,7 +20,7 @@ def top_clients(log: DataFrame, k: int = 10) -> DataFrame:
     ``share_bp`` is the address's share of all distinct requests in basis
     points, rounded half up.  Requests without an address are not a client.
     """
-    per_address = log.select("id", "ip").distinct().groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
+    per_address = drop_copies(log.select("id", "ip")).groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
     total = per_address.select(F.sum("requests")).scalar()
     order = [F.col("requests").desc(), F.col("ip").asc()]
     # The NULL-address group is dropped after a top-(k+1) cut rather than
@@ -38,6 +39,6 @@ def hourly_request_profile(log: DataFrame) -> DataFrame:
         F.pmod(F.call_function("div", F.unix_seconds("time"), F.lit(3600)), F.lit(24)).cast("int").alias("hour"),
         is_error().alias("is_error"),
     )
-    return rows.distinct().groupBy("hour").agg(
+    return drop_copies(rows).groupBy("hour").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("is_error")).alias("errors")
     )

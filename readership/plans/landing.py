@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from readership import schemas
 from readership.functions import local_day
 from readership.operators import quality as q
+from readership.operators.requests import drop_copies
 from readership.sources.files import load_tables
 from readership.sources.snapshots import SnapshotTable
 from readership.sources.workspace import new_scratch_dir
@@ -77,7 +78,7 @@ def land_access_log(spark: SparkSession, base_dir: str, table_path: str | None =
 def fill_log_time(spark: SparkSession, base_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Distinct requests with the load time where the time is missing."""
     log = load_tables(spark, base_dir).access_log
-    return q.fill_time(log.distinct(), load_time).select(*schemas.LOG_COLUMNS)
+    return q.fill_time(drop_copies(log), load_time).select(*schemas.LOG_COLUMNS)
 
 
 def fill_article_time(spark: SparkSession, base_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
