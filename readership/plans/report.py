@@ -106,6 +106,126 @@ def write_traffic_report(
     return write_report(build(spark, base_dir, preamble), output_path)
 
 
+def main(argv=None) -> None:
+    parser = argparse.ArgumentParser(description="Write the traffic report of a source folder.")
+    parser.add_argument("--source", required=True, help="folder holding access_log, articles and authors")
+    parser.add_argument("--output", required=True, help="path of the report file to write or replace")
+    parser.add_argument("--compat", action="store_true", help="reproduce the original line texts")
+    parser.add_argument("--preamble", action="append", default=[], help="a line placed before the report")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("traffic-report").getOrCreate()
+    written = write_traffic_report(spark, args.source, args.output, tuple(args.preamble), args.compat)
+    print(written)
+
+
+_RANKED_RESULTS = """
+WITH requests AS (SELECT DISTINCT * FROM access_log),
+views AS (
+    SELECT id, substr(path, 10) AS slug FROM requests
+    WHERE path IS NOT NULL AND path <> '/' AND status IS NOT NULL AND status <> '404 NOT FOUND'
+),
+titles AS (
+    SELECT row_number() OVER (ORDER BY COUNT(*) DESC, a.title) AS rank, a.title, COUNT(*) AS views
+    FROM views JOIN articles a ON a.slug = views.slug WHERE a.title IS NOT NULL GROUP BY a.title
+),
+names AS (
+    SELECT row_number() OVER (ORDER BY COUNT(*) DESC, au.name) AS rank, au.name AS author_name, COUNT(*) AS views
+    FROM views JOIN articles a ON a.slug = views.slug JOIN authors au ON au.id = a.author GROUP BY au.name
+),
+daily AS (
+    SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(status) AS total,
+           COUNT(CASE WHEN status <> '200 OK' THEN 1 END) AS errors
+    FROM requests WHERE time IS NOT NULL GROUP BY 1 HAVING COUNT(status) > 0
+),
+days AS (
+    SELECT row_number() OVER (ORDER BY day) AS rank, day, (20000 * errors + total) // (2 * total) AS bp
+    FROM daily WHERE errors * 100 > total
+),
+sections AS (
+    SELECT 1 AS section_no, 'Popular Articles' AS section, rank,
+           '"' || title || '" — ' || format('{:,}', views) || ' views' AS line
+    FROM titles WHERE rank <= 3
+    UNION ALL
+    SELECT 2, 'Popular Authors', rank, author_name || ' — ' || format('{:,}', views) || ' views' FROM names
+    UNION ALL
+    SELECT 3, 'High Error Days', rank,
+           strftime(day, '%B %-d, %Y') || ' — ' || CAST(bp // 100 AS VARCHAR) || '.'
+           || lpad(CAST(bp % 100 AS VARCHAR), 2, '0') || '% errors'
+    FROM days
+)"""
+
+REPORT_SECTIONS_SQL = (
+    _RANKED_RESULTS
+    + """
+SELECT CAST(section_no AS INTEGER) AS section_no, section, CAST(rank AS BIGINT) AS rank, line FROM sections
+"""
+)
+
+_NUMBERED_LINES = """,
+layout AS (
+    SELECT 1 AS block, 0 AS section_no, 0 AS part, 0 AS rank, '------------------------BEGIN LOG--------------------------' AS line
+    UNION ALL SELECT 1, 0, 1, 0, ''
+    UNION ALL SELECT 2, n, 0, 0, chr(9) || chr(9) || chr(9) || title
+              FROM (VALUES (1, 'Popular Articles'), (2, 'Popular Authors'), (3, 'High Error Days')) t(n, title)
+    UNION ALL SELECT 2, n, 1, 0, '' FROM range(1, 4) r(n)
+    UNION ALL SELECT 2, n, 3, 0, '' FROM range(1, 3) r(n)
+    UNION ALL SELECT 2, n, 4, 0, '' FROM range(1, 3) r(n)
+    UNION ALL SELECT 3, 0, 0, 0, '------------------------END LOG--------------------------'
+    UNION ALL SELECT 2, section_no, 2, rank, chr(9) || CAST(rank AS VARCHAR) || '. ' || line FROM sections
+)
+SELECT CAST(row_number() OVER (ORDER BY block, section_no, part, rank) AS BIGINT) AS line_no, line FROM layout
+"""
+
+TRAFFIC_REPORT_SQL = _RANKED_RESULTS + _NUMBERED_LINES
+
+_COMPAT_RESULTS = """
+WITH requests AS (SELECT DISTINCT * FROM access_log),
+views AS (
+    SELECT id, substr(path, 10) AS slug FROM requests
+    WHERE path IS NOT NULL AND path <> '/' AND status IS NOT NULL AND status <> '404 NOT FOUND'
+),
+titles AS (
+    SELECT row_number() OVER (ORDER BY COUNT(a.title) DESC, a.title NULLS LAST) AS rank, a.title, COUNT(a.title) AS views
+    FROM views LEFT JOIN articles a ON a.slug = views.slug GROUP BY a.title
+),
+authored AS (SELECT a.slug, au.name AS author_name FROM articles a LEFT JOIN authors au ON au.id = a.author),
+names AS (
+    SELECT row_number() OVER (ORDER BY COUNT(authored.author_name) DESC, authored.author_name NULLS LAST) AS rank,
+           authored.author_name, COUNT(authored.author_name) AS views
+    FROM views LEFT JOIN authored ON authored.slug = views.slug GROUP BY authored.author_name
+),
+daily AS (
+    SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(status) AS total,
+           COUNT(CASE WHEN status <> '200 OK' THEN 1 END) AS errors
+    FROM requests GROUP BY 1 HAVING COUNT(status) > 0
+),
+days AS (
+    SELECT row_number() OVER (ORDER BY strftime(day, '%b,%d %Y') NULLS LAST) AS rank,
+           strftime(day, '%b,%d %Y') AS label, (20000 * errors + total) // (2 * total) AS bp
+    FROM daily WHERE errors * 100 > total
+),
+sections AS (
+    SELECT 1 AS section_no, rank,
+           COALESCE('"' || title || '" — '
+                    || CASE WHEN views >= 1000000 THEN '###,###' ELSE format('{:,}', views) END || ' views', 'None') AS line
+    FROM titles WHERE rank <= 3
+    UNION ALL
+    SELECT 2, rank,
+           COALESCE(author_name || ' — '
+                    || CASE WHEN views >= 10000000 THEN '#,###,###' ELSE format('{:,}', views) END || ' views', 'None')
+    FROM names
+    UNION ALL
+    SELECT 3, rank,
+           COALESCE(label || ' — ' || ' '
+                    || CASE WHEN bp >= 1000 THEN '#.##'
+                            ELSE CAST(bp // 100 AS VARCHAR) || '.' || lpad(CAST(bp % 100 AS VARCHAR), 2, '0') END
+                    || '% errors', 'None')
+    FROM days
+)"""
+
+TRAFFIC_REPORT_COMPAT_SQL = _COMPAT_RESULTS + _NUMBERED_LINES
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Write the traffic report of a source folder.")
     parser.add_argument("--source", required=True, help="folder holding access_log, articles and authors")

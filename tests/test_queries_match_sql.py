@@ -29,6 +29,7 @@ CASES = [
     (error_days.error_paths_on_high_error_days, error_days.ERROR_PATHS_ON_HIGH_ERROR_DAYS_SQL),
     (report.report_sections, report.REPORT_SECTIONS_SQL),
     (report.traffic_report, report.TRAFFIC_REPORT_SQL),
+    (report.traffic_report_compat, report.TRAFFIC_REPORT_COMPAT_SQL),
     (traffic.top_clients, traffic.TOP_CLIENTS_SQL),
     (traffic.hourly_request_profile, traffic.HOURLY_REQUEST_PROFILE_SQL),
 ]
