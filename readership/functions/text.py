@@ -1,6 +1,6 @@
 """Column expressions that render result rows as report text.
 
-Each has a default form and, where the original program's output differs, a
+Each has a default form and, where the legacy report's texts differ, a
 ``compat`` form that reproduces its texts, overflow masks included.
 """
 
@@ -11,7 +11,7 @@ from readership.functions.requests import _col, int_div
 
 EM_DASH = "—"
 
-# Counts at or above these limits overflowed the original number masks.
+# Counts at or above these limits overflow the legacy number masks.
 ARTICLE_COUNT_LIMIT = 1_000_000
 ARTICLE_COUNT_MASK = "###,###"
 AUTHOR_COUNT_LIMIT = 10_000_000
@@ -20,7 +20,7 @@ AUTHOR_COUNT_MASK = "#,###,###"
 PERCENT_BP_LIMIT = 1000
 PERCENT_MASK = "#.##"
 
-# Day formats: the readable default, and the original 'Mon,DD YYYY' label.
+# Day formats: the readable default, and the legacy 'Mon,DD YYYY' label.
 DAY_FORMAT = "MMMM d, yyyy"
 COMPAT_DAY_FORMAT = "MMM,dd yyyy"
 
@@ -78,5 +78,5 @@ def error_day_line(day="day", bp="error_bp") -> Column:
 
 
 def compat_error_day_line(label="label", bp="error_bp") -> Column:
-    """'Jul,05 2016 —  1.13% errors': the original mask kept a blank for the sign."""
+    """'Jul,05 2016 —  1.13% errors': the legacy mask keeps a blank for the sign."""
     return dash_join(_col(label), F.concat(F.lit(" "), format_percent(bp, compat=True), F.lit("% errors")))

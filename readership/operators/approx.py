@@ -24,7 +24,7 @@ from readership.operators.ranking import rank_all, top_k
 SLUG_LG_K = 18
 DAY_LG_K = 16
 # Keys estimated below this share of all views are left out of the lists
-# (the contracts' cut lies between 0.05% and 0.1%).
+# (every key above 0.1% must be listed; keys below 0.05% may be left out).
 MIN_SHARE = 0.00075
 
 

@@ -43,7 +43,7 @@ def high_error_days_from(daily: DataFrame, threshold_pct=1) -> DataFrame:
 
 
 def high_error_days_compat(log: DataFrame, threshold_pct=1, tz: str = "UTC") -> DataFrame:
-    """High-error days as the original query returned them.
+    """High-error days in the legacy report's form.
 
     Requests without a time form a NULL day; rows are ordered by the text
     label 'Mon,DD YYYY', so August sorts before July, and the NULL day last.

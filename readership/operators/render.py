@@ -64,7 +64,7 @@ def section_rows(
 
     Default inputs are ``rank, title, views``, ``rank, author_name, views``
     and ``rank, day, ..., error_bp``; with ``compat`` the day rows carry the
-    original ``label`` and NULL texts print as 'None'.
+    legacy ``label`` and NULL texts print as 'None'.
     """
     day_text = compat_error_day_line() if compat else error_day_line()
     return (

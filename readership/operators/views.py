@@ -59,10 +59,10 @@ def top_articles(slug_views: DataFrame, articles: DataFrame, k: int = 3) -> Data
 
 
 def article_view_counts_compat(slug_views: DataFrame, articles: DataFrame) -> DataFrame:
-    """Title counts as the original query grouped them, with its NULL-title group.
+    """Title counts grouped as in the legacy report, with its NULL-title group.
 
     Views that match no article, or match an article without a title, form
-    one NULL group whose count is 0 (the original counted non-NULL titles).
+    one NULL group whose count is 0 (only non-NULL titles are counted).
     """
     joined = slug_views.join(_article_keys(articles, "title"), "slug", "left")
     return joined.groupBy("title").agg(
@@ -102,7 +102,7 @@ def top_authors(slug_views: DataFrame, articles: DataFrame, authors: DataFrame)
 
 
 def author_view_counts_compat(slug_views: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
-    """Name counts with the original NULL-name group (unmatched views, unknown authors)."""
+    """Name counts with the legacy NULL-name group (unmatched views, unknown authors)."""
     joined = slug_views.join(authored_articles(articles, authors, "left"), "slug", "left")
     return joined.groupBy("author_name").agg(
         F.sum(F.when(F.col("author_name").isNotNull(), F.col("views")).otherwise(F.lit(0)))

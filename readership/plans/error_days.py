@@ -35,7 +35,7 @@ HIGH_ERROR_DAYS_NEW_YORK_SQL = HIGH_ERROR_DAYS_SQL.replace("AT TIME ZONE 'UTC'",
 
 
 def high_error_days_compat(spark: SparkSession, base_dir: str, threshold_pct=1, tz: str = "UTC") -> DataFrame:
-    """High-error days as the original query returned them: text-sorted labels, NULL day."""
+    """High-error days in the legacy report's form: text-sorted labels, NULL day."""
     return e.high_error_days_compat(load_tables(spark, base_dir).access_log, threshold_pct, tz)
 
 

@@ -34,10 +34,17 @@ DEFAULT_LOAD_TIME = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
 
 def landed_requests(log: DataFrame, tz: str = "UTC", num_partitions: int | None = None) -> DataFrame:
-    """One row per request id with its stored columns and ``day``, laid out for a day-partitioned write."""
+    """One row per request id with its stored columns and ``day``, laid out for a day-partitioned write.
+
+    After the range shuffle each task sorts its rows by (day, id), drops
+    copies as adjacent equal keys (a streaming sort-based aggregation that
+    holds one row at a time, where a hash aggregation would hold every
+    stored column of every request), and hands the writer rows already in
+    day order.
+    """
     n = num_partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dated = log.select(*schemas.LOG_COLUMNS, local_day("time", tz).alias("day"))
-    return dated.repartitionByRange(n, "day", "id").distinct()
+    return dated.repartitionByRange(n, "day", "id").dropDuplicates(["day", "id"])
 
 
 def landed_log_table(spark: SparkSession, table_path: str) -> SnapshotTable:

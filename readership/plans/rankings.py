@@ -47,7 +47,7 @@ FROM titles ORDER BY views DESC, title LIMIT 3
 
 
 def top_articles_compat(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """Top three titles as the original query returned them, NULL-title group included."""
+    """Top three titles in the legacy report's form, NULL-title group included."""
     t = load_tables(spark, base_dir)
     return v.top_articles_compat(v.views_by_slug(t.access_log), t.articles, k)
 
@@ -89,7 +89,7 @@ FROM names
 
 
 def top_authors_compat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Author ranking as the original query returned it, NULL-name group included."""
+    """Author ranking in the legacy report's form, NULL-name group included."""
     t = load_tables(spark, base_dir)
     return v.top_authors_compat(v.views_by_slug(t.access_log), t.articles, t.authors)
 

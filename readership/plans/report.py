@@ -66,7 +66,7 @@ def traffic_report(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame
 
 
 def traffic_report_compat(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
-    """The report with the original program's line texts, for parity with its old outputs."""
+    """The report with the legacy report's line texts, for parity with its old outputs."""
     return report_lines(_sections(load_tables(spark, base_dir), compat=True), preamble)
 
 
@@ -110,7 +110,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Write the traffic report of a source folder.")
     parser.add_argument("--source", required=True, help="folder holding access_log, articles and authors")
     parser.add_argument("--output", required=True, help="path of the report file to write or replace")
-    parser.add_argument("--compat", action="store_true", help="reproduce the original line texts")
+    parser.add_argument("--compat", action="store_true", help="reproduce the legacy report's line texts")
     parser.add_argument("--preamble", action="append", default=[], help="a line placed before the report")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("traffic-report").getOrCreate()
@@ -230,7 +230,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Write the traffic report of a source folder.")
     parser.add_argument("--source", required=True, help="folder holding access_log, articles and authors")
     parser.add_argument("--output", required=True, help="path of the report file to write or replace")
-    parser.add_argument("--compat", action="store_true", help="reproduce the original line texts")
+    parser.add_argument("--compat", action="store_true", help="reproduce the legacy report's line texts")
     parser.add_argument("--preamble", action="append", default=[], help="a line placed before the report")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("traffic-report").getOrCreate()

@@ -62,6 +62,7 @@ def test_landing_drops_copies_without_a_second_shuffle(spark, base):
     plan = _plan(landing.landed_requests(t.access_log))
     assert plan.count("Exchange rangepartitioning") == 1
     assert "Exchange hashpartitioning" not in plan
+    assert "HashAggregate" not in plan  # copies collapse in a streaming sort-based pass
 
 
 def test_report_scans_the_log_once(spark, base):
