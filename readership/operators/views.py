@@ -23,6 +23,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readership.functions import local_day
 from readership.operators.ranking import rank_all, top_k
 from readership.operators.requests import dated_view_requests, view_requests
 
@@ -201,3 +202,35 @@ def day_range_instants(start_day, end_day, tz: str = "UTC") -> tuple[datetime, d
         datetime.combine(first, dtime(0), tzinfo=zone),
         datetime.combine(after, dtime(0), tzinfo=zone),
     )
+
+
+def top_titles_per_author(slug_views: DataFrame, articles: DataFrame, authors: DataFrame, k: int = 3) -> DataFrame:
+    """``author_name, rank, title, views``: each author name's ``k`` most viewed titles.
+
+    Views are credited as in the author ranking (present authors, exact
+    names, namesakes merged) and summed per (name, title).  The rank is a
+    window partitioned by name; Spark keeps only the first ``k`` rows per
+    name in every task before the window's shuffle, so an author who wrote
+    most articles still sends only ``k`` rows per task.
+    """
+    titled = articles.select("slug", "title", "author").where(F.col("title").isNotNull())
+    names = authors.select(F.col("id").alias("author"), F.col("name").alias("author_name"))
+    per_title = (
+        slug_views.join(titled, "slug")
+        .join(names, "author")
+        .groupBy("author_name", "title")
+        .agg(F.sum("views").cast("long").alias("views"))
+    )
+    by_name = Window.partitionBy("author_name").orderBy(F.col("views").desc(), F.col("title").asc())
+    ranked = per_title.withColumn("rank", F.row_number().over(by_name).cast("long")).where(F.col("rank") <= k)
+    return ranked.select("author_name", "rank", "title", "views")
+
+
+def daily_views_by_method(log: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``day, method, views``: distinct dated views per day and exact method text (NULL kept)."""
+    views = view_requests(log.where(F.col("time").isNotNull()), "method", "time")
+    return (
+        views.select(local_day("time", tz).alias("day"), "method")
+        .groupBy("day", "method")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )

@@ -82,6 +82,27 @@ def land_access_log(spark: SparkSession, base_dir: str, table_path: str | None =
     return land_log(spark, load_tables(spark, base_dir).access_log, target)
 
 
+def land_from_database(
+    spark: SparkSession,
+    database: str,
+    host: str,
+    port,
+    user: str,
+    table_path: str,
+    table: str = "log",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Land the operational database's request log (read in parallel id ranges) as the landed table.
+
+    The id ranges are separate queries with no shared snapshot, so a live
+    table is landed once and analysed from Parquet rather than re-read.
+    """
+    from readership.sources.jdbc import read_jdbc_log
+
+    log = read_jdbc_log(spark, database, host, port, user, table, num_partitions)
+    return land_log(spark, log, table_path)
+
+
 def fill_log_time(spark: SparkSession, base_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Distinct requests with the load time where the time is missing."""
     log = load_tables(spark, base_dir).access_log

@@ -297,3 +297,44 @@ SELECT CAST(row_number() OVER (ORDER BY views DESC, title) AS BIGINT) AS rank, t
 FROM titles ORDER BY views DESC, title LIMIT 3
 """
 )
+
+
+def top_articles_by_author(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The three most viewed titles of every author name."""
+    t = load_tables(spark, base_dir)
+    return v.top_titles_per_author(v.views_by_slug(t.access_log), t.articles, t.authors, k)
+
+
+TOP_ARTICLES_BY_AUTHOR_SQL = (
+    REQUESTS_AND_VIEWS
+    + """,
+per_title AS (
+    SELECT au.name AS author_name, a.title, COUNT(*) AS views
+    FROM views JOIN articles a ON a.slug = views.slug JOIN authors au ON au.id = a.author
+    WHERE a.title IS NOT NULL
+    GROUP BY au.name, a.title
+),
+ranked AS (
+    SELECT author_name, CAST(row_number() OVER (PARTITION BY author_name ORDER BY views DESC, title) AS BIGINT) AS rank,
+           title, CAST(views AS BIGINT) AS views
+    FROM per_title
+)
+SELECT * FROM ranked WHERE rank <= 3
+"""
+)
+
+
+def daily_views_by_method(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Views per day and HTTP method, to see whether HEAD probes or POSTs inflate the counts."""
+    return v.daily_views_by_method(load_tables(spark, base_dir).access_log, tz)
+
+
+DAILY_VIEWS_BY_METHOD_SQL = (
+    REQUESTS_AND_VIEWS
+    + """
+SELECT CAST(views.time AT TIME ZONE 'UTC' AS DATE) AS day, r.method, CAST(COUNT(*) AS BIGINT) AS views
+FROM views JOIN (SELECT DISTINCT id, method FROM requests) r ON r.id = views.id
+WHERE views.time IS NOT NULL
+GROUP BY 1, 2
+"""
+)

@@ -30,6 +30,8 @@ CASES = [
     (report.report_sections, report.REPORT_SECTIONS_SQL),
     (report.traffic_report, report.TRAFFIC_REPORT_SQL),
     (report.traffic_report_compat, report.TRAFFIC_REPORT_COMPAT_SQL),
+    (rankings.top_articles_by_author, rankings.TOP_ARTICLES_BY_AUTHOR_SQL),
+    (rankings.daily_views_by_method, rankings.DAILY_VIEWS_BY_METHOD_SQL),
     (traffic.top_clients, traffic.TOP_CLIENTS_SQL),
     (traffic.hourly_request_profile, traffic.HOURLY_REQUEST_PROFILE_SQL),
 ]
