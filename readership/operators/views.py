@@ -25,12 +25,47 @@ from pyspark.sql import functions as F
 
 from readership.functions import local_day
 from readership.operators.ranking import rank_all, top_k
-from readership.operators.requests import dated_view_requests, view_requests
+from readership.functions import is_view, slug_of
+from readership.operators.requests import dated_view_requests, drop_copies, view_requests
 
 
-def views_by_slug(log: DataFrame) -> DataFrame:
-    """``slug, views``: distinct views per requested slug, slugs no article has included."""
-    return view_requests(log).groupBy("slug").agg(F.count(F.lit(1)).alias("views"))
+def keyed_views(log: DataFrame, slug_key=F.xxhash64) -> DataFrame:
+    """``id, slug, key``: view rows (copies included) with a 64-bit key of the slug."""
+    return log.where(is_view()).select("id", slug_of().alias("slug")).withColumn("key", slug_key(F.col("slug")))
+
+
+def slug_views_from_keys(per_key: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``slug, views`` from distinct-view counts per slug key.
+
+    The slug texts come from distinct (key, slug) pairs, which every task
+    reduces to one row per slug before they move.  A key shared by two
+    different slugs would merge their counts, so such keys are found in that
+    small table and their slugs are recounted from the text; when no key is
+    shared (the normal case) that branch reads nothing, because adaptive
+    execution drops a join against an empty table.
+    """
+    names = keyed.select("key", "slug").distinct()
+    shared = names.groupBy("key").agg(F.count(F.lit(1)).alias("slugs")).where(F.col("slugs") > 1).select("key")
+    single = per_key.join(names, "key").join(shared, "key", "left_anti").select("slug", "views")
+    recounted = (
+        drop_copies(keyed.join(shared, "key", "left_semi").select("id", "slug"))
+        .groupBy("slug")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+    return single.unionByName(recounted)
+
+
+def views_by_slug(log: DataFrame, slug_key=F.xxhash64) -> DataFrame:
+    """``slug, views``: distinct views per requested slug, slugs no article has included.
+
+    Dropping copies is the one shuffle that moves every view, so it moves
+    (id, 64-bit key of the slug) instead of (id, slug text): a third of the
+    bytes for typical slugs, far less for long junk paths.  The keys are
+    turned back into slugs exactly by ``slug_views_from_keys``.
+    """
+    keyed = keyed_views(log, slug_key)
+    per_key = drop_copies(keyed.select("id", "key")).groupBy("key").agg(F.count(F.lit(1)).alias("views"))
+    return slug_views_from_keys(per_key, keyed)
 
 
 def _article_keys(articles: DataFrame, *columns: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The traffic report job: articles, authors and error days as one text report.
 
 ``traffic_report`` builds the numbered lines; ``write_traffic_report`` runs
-it and writes one UTF-8 text file.  The three analyses share one pass over
-the log: copies are dropped once, views per slug and requests per day are
-counted in one aggregation (``request_summary``), and that small summary is
-checkpointed to the session's shared checkpoint folder.  The checkpoint
+it and writes one UTF-8 text file.  The three analyses share one
+copy-dropping shuffle of the log: copies are dropped once, views per slug
+key and requests per day are counted in one aggregation
+(``request_summary``), and that small summary is checkpointed to the
+session's shared checkpoint folder.  Slug keys are turned back into slugs
+from a second, map-side-reduced read of the paths.  The checkpoint
 cuts the lineage, so the sections and their joins read the summary instead
 of each re-reading and re-shuffling the log (the optimizer would otherwise
 specialise every section's copy of the plan and share nothing), and a lost
@@ -32,9 +34,9 @@ from readership.operators import views as v
 from readership.operators.render import report_lines, section_rows
 from readership.operators.requests import (
     daily_counts_from_summary,
+    key_views_from_summary,
     request_facts,
     request_summary,
-    slug_views_from_summary,
 )
 from readership.sources import fs
 from readership.sources.files import Tables, load_tables
@@ -42,7 +44,7 @@ from readership.sources.files import Tables, load_tables
 
 def _sections(t: Tables, compat: bool, tz: str = "UTC", k: int = 3) -> DataFrame:
     summary = request_summary(request_facts(t.access_log, tz)).checkpoint()
-    slug_views = slug_views_from_summary(summary)
+    slug_views = v.slug_views_from_keys(key_views_from_summary(summary), v.keyed_views(t.access_log))
     daily = daily_counts_from_summary(summary)
     if compat:
         articles = v.top_articles_compat(slug_views, t.articles, k)
