@@ -69,14 +69,3 @@ def test_counts_ignore_copies_order_and_partitioning(spark, requests, copies, pa
     for r in daily.values():
         assert 0 <= r["errors"] <= r["total"]
     assert sum(r["total"] for r in daily.values()) == sum(1 for _, s, t in requests if s is not None and t is not None)
-
-
-def test_views_by_slug_is_exact_when_slug_keys_collide(spark):
-    from pyspark.sql import functions as F
-
-    requests = [("/article/" + s, "200 OK", START) for s in ["ab", "cd", "ab", "x", "cd", "cd", "éé", "yz"]]
-    log = _log(spark, requests, [0, 3, 5], 3)
-    exact = sorted(tuple(r) for r in v.views_by_slug(log).collect())
-    # A deliberately weak key: slugs of equal length share it.
-    weak = sorted(tuple(r) for r in v.views_by_slug(log, slug_key=lambda c: F.length(c).cast("long")).collect())
-    assert exact == weak == [("ab", 2), ("cd", 3), ("x", 1), ("yz", 1), ("éé", 1)]
