@@ -58,64 +58,3 @@ def status_requests(log: DataFrame, tz: str = "UTC", *extra: str) -> DataFrame:
         "id", local_day("time", tz).alias("day"), is_error().alias("is_error"), *extra
     )
     return drop_copies(rows)
-
-
-def request_facts(log: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Distinct requests reduced to what the report's three analyses need.
-
-    ``slug`` is set for views only, ``day`` is NULL without a time, and
-    ``has_status``/``is_error`` classify the status.  Requests that are
-    neither views nor carry a status add to nothing and are dropped before
-    the shuffle.
-    """
-    rows = log.where(is_view() | F.col("status").isNotNull()).select(
-        "id",
-        F.when(is_view(), slug_of()).alias("slug"),
-        local_day("time", tz).alias("day"),
-        F.col("status").isNotNull().alias("has_status"),
-        F.coalesce(is_error(), F.lit(False)).alias("is_error"),
-    )
-    return drop_copies(rows)
-
-
-VIEW_COUNTS, STATUS_COUNTS = 0, 1
-
-
-def request_summary(facts: DataFrame) -> DataFrame:
-    """Views per slug and requests per day, from one pass over request facts.
-
-    Each distinct request becomes up to two rows, one keyed by its slug (if
-    it is a view) and one by its day (if it has a status), and a single
-    aggregation counts both kinds, as grouping sets would.  ``kind`` tells
-    them apart; ``n`` is views or the day's total, ``errors`` the day's
-    errors.  The result is as small as the number of slugs plus days.
-    """
-    as_view = F.struct(
-        F.lit(VIEW_COUNTS).alias("kind"), F.col("slug"), F.lit(None).cast("date").alias("day"), F.lit(False).alias("e")
-    )
-    as_status = F.struct(
-        F.lit(STATUS_COUNTS).alias("kind"), F.lit(None).cast("string").alias("slug"), F.col("day"), F.col("is_error").alias("e")
-    )
-    expanded = facts.select(
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(F.col("slug").isNotNull(), as_view),
-                    F.when(F.col("has_status"), as_status),
-                )
-            )
-        ).alias("r")
-    ).select("r.*")
-    return expanded.groupBy("kind", "slug", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("e")).alias("errors")
-    )
-
-
-def slug_views_from_summary(summary: DataFrame) -> DataFrame:
-    """``slug, views`` from a request summary."""
-    return summary.where(F.col("kind") == VIEW_COUNTS).select("slug", F.col("n").alias("views"))
-
-
-def daily_counts_from_summary(summary: DataFrame) -> DataFrame:
-    """``day, total, errors`` from a request summary; the NULL day holds requests without a time."""
-    return summary.where(F.col("kind") == STATUS_COUNTS).select("day", F.col("n").alias("total"), "errors")

@@ -1,14 +1,12 @@
 """The traffic report job: articles, authors and error days as one text report.
 
 ``traffic_report`` builds the numbered lines; ``write_traffic_report`` runs
-it and writes one UTF-8 text file.  The three analyses share one pass over
-the log: copies are dropped once, views per slug and requests per day are
-counted in one aggregation (``request_summary``), and that small summary is
-checkpointed to the session's shared checkpoint folder.  The checkpoint
-cuts the lineage, so the sections and their joins read the summary instead
-of each re-reading and re-shuffling the log (the optimizer would otherwise
-specialise every section's copy of the plan and share nothing), and a lost
-executor does not send the report back to the raw log.  Writing is all-or-nothing: the lines are computed and written by
+it and writes one UTF-8 text file.  The article and author sections read
+the same views-per-slug table, whose copy-dropping shuffle Spark computes
+once and reuses for both; the error-day section drops copies of its own
+narrow (id, day, error) rows.  (Folding both into one checkpointed summary
+was measured and was slower: the wider shuffle and the extra job cost more
+than the second scan.)  Writing is all-or-nothing: the lines are computed and written by
 one Spark job into a fresh staging folder beside the target, and only after
 that job succeeds is the single output file moved over the target path in
 one rename that replaces an earlier report.  A failed read or section
@@ -30,28 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from readership.operators import errors as e
 from readership.operators import views as v
 from readership.operators.render import report_lines, section_rows
-from readership.operators.requests import (
-    daily_counts_from_summary,
-    request_facts,
-    request_summary,
-    slug_views_from_summary,
-)
+from readership.operators.requests import status_requests
 from readership.sources import fs
 from readership.sources.files import Tables, load_tables
 
 
 def _sections(t: Tables, compat: bool, tz: str = "UTC", k: int = 3) -> DataFrame:
-    summary = request_summary(request_facts(t.access_log, tz)).checkpoint()
-    slug_views = slug_views_from_summary(summary)
-    daily = daily_counts_from_summary(summary)
+    slug_views = v.views_by_slug(t.access_log)
     if compat:
         articles = v.top_articles_compat(slug_views, t.articles, k)
         authors = v.top_authors_compat(slug_views, t.articles, t.authors)
-        days = e.high_error_days_compat_from(daily)
+        days = e.high_error_days_compat(t.access_log, tz=tz)
     else:
         articles = v.top_articles(slug_views, t.articles, k)
         authors = v.top_authors(slug_views, t.articles, t.authors)
-        days = e.high_error_days_from(daily)
+        days = e.high_error_days_from(e.daily_counts(status_requests(t.access_log, tz)))
     return section_rows(articles, authors, days, compat)
 
 

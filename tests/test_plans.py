@@ -65,12 +65,10 @@ def test_landing_drops_copies_without_a_second_shuffle(spark, base):
     assert "HashAggregate" not in plan  # copies collapse in a streaming sort-based pass
 
 
-def test_report_scans_the_log_once(spark, base):
-    t = load_tables(spark, base)
-    from readership.operators.requests import request_facts, request_summary
-
-    plan = _plan(request_summary(request_facts(t.access_log)))
-    assert plan.count("access_log.parquet") == 1
+def test_report_rankings_share_one_views_shuffle(spark, base):
+    plan = _plan(report.report_sections(spark, base))
+    assert plan.count("FileScan parquet") - plan.count("articles.parquet") - plan.count("authors.parquet") <= 2
+    assert "ReusedExchange" in plan
 
 
 def test_period_ranking_pushes_the_time_range_into_the_scan(spark, base):
