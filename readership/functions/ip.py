@@ -12,7 +12,6 @@ RE2-based engines, so it can serve as its own cross-check.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from readership.functions.requests import _col
 
