@@ -64,3 +64,13 @@ def test_daily_estimates_on_busy_days(spark, root):
         r = exact[d]
         assert abs(est[d]["total_estimate"] - r["total"]) <= 0.02 * r["total"]
         assert abs(est[d]["error_pct_estimate"] - 100.0 * r["errors"] / r["total"]) <= 0.1
+
+
+def test_sampled_daily_estimates_stay_close_on_busy_days(spark, root):
+    base = f"{root}/sf0.1"
+    exact = {r["day"]: r["total"] for r in error_days.daily_request_summary(spark, base).collect()}
+    est = {r["day"]: r["total_estimate"] for r in approx.approx_daily_request_summary(spark, base, sample_fraction=0.5).collect()}
+    assert set(est) <= set(exact)
+    for day, total in exact.items():
+        if total >= 1000:
+            assert abs(est[day] - total) <= 0.1 * total
