@@ -2,12 +2,11 @@
 
 Lines are numbered by sorting on a layout key rather than by counting
 sections on the Spark driver: every line carries (block, section, part,
-rank) and its number is its position in that order.  The report is one text
-file, written by one task, so the numbering runs in a single ordered
-window over the same lines that task writes; the heavy work (dropping
-copies, counting, ranking authors) is done before, distributed.  Section
-headings and separators are literal rows; an empty section keeps its
-heading.
+rank) and its number is its position in that order, computed with the
+distributed ``rank_all`` (the author section has one line per author name,
+so the lines are not gathered into one task to be numbered).  Only the
+writer of the single report file runs as one task.  Section headings and
+separators are literal rows; an empty section keeps its heading.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from readership.functions.text import (
     compat_error_day_line,
     error_day_line,
 )
-from readership.operators.ranking import rank_small
+from readership.operators.ranking import rank_all
 
 # Section titles, in report order.
 SECTION_TITLES = ("Popular Articles", "Popular Authors", "High Error Days")
@@ -96,5 +95,5 @@ def report_lines(sections: DataFrame, preamble: tuple[str, ...] | list[str] = ()
     )
     lines = _fixed_lines(sections.sparkSession, preamble).unionByName(body)
     order = [F.col("block"), F.col("section_no"), F.col("part"), F.col("rank")]
-    numbered = rank_small(lines, order)
+    numbered = rank_all(lines, order)
     return numbered.select(F.col("rank").alias("line_no"), "line")

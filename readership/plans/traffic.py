@@ -13,11 +13,11 @@ def top_clients(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 TOP_CLIENTS_SQL = """
 WITH requests AS (SELECT DISTINCT id, ip FROM access_log),
-clients AS (SELECT ip, COUNT(*) AS requests FROM requests WHERE ip IS NOT NULL GROUP BY ip),
-total AS (SELECT COUNT(*) AS n FROM requests)
+clients AS (SELECT ip, COUNT(*) AS requests FROM requests WHERE ip IS NOT NULL GROUP BY ip)
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip) AS BIGINT) AS rank, ip, CAST(requests AS BIGINT) AS requests,
-       CAST((20000 * requests + n) // (2 * n) AS BIGINT) AS share_bp
-FROM clients, total
+       CAST((20000 * requests + (SELECT COUNT(*) FROM requests)) // (2 * (SELECT COUNT(*) FROM requests)) AS BIGINT)
+           AS share_bp
+FROM clients
 ORDER BY requests DESC, ip LIMIT 10
 """
 
