@@ -190,6 +190,10 @@ def views_by_slug_in_period(log: DataFrame, start_day, end_day, tz: str = "UTC")
     """
     start, stop = day_range_instants(start_day, end_day, tz)
     in_range = (F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(stop))
+    if "day" in log.columns and tz.upper() == "UTC":
+        # A landed log carries its UTC day as the partition column: the same
+        # range on it lets Spark list and read only those day folders.
+        in_range = in_range & F.col("day").between(F.lit(start.date()), F.lit(date.fromisoformat(str(end_day))))
     return view_requests(log.where(in_range)).groupBy("slug").agg(F.count(F.lit(1)).alias("views"))
 
 

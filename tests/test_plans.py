@@ -89,3 +89,14 @@ def test_snapshot_reads_are_one_scan(spark, base, scratch):
         land_new_requests(spark, log.where((log.id >= lo) & (log.id < hi)), scratch + "/landed")
     plan = _plan(read_landed_log(spark, scratch + "/landed"))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_period_ranking_prunes_day_partitions_of_a_landed_log(spark, base, scratch):
+    from readership.operators import views as v
+
+    landed = landing.land_access_log(spark, base, scratch + "/landed")
+    period = v.views_by_slug_in_period(landed, "2024-04-01", "2024-04-30")
+    text = _formatted(period)
+    assert "PartitionFilters: [isnotnull(day" in text and "2024-04-30" in text
+    exact = v.views_by_slug_in_period(load_tables(spark, base).access_log, "2024-04-01", "2024-04-30")
+    assert sorted(period.collect()) == sorted(exact.collect())
