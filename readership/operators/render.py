@@ -1,17 +1,17 @@
 """Report layout: result rows as titled sections, and sections as numbered lines.
 
-Lines are numbered by sorting on a layout key rather than by counting
-sections on the Spark driver: every line carries (block, section, part,
-rank) and its number is its position in that order, computed with the
-distributed ``rank_all`` (the author section has one line per author name,
-so the lines are not gathered into one task to be numbered).  Only the
-writer of the single report file runs as one task.  Section headings and
-separators are literal rows; an empty section keeps its heading.
+Line numbers follow from the layout by arithmetic: a section starts after
+the preamble, the opening rule and the earlier sections (each heading, blank
+line, rows and two separators), and a row's line is its section's start
+plus its rank.  Only the sizes of the three sections are needed, so they
+are counted into a three-row layout table, which is broadcast to the
+section rows; nothing is sorted or gathered to number the lines, however
+many author rows there are.  Only the writer of the single report file runs
+as one task.  An empty section keeps its heading.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from readership.functions.text import (
     NULL_TEXT,
@@ -20,7 +20,6 @@ from readership.functions.text import (
     compat_error_day_line,
     error_day_line,
 )
-from readership.operators.ranking import rank_all
 
 # Section titles, in report order.
 SECTION_TITLES = ("Popular Articles", "Popular Authors", "High Error Days")
@@ -28,22 +27,10 @@ SECTION_TITLES = ("Popular Articles", "Popular Authors", "High Error Days")
 BEGIN_RULE = "------------------------BEGIN LOG--------------------------"
 END_RULE = "------------------------END LOG--------------------------"
 
-SECTION_COLUMNS = ["section_no", "section", "rank", "line"]
-
-_LAYOUT = StructType(
-    [
-        StructField("block", IntegerType()),
-        StructField("section_no", IntegerType()),
-        StructField("part", IntegerType()),
-        StructField("rank", LongType()),
-        StructField("line", StringType()),
-    ]
-)
+# The opening rule and the blank line after it.
+_OPENING_LINES = (BEGIN_RULE, "")
 
-# Blocks of the layout key, in line order.
-_PREAMBLE, _OPENING, _BODY, _CLOSING = 0, 1, 2, 3
-# Parts of a section, in line order.
-_HEADING, _HEADING_GAP, _ROWS, _GAP_1, _GAP_2 = 0, 1, 2, 3, 4
+SECTION_COLUMNS = ["section_no", "section", "rank", "line"]
 
 
 def _section(df: DataFrame, number: int, text, compat: bool) -> DataFrame:
@@ -73,27 +60,44 @@ def section_rows(
     )
 
 
-def _fixed_lines(spark: SparkSession, preamble: tuple[str, ...] | list[str]) -> DataFrame:
-    rows = [(_PREAMBLE, 0, i, 0, text) for i, text in enumerate(preamble)]
-    rows += [(_OPENING, 0, 0, 0, BEGIN_RULE), (_OPENING, 0, 1, 0, "")]
-    for number, title in enumerate(SECTION_TITLES, start=1):
-        rows += [(_BODY, number, _HEADING, 0, f"\t\t\t{title}"), (_BODY, number, _HEADING_GAP, 0, "")]
-        if number < len(SECTION_TITLES):
-            rows += [(_BODY, number, _GAP_1, 0, ""), (_BODY, number, _GAP_2, 0, "")]
-    rows.append((_CLOSING, 0, 0, 0, END_RULE))
-    return spark.createDataFrame(rows, _LAYOUT)
+def _layout(sections: DataFrame, preamble_lines: int) -> DataFrame:
+    """``section_no, rows, start``: one row per section, with the line number of its heading."""
+    spark = sections.sparkSession
+    titled = spark.createDataFrame(
+        [(n, t) for n, t in enumerate(SECTION_TITLES, start=1)], "section_no int, section_title string"
+    )
+    # Counted with a map-side partial count, so the author section, however
+    # large, reaches the final count as one row per task.
+    sizes = sections.groupBy("section_no").agg(F.count(F.lit(1)).alias("rows"))
+    laid = titled.join(sizes, "section_no", "left").withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+    # Heading, blank line, the rows, two separator lines: rows + 4 lines per earlier section.
+    earlier = F.sum(F.col("rows") + 4).over(Window.orderBy("section_no").rowsBetween(Window.unboundedPreceding, -1))
+    first = preamble_lines + len(_OPENING_LINES) + 1
+    return laid.withColumn("start", (F.lit(first) + F.coalesce(earlier, F.lit(0))).cast("long"))
+
 
 
 def report_lines(sections: DataFrame, preamble: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """``line_no, line``: the whole report, numbered from 1 without gaps."""
-    body = sections.select(
-        F.lit(_BODY).alias("block"),
-        "section_no",
-        F.lit(_ROWS).alias("part"),
-        "rank",
+    spark = sections.sparkSession
+    head_rows = [(i + 1, text) for i, text in enumerate(tuple(preamble) + _OPENING_LINES)]
+    head = spark.createDataFrame(head_rows, "line_no long, line string")
+    layout = F.broadcast(_layout(sections, len(preamble)))
+    body = sections.join(layout, "section_no").select(
+        (F.col("start") + F.lit(1) + F.col("rank")).alias("line_no"),
         F.concat(F.lit("\t"), F.col("rank").cast("string"), F.lit(". "), F.col("line")).alias("line"),
     )
-    lines = _fixed_lines(sections.sparkSession, preamble).unionByName(body)
-    order = [F.col("block"), F.col("section_no"), F.col("part"), F.col("rank")]
-    numbered = rank_all(lines, order)
-    return numbered.select(F.col("rank").alias("line_no"), "line")
+    last = len(SECTION_TITLES)
+    after_rows = F.col("start") + F.lit(2) + F.col("rows")
+    frame = layout.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start").alias("line_no"), F.concat(F.lit("\t\t\t"), "section_title").alias("line")),
+                F.struct((F.col("start") + 1).alias("line_no"), F.lit("").alias("line")),
+                F.when(F.col("section_no") < last, F.struct(after_rows.alias("line_no"), F.lit("").alias("line"))),
+                F.when(F.col("section_no") < last, F.struct((after_rows + 1).alias("line_no"), F.lit("").alias("line"))),
+                F.when(F.col("section_no") == last, F.struct(after_rows.alias("line_no"), F.lit(END_RULE).alias("line"))),
+            )
+        ).alias("l")
+    ).where(F.col("l").isNotNull()).select("l.line_no", "l.line")
+    return head.unionByName(frame).unionByName(body)
