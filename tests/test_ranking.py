@@ -23,3 +23,21 @@ def test_top_k_keeps_k_rows_in_order(spark):
     df = spark.createDataFrame([(3, "b"), (3, "a"), (1, "z"), (9, "q")], "views long, name string")
     got = [tuple(r) for r in top_k(df, [F.col("views").desc(), F.col("name").asc()], 3).orderBy("rank").collect()]
     assert got == [(9, "q", 1), (3, "a", 2), (3, "b", 3)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(0, 6), min_size=3, max_size=3), st.lists(st.text(alphabet="ab ", max_size=4), max_size=3))
+def test_report_lines_are_numbered_without_gaps(spark, sizes, preamble):
+    from readership.operators.render import END_RULE, SECTION_TITLES, report_lines
+
+    # Made-up section rows: only their counts and ranks matter here.
+    rows = [(s + 1, SECTION_TITLES[s], r, f"row {s}.{r}") for s, n in enumerate(sizes) for r in range(1, n + 1)]
+    sections = spark.createDataFrame(rows, "section_no int, section string, rank long, line string")
+    lines = [tuple(r) for r in report_lines(sections, preamble).orderBy("line_no").collect()]
+    assert [n for n, _ in lines] == list(range(1, len(lines) + 1))
+    texts = [t for _, t in lines]
+    assert texts[: len(preamble)] == list(preamble) and texts[-1] == END_RULE
+    assert len(texts) == len(preamble) + 2 + sum(n + 2 for n in sizes) + 4 + 1
+    for s, n in enumerate(sizes):
+        heading = texts.index("\t\t\t" + SECTION_TITLES[s])
+        assert texts[heading + 2 : heading + 2 + n] == [f"\t{r}. row {s}.{r}" for r in range(1, n + 1)]
