@@ -60,15 +60,32 @@ def section_rows(
     )
 
 
-def _layout(sections: DataFrame, preamble_lines: int) -> DataFrame:
+def section_sizes(articles_counted: DataFrame, k: int, authors_counted: DataFrame, days_kept: DataFrame) -> DataFrame:
+    """``section_no, rows`` from the sections' unranked inputs (titles with views, names with views, kept days).
+
+    Counting the inputs instead of the ranked rows lets Spark reuse the
+    inputs' shuffles, where counting the ranked rows would repeat the
+    ranking.  Each count is partial in every task before it moves.
+    """
+    parts = [
+        articles_counted.agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("rows")).select(F.lit(1).alias("section_no"), "rows"),
+        authors_counted.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(2).alias("section_no"), "rows"),
+        days_kept.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(3).alias("section_no"), "rows"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _layout(sections: DataFrame, preamble_lines: int, sizes: DataFrame | None) -> DataFrame:
     """``section_no, rows, start``: one row per section, with the line number of its heading."""
     spark = sections.sparkSession
     titled = spark.createDataFrame(
         [(n, t) for n, t in enumerate(SECTION_TITLES, start=1)], "section_no int, section_title string"
     )
-    # Counted with a map-side partial count, so the author section, however
-    # large, reaches the final count as one row per task.
-    sizes = sections.groupBy("section_no").agg(F.count(F.lit(1)).alias("rows"))
+    if sizes is None:
+        # Counted with a map-side partial count, so the author section, however
+        # large, reaches the final count as one row per task.
+        sizes = sections.groupBy("section_no").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = sizes.select(F.col("section_no").cast("int").alias("section_no"), "rows")
     laid = titled.join(sizes, "section_no", "left").withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
     # Heading, blank line, the rows, two separator lines: rows + 4 lines per earlier section.
     earlier = F.sum(F.col("rows") + 4).over(Window.orderBy("section_no").rowsBetween(Window.unboundedPreceding, -1))
@@ -77,12 +94,18 @@ def _layout(sections: DataFrame, preamble_lines: int) -> DataFrame:
 
 
 
-def report_lines(sections: DataFrame, preamble: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """``line_no, line``: the whole report, numbered from 1 without gaps."""
+def report_lines(
+    sections: DataFrame, preamble: tuple[str, ...] | list[str] = (), sizes: DataFrame | None = None
+) -> DataFrame:
+    """``line_no, line``: the whole report, numbered from 1 without gaps.
+
+    ``sizes`` (``section_no, rows``) may give the section sizes from cheaper
+    inputs (see ``section_sizes``); otherwise the section rows are counted.
+    """
     spark = sections.sparkSession
     head_rows = [(i + 1, text) for i, text in enumerate(tuple(preamble) + _OPENING_LINES)]
     head = spark.createDataFrame(head_rows, "line_no long, line string")
-    layout = F.broadcast(_layout(sections, len(preamble)))
+    layout = F.broadcast(_layout(sections, len(preamble), sizes))
     body = sections.join(layout, "section_no").select(
         (F.col("start") + F.lit(1) + F.col("rank")).alias("line_no"),
         F.concat(F.lit("\t"), F.col("rank").cast("string"), F.lit(". "), F.col("line")).alias("line"),

@@ -27,38 +27,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readership.operators import errors as e
 from readership.operators import views as v
-from readership.operators.render import report_lines, section_rows
+from readership.operators.render import report_lines, section_rows, section_sizes
 from readership.operators.requests import status_requests
 from readership.sources import fs
 from readership.sources.files import Tables, load_tables
 
 
-def _sections(t: Tables, compat: bool, tz: str = "UTC", k: int = 3) -> DataFrame:
+def _sections(t: Tables, compat: bool, tz: str = "UTC", k: int = 3) -> tuple[DataFrame, DataFrame]:
+    """The rendered section rows, and their sizes counted from the unranked inputs."""
     slug_views = v.views_by_slug(t.access_log)
     if compat:
+        titles = v.article_view_counts_compat(slug_views, t.articles)
+        names = v.author_view_counts_compat(slug_views, t.articles, t.authors)
         articles = v.top_articles_compat(slug_views, t.articles, k)
         authors = v.top_authors_compat(slug_views, t.articles, t.authors)
         days = e.high_error_days_compat(t.access_log, tz=tz)
     else:
+        titles = v.article_view_counts(slug_views, t.articles)
+        names = v.author_view_counts(slug_views, t.articles, t.authors)
         articles = v.top_articles(slug_views, t.articles, k)
         authors = v.top_authors(slug_views, t.articles, t.authors)
         days = e.high_error_days_from(e.daily_counts(status_requests(t.access_log, tz)))
-    return section_rows(articles, authors, days, compat)
+    sizes = section_sizes(titles, k, names, days)
+    return section_rows(articles, authors, days, compat), sizes
 
 
 def report_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     """``section_no, section, rank, line``: the report's result rows as a typed table."""
-    return _sections(load_tables(spark, base_dir), compat=False)
+    return _sections(load_tables(spark, base_dir), compat=False)[0]
 
 
 def traffic_report(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
     """``line_no, line`` of the report, with the caller's preamble lines first."""
-    return report_lines(_sections(load_tables(spark, base_dir), compat=False), preamble)
+    sections, sizes = _sections(load_tables(spark, base_dir), compat=False)
+    return report_lines(sections, preamble, sizes)
 
 
 def traffic_report_compat(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
     """The report with the legacy report's line texts, for parity with its old outputs."""
-    return report_lines(_sections(load_tables(spark, base_dir), compat=True), preamble)
+    sections, sizes = _sections(load_tables(spark, base_dir), compat=True)
+    return report_lines(sections, preamble, sizes)
 
 
 def write_report(lines: DataFrame, path: str) -> str:
