@@ -6,18 +6,19 @@ the same views-per-slug table, whose copy-dropping shuffle Spark computes
 once and reuses for both; the error-day section drops copies of its own
 narrow (id, day, error) rows.  (Folding both into one checkpointed summary
 was measured and was slower: the wider shuffle and the extra job cost more
-than the second scan.)  Writing is all-or-nothing: the lines are computed and written by
-one Spark job into a fresh staging folder beside the target, and only after
-that job succeeds is the single output file moved over the target path in
-one rename that replaces an earlier report.  A failed read or section
-leaves the earlier report untouched.
+than the second scan.)
+
+Writing is all-or-nothing: the lines are computed and written by one Spark
+job into a fresh staging folder beside the target, and only after that job
+succeeds is the single output file moved over the target path in one
+rename that replaces an earlier report.  A failed read or section leaves
+the earlier report untouched.
 
 Run from the command line::
 
     python -m readership.plans.report --source DIR --output FILE [--compat]
 
-(or ``spark-submit readership/plans/report.py ...`` with the package on the
-Python path of the cluster).
+(``python -m readership report`` does the same.)
 """
 
 import argparse
