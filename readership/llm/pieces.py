@@ -75,6 +75,10 @@ class Lattices(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
         self.first_edge, self.total = array("q"), array("d")
         self.reach, self.piece, self.back = array("d"), array("i"), array("q")
 
@@ -118,7 +122,7 @@ class Lattices(dict):
     def sample(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One segmentation of each word: all pieces in a row, and how many each word has."""
         if len(self) > LATTICES:
-            self.__init__(self.vocabulary)
+            self.forget()
         node = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         first_edge, total, reach, piece, back = map(
             np.asarray, (self.first_edge, self.total, self.reach, self.piece, self.back)
