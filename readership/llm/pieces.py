@@ -12,9 +12,9 @@ symbol, with one more before the first word.  A character that the vocabulary
 lacks is written as the pieces of its UTF-8 bytes.
 """
 
-from array import array
 from collections.abc import Iterator
 from itertools import chain
+from itertools import count as count_up
 
 import numpy as np
 import pandas as pd
@@ -30,8 +30,20 @@ META = "▁"
 #: Stands for a meta symbol in the text itself; a lone surrogate can't occur there.
 _LITERAL_META = "\ud800"
 
-#: Words whose lattices a worker remembers, and words it samples at once.
-LATTICES, WORDS_AT_ONCE = 150_000, 200_000
+#: Words whose lattices are built and sampled at once.
+WORDS_AT_ONCE = 60_000
+#: The symbol for byte b, where the vocabulary lacks a character, is this plus b.
+_BYTE = 0x110000
+_SIEVE_BITS = 20
+#: An exact factor that keeps the chances of very long words away from zero.
+_LIFT = 2.0**400
+
+
+def _longer(numbers: np.ndarray, symbols: np.ndarray, length: int) -> np.ndarray:
+    """The numbers for runs of ``length`` symbols, from those for runs one shorter at the same starts."""
+    factor = np.uint64(pow(SPREAD, length, 2**64))
+    count = max(0, len(symbols) - length + 1)
+    return numbers[:count] + symbols[length - 1 :].astype(np.uint64) * factor
 
 
 class Vocabulary:
@@ -47,100 +59,117 @@ class Vocabulary:
     def __init__(self, model_file: str, smoothing: float = 1.0):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
-        plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+        special = [i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)]
+        byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
+        if len(byte_ids) < 256:
+            raise ValueError("lossless encoding needs a vocabulary with a piece for every byte")
+        plain = sorted(set(ids) - set(special) - set(byte_ids.values()))
         scores = {i: model.get_score(i) for i in plain}
         is_bpe = all(score == int(score) for score in scores.values())
         self.chances = {
             model.id_to_piece(i): (i, float((1 / (1 - score) if is_bpe else np.exp(score)) ** smoothing))
             for i, score in scores.items()
         }
-        self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        if len(self.bytes) < 256:
-            raise ValueError("lossless encoding needs a vocabulary with a piece for every byte")
-        self.longest = max(map(len, self.chances))
         self.written = [b""] * len(ids)
-        for piece, (i, _) in self.chances.items():
+        runs = []
+        for piece, (i, chance) in self.chances.items():
             self.written[i] = piece.replace(META, " ").encode()
-        for byte, i in self.bytes.items():
+            runs.append((list(map(ord, piece)), i, chance))
+        for byte, i in byte_ids.items():
             self.written[i] = bytes([byte])
+            runs.append(([_BYTE + byte], i, 1.0))
 
-
-class Lattices(dict):
-    """The last node of each word's lattice; nodes and edges of all words stand in shared arrays.
-
-    A node's edges are the pieces that can end there.  ``reach`` adds up their
-    chances, each times the sum over all ways to its start.
+        self.longest = max(map(len, self.chances))
+        self.has_character = np.zeros(_BYTE, bool)
+        self.has_character[[run[0] for run, i, _ in runs if len(run) == 1 and run[0] < _BYTE]] = True
+        numbers = []
+        for run, _, _ in runs:
+            number = np.zeros(len(run), np.uint64)
+            for length in range(1, len(run) + 1):
+                number = _longer(number, np.array(run), length)
+            numbers.append(number[0])
+        order = np.argsort(numbers)
+        self.number = np.array(numbers, np.uint64)[order]
+        self.piece = np.array([i for _, i, _ in runs], np.int32)[order]
+        self.chance = np.array([chance for _, _, chance in runs])[order]
+        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self.sieve[self.number >> np.uint64(64 - _SIEVE_BITS)] = True
+
+    def symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of all words in a row, unknown ones as their bytes, and each word's number of symbols."""
+        characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        unknown = ~self.has_character[characters]
+        if unknown.any():
+            text = "".join(map(chr, characters[unknown])).replace(_LITERAL_META, META)
+            sizes = np.where(unknown, 1 + (characters > 0x7F) + (characters > 0x7FF) + (characters > 0xFFFF), 1)
+            characters, word, unknown = (np.repeat(x, sizes) for x in (characters, word, unknown))
+            characters[unknown] = np.frombuffer(text.encode(), np.uint8) + np.uint32(_BYTE)
+        return characters, np.bincount(word, minlength=len(words))
+
+
+class Lattices:
+    """The lattices of many words, side by side in tables with a column for each symbol.
+
+    Row n - 1 of ``piece`` and ``chance`` tells which piece of n symbols ends
+    with that symbol and its chance, 0 if there is none.  ``ways`` sums up the
+    chances of all ways to write the word up to that symbol.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.first_edge, self.total = array("q"), array("d")
-        self.reach, self.piece, self.back = array("d"), array("i"), array("q")
-
-    def _node(self, edges: list[tuple[float, int, int]]) -> int:
-        """A new node with these edges (chance, piece, node before)."""
-        self.first_edge.append(len(self.reach))
-        total = 0.0
-        for chance, piece, before in edges:
-            total += chance
-            self.reach.append(total)
-            self.piece.append(piece)
-            self.back.append(before)
-        self.total.append(total)
-        return len(self.total) - 1
-
-    def __missing__(self, word: str) -> int:
-        known, longest = self.vocabulary.chances, self.vocabulary.longest
-        nodes, ways = [-1], [1.0]
-        for end in range(1, len(word) + 1):
-            edges = []
-            for start in range(max(0, end - longest), end):
-                if found := known.get(word[start:end]):
-                    edges.append((ways[start] * found[1], found[0], nodes[start]))
-            if edges:
-                nodes.append(self._node(edges))
-                ways.append(self.total[-1])
-            elif word[end - 1 : end] in known:
-                raise ValueError("a piece's chance is zero")
-            else:
-                character = META if word[end - 1] == _LITERAL_META else word[end - 1]
-                node = nodes[-1]
-                for byte in character.encode():
-                    node = self._node([(1.0, self.vocabulary.bytes[byte], node)])
-                nodes.append(node)
-                ways.append(ways[-1])
-            if ways[-1] < 1e-100:
-                ways[-longest:] = [way * 1e100 for way in ways[-longest:]]
-        self[word] = nodes[-1]
-        return nodes[-1]
-
-    def sample(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One segmentation of each word: all pieces in a row, and how many each word has."""
-        if len(self) > LATTICES:
-            self.forget()
-        node = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        first_edge, total, reach, piece, back = map(
-            np.asarray, (self.first_edge, self.total, self.reach, self.piece, self.back)
-        )
-        row = np.arange(len(words))
+    def __init__(self, vocabulary: Vocabulary, words: list[str]):
+        symbols, sizes = vocabulary.symbols(words)
+        self.end = np.cumsum(sizes) - 1
+        first = self.end - sizes + 1
+        self.place = np.arange(len(symbols)) - np.repeat(first, sizes)
+        self.piece = np.zeros((vocabulary.longest, len(symbols)), np.int32)
+        self.chance = np.zeros((vocabulary.longest, len(symbols)))
+        numbers = np.zeros(len(symbols), np.uint64)
+        for length in range(1, vocabulary.longest + 1):
+            numbers = _longer(numbers, symbols, length)
+            start = np.flatnonzero(vocabulary.sieve[numbers >> np.uint64(64 - _SIEVE_BITS)])
+            start = start[self.place[start + length - 1] >= length - 1]
+            found = np.minimum(np.searchsorted(vocabulary.number, numbers[start]), len(vocabulary.number) - 1)
+            same = vocabulary.number[found] == numbers[start]
+            self.piece[length - 1, start[same] + length - 1] = vocabulary.piece[found[same]]
+            self.chance[length - 1, start[same] + length - 1] = vocabulary.chance[found[same]]
+        self.ways = np.zeros(len(symbols))
+        here = first[sizes > 0]
+        last = self.end[sizes > 0]
+        while len(here):
+            for length in range(1, vocabulary.longest + 1):
+                self.ways[here] += self._through(here, length)
+            small = here[self.ways[here] < 1 / _LIFT]
+            for back in range(vocabulary.longest if len(small) else 0):
+                self.ways[small[self.place[small] >= back] - back] *= _LIFT
+            here, last = here[here < last] + 1, last[here < last]
+
+    def _through(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The chances of all ways to each symbol whose last piece has ``length`` symbols."""
+        before = np.where(self.place[at] >= length, self.ways[at - length], self.place[at] == length - 1)
+        return self.chance[length - 1, at] * before
+
+    def sample(self, word: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One segmentation for each entry of ``word``: all pieces in a row, and how many each has."""
+        row, at = np.arange(len(word)), self.end[word]
         steps = []
-        count = np.zeros(len(words), np.int64)
+        count = np.zeros(len(word), np.int64)
         while len(row):
-            draw = (mixed(seeds[row] + np.uint64(len(steps) + 1)) >> np.uint64(11)) * 2.0**-53 * total[node]
-            edge = first_edge[node]
-            below = np.flatnonzero(reach[edge] < draw)
-            while len(below):
-                edge[below] += 1
-                below = below[reach[edge[below]] < draw[below]]
-            steps.append((row, piece[edge]))
+            chance = 1 - (mixed(seeds[row] + np.uint64(len(steps) + 1)) >> np.uint64(11)) * 2.0**-53
+            left = chance * self.ways[at]
+            length = np.zeros(len(row), np.int64)
+            reached = np.zeros(len(row))
+            open_rows = np.arange(len(row))
+            for size in range(1, len(self.chance) + 1):
+                reached[open_rows] += self._through(at[open_rows], size)
+                done = reached[open_rows] >= left[open_rows]
+                length[open_rows[done]] = size
+                open_rows = open_rows[~done]
+                if not len(open_rows):
+                    break
+            steps.append((row, self.piece[length - 1, at]))
             count[row] += 1
-            node = back[edge]
-            row, node = row[node >= 0], node[node >= 0]
+            more = self.place[at] >= length
+            row, at = row[more], (at - length)[more]
         ends = np.cumsum(count)
         pieces = np.empty(count.sum(), np.int32)
         for step, (row, taken) in enumerate(steps, 1):
@@ -156,7 +185,7 @@ def words_of(text: str) -> list[str]:
     return [word for word in marked.split(" ") if word]
 
 
-def encode_texts(texts: list[str | None], keys: list, lattices: Lattices) -> Iterator[np.ndarray]:
+def encode_texts(texts: list[str | None], keys: list, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
     """The pieces of each text (none for a null one); many texts are sampled together."""
     waiting: list[list[str]] = []
     waiting_keys: list = []
@@ -166,7 +195,9 @@ def encode_texts(texts: list[str | None], keys: list, lattices: Lattices) -> Ite
         key = np.array([xxhash.xxh64_intdigest(str(key)) for key in waiting_keys], np.uint64)
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         seeds = mixed(np.repeat(key, sizes) + place.astype(np.uint64) * np.uint64(SPREAD))
-        pieces, count = lattices.sample(list(chain.from_iterable(waiting)), seeds)
+        numbered = dict(zip(dict.fromkeys(chain.from_iterable(waiting)), count_up()))
+        word = np.fromiter(map(numbered.__getitem__, chain.from_iterable(waiting)), np.int64, sizes.sum())
+        pieces, count = Lattices(vocabulary, list(numbered)).sample(word, seeds)
         before = np.concatenate([[0], np.cumsum(count)])
         yield from np.split(pieces, before[np.cumsum(sizes)[:-1]])
         waiting.clear()
@@ -194,9 +225,8 @@ def encode(spark: SparkSession, text: Column, key: Column, model_file: str, smoo
 
     @F.arrow_udf("array<int>")
     def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        lattices = Lattices(vocabulary.value)
         for texts, keys in batches:
-            pieces = list(encode_texts(texts.to_pylist(), keys.to_pylist(), lattices))
+            pieces = list(encode_texts(texts.to_pylist(), keys.to_pylist(), vocabulary.value))
             ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
             offsets = pa.array(ends, mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False))
             yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*pieces, np.empty(0, np.int32)])))

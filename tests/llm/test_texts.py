@@ -30,7 +30,7 @@ def test_pieces_decode_to_the_same_text(spark, model_file):
 def test_segmentations_come_up_as_often_as_their_chances_say(model_file):
     vocabulary = pieces.Vocabulary(model_file, smoothing=0.5)
     found = {}
-    for key, ids in enumerate(pieces.encode_texts(["then"] * 20_000, list(range(20_000)), pieces.Lattices(vocabulary))):
+    for key, ids in enumerate(pieces.encode_texts(["then"] * 20_000, list(range(20_000)), vocabulary)):
         found[tuple(ids)] = found.get(tuple(ids), 0) + 1
 
     def ways(rest):
