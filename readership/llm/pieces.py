@@ -35,8 +35,8 @@ WORDS_AT_ONCE = 60_000
 #: The symbol for byte b, where the vocabulary lacks a character, is this plus b.
 _BYTE = 0x110000
 _SIEVE_BITS = 20
-#: An exact factor that keeps the chances of very long words away from zero.
-_LIFT = 2.0**400
+#: A power of two, and so an exact factor, that keeps the chances of very long words away from zero.
+_LIFT = 400
 
 
 def _longer(numbers: np.ndarray, symbols: np.ndarray, length: int) -> np.ndarray:
@@ -113,7 +113,8 @@ class Lattices:
 
     Row n - 1 of ``piece`` and ``chance`` tells which piece of n symbols ends
     with that symbol and its chance, 0 if there is none.  ``ways`` sums up the
-    chances of all ways to write the word up to that symbol.
+    chances of all ways to write the word up to that symbol, times 2 to the
+    power of ``_LIFT`` for each of the symbol's ``lifts``.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
@@ -133,19 +134,30 @@ class Lattices:
             self.piece[length - 1, start[same] + length - 1] = vocabulary.piece[found[same]]
             self.chance[length - 1, start[same] + length - 1] = vocabulary.chance[found[same]]
         self.ways = np.zeros(len(symbols))
+        self.lifts = np.zeros(len(symbols), np.int32)
+        self.lifted = False
         here = first[sizes > 0]
         last = self.end[sizes > 0]
+        done = 0
         while len(here):
-            for length in range(1, vocabulary.longest + 1):
+            if self.lifted:
+                self.lifts[here] = self.lifts[here - 1]
+            done += 1
+            for length in range(1, min(done, vocabulary.longest) + 1):
                 self.ways[here] += self._through(here, length)
-            small = here[self.ways[here] < 1 / _LIFT]
-            for back in range(vocabulary.longest if len(small) else 0):
-                self.ways[small[self.place[small] >= back] - back] *= _LIFT
+            small = here[self.ways[here] < 2.0**-_LIFT]
+            if len(small):
+                self.lifted = True
+                self.ways[small] *= 2.0**_LIFT
+                self.lifts[small] += 1
             here, last = here[here < last] + 1, last[here < last]
 
     def _through(self, at: np.ndarray, length: int) -> np.ndarray:
         """The chances of all ways to each symbol whose last piece has ``length`` symbols."""
-        before = np.where(self.place[at] >= length, self.ways[at - length], self.place[at] == length - 1)
+        inside, back = self.place[at] >= length, np.maximum(at - length, 0)
+        before = np.where(inside, self.ways[back], self.place[at] == length - 1)
+        if self.lifted:
+            before = np.ldexp(before, _LIFT * (self.lifts[at] - np.where(inside, self.lifts[back], 0)))
         return self.chance[length - 1, at] * before
 
     def sample(self, word: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

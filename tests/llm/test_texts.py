@@ -9,7 +9,7 @@ from readership.llm import decontamination, pieces, quality, queries
 
 @pytest.fixture(scope="module")
 def model_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)
+    return os.path.join(os.environ.get("TOKENIZER_DIR", queries.TOKENIZER_DIR), queries.PIECE_MODEL)
 
 
 def test_pieces_decode_to_the_same_text(spark, model_file):
@@ -27,6 +27,13 @@ def test_pieces_decode_to_the_same_text(spark, model_file):
     assert queries.pieces_of(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("word", ["x", "qzjx" * 300, "é" * 500 + "😀𐍈" * 200])
+def test_one_word_alone_is_sampled_to_its_end(model_file, word):
+    vocabulary = pieces.Vocabulary(model_file)
+    for ids in pieces.encode_texts([word] * 20, list(range(20)), vocabulary):
+        assert b"".join(vocabulary.written[i] for i in ids).decode() == " " + word
+
+
 def test_segmentations_come_up_as_often_as_their_chances_say(model_file):
     vocabulary = pieces.Vocabulary(model_file, smoothing=0.5)
     found = {}
