@@ -4,7 +4,6 @@ from readership.functions.ip import VALID_IP_PATTERN, is_invalid_ip, is_valid_ip
 from readership.functions.requests import (
     above_error_rate,
     error_bp,
-    error_status,
     int_div,
     is_error,
     is_view,
@@ -33,7 +32,6 @@ __all__ = [
     "compat_error_day_line",
     "error_bp",
     "error_day_line",
-    "error_status",
     "format_count",
     "format_day",
     "format_percent",

@@ -51,11 +51,6 @@ def is_error(status="status") -> Column:
     return _col(status) != F.lit(OK_STATUS)
 
 
-def error_status(status="status") -> Column:
-    """The status when it is an error, else NULL: a CASE without ELSE."""
-    return F.when(is_error(status), _col(status))
-
-
 def local_day(time="time", tz: str = "UTC") -> Column:
     """Calendar date of an instant in time zone ``tz``, independent of the session zone.
 

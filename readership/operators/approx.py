@@ -22,10 +22,8 @@ from readership.functions import is_error, is_view, local_day, slug_of
 from readership.operators.ranking import rank_all, top_k
 
 SLUG_LG_K = 18
-DAY_LG_K = 16
-# Keys estimated below this share of all views are left out of the lists
-# (every key above 0.1% must be listed; keys below 0.05% may be left out).
-MIN_SHARE = 0.00075
+# An error rate is the ratio of two estimates, so days need finer sketches.
+DAY_LG_K = 20
 
 
 def slug_sketches(log: DataFrame, lg_k: int = SLUG_LG_K) -> DataFrame:
@@ -38,40 +36,25 @@ def slug_estimates(sketches: DataFrame) -> DataFrame:
     return sketches.select("slug", F.hll_sketch_estimate("sketch").cast("double").alias("views_estimate"))
 
 
-def _with_share_cut(per_key: DataFrame, min_share: float) -> DataFrame:
-    total = per_key.select(F.sum("views_estimate")).scalar()
-    return per_key.where(F.col("views_estimate") >= F.lit(min_share) * total)
-
-
-def approx_title_views(sketches: DataFrame, articles: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``title, views_estimate`` for every title holding at least ``min_share`` of all views."""
+def approx_title_views(sketches: DataFrame, articles: DataFrame) -> DataFrame:
+    """``title, views_estimate`` for every viewed title."""
     titled = articles.select("slug", "title").where(F.col("title").isNotNull())
-    per_title = (
+    return (
         slug_estimates(sketches)
         .join(titled, "slug")
         .groupBy("title")
         .agg(F.sum("views_estimate").alias("views_estimate"))
     )
-    return _with_share_cut(per_title, min_share)
 
 
 def approx_top_titles(sketches: DataFrame, articles: DataFrame, k: int = 3) -> DataFrame:
     """``rank, title, views_estimate`` for the ``k`` titles with the highest estimates."""
-    titled = articles.select("slug", "title").where(F.col("title").isNotNull())
-    per_title = (
-        slug_estimates(sketches)
-        .join(titled, "slug")
-        .groupBy("title")
-        .agg(F.sum("views_estimate").alias("views_estimate"))
-    )
-    ranked = top_k(per_title, [F.col("views_estimate").desc(), F.col("title").asc()], k)
+    ranked = top_k(approx_title_views(sketches, articles), [F.col("views_estimate").desc(), F.col("title").asc()], k)
     return ranked.select("rank", "title", "views_estimate")
 
 
-def approx_author_views(
-    sketches: DataFrame, articles: DataFrame, authors: DataFrame, min_share: float = MIN_SHARE
-) -> DataFrame:
-    """``rank, author_name, views_estimate`` for names with at least ``min_share`` of all views."""
+def approx_author_views(sketches: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
+    """``rank, author_name, views_estimate`` for every author name with views."""
     names = authors.select(F.col("id").alias("author"), F.col("name").alias("author_name"))
     authored = articles.select("slug", "author").join(names, "author")
     per_name = (
@@ -80,7 +63,7 @@ def approx_author_views(
         .groupBy("author_name")
         .agg(F.sum("views_estimate").alias("views_estimate"))
     )
-    ranked = rank_all(_with_share_cut(per_name, min_share), [F.col("views_estimate").desc(), F.col("author_name").asc()])
+    ranked = rank_all(per_name, [F.col("views_estimate").desc(), F.col("author_name").asc()], only_keys=True)
     return ranked.select("rank", "author_name", "views_estimate")
 
 

@@ -72,23 +72,12 @@ def daily_status_counts(log: DataFrame, tz: str = "UTC") -> DataFrame:
 def error_paths_on_high_error_days(log: DataFrame, threshold_pct=1, tz: str = "UTC") -> DataFrame:
     """``day, path, errors`` for each high-error day and each path that produced its errors.
 
-    Copies are dropped once and counted per (day, path); the daily totals
-    and the per-path errors both read that one aggregate.  The per-path side
-    keeps rows with errors by filtering the aggregate's output, which the
-    optimizer cannot push below the shared shuffle, so Spark computes the
-    aggregate once and reuses it.  The high-error days (one row per day at
-    most) then select the paths.
+    The daily totals shuffle no paths; a second scan reads the paths of
+    errors only, and the high-error days (one row per day at most) select
+    among them.
     """
-    per_path = (
-        status_requests(log, tz, "path")
-        .groupBy("day", "path")
-        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_error")).alias("errors"))
+    days = daily_counts(status_requests(log, tz)).where(above_error_rate(threshold_pct=threshold_pct))
+    erring = status_requests(log.where(is_error()), tz, "path")
+    return (
+        erring.join(days.select("day"), "day", "left_semi").groupBy("day", "path").agg(F.count(F.lit(1)).alias("errors"))
     )
-    days = (
-        per_path.groupBy("day")
-        .agg(F.sum("total").alias("total"), F.sum("errors").alias("errors"))
-        .where(above_error_rate(threshold_pct=threshold_pct))
-        .select("day")
-    )
-    erring = per_path.where(F.col("errors") > 0)
-    return erring.join(days, "day", "left_semi").select("day", "path", "errors")

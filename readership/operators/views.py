@@ -23,9 +23,9 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readership.functions import local_day
+from readership.functions import is_view, local_day, slug_of
 from readership.operators.ranking import rank_all, top_k
-from readership.operators.requests import dated_view_requests, view_requests
+from readership.operators.requests import dated_view_requests, drop_copies, view_requests
 
 
 def views_by_slug(log: DataFrame) -> DataFrame:
@@ -33,6 +33,11 @@ def views_by_slug(log: DataFrame) -> DataFrame:
     return view_requests(log).groupBy("slug").agg(F.count(F.lit(1)).alias("views"))
 
 
+def viewed_slugs(log: DataFrame) -> DataFrame:
+    """The slugs with any view; copies of a request can't change them, so none need dropping."""
+    return log.where(is_view()).select(slug_of().alias("slug")).distinct()
+
+
 def _article_keys(articles: DataFrame, *columns: str) -> DataFrame:
     return articles.select("slug", *columns)
 
@@ -98,7 +103,7 @@ def author_view_counts(slug_views: DataFrame, articles: DataFrame, authors: Data
 
 def top_authors(slug_views: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
     """``rank, author_name, views`` for every name with views; ties by name."""
-    ranked = rank_all(author_view_counts(slug_views, articles, authors), _by_views_then("author_name"))
+    ranked = rank_all(author_view_counts(slug_views, articles, authors), _by_views_then("author_name"), only_keys=True)
     return ranked.select("rank", "author_name", "views")
 
 
@@ -114,26 +119,26 @@ def author_view_counts_compat(slug_views: DataFrame, articles: DataFrame, author
 
 def top_authors_compat(slug_views: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
     order = [F.col("views").desc(), F.col("author_name").asc_nulls_last()]
-    ranked = rank_all(author_view_counts_compat(slug_views, articles, authors), order)
+    ranked = rank_all(author_view_counts_compat(slug_views, articles, authors), order, only_keys=True)
     return ranked.select("rank", "author_name", "views")
 
 
 def unmatched_view_paths(log: DataFrame, articles: DataFrame) -> DataFrame:
     """``path, views`` for views whose slug matches no article, per path as stored."""
-    per_path = view_requests(log, "path").groupBy("path", "slug").agg(F.count(F.lit(1)).alias("views"))
-    unmatched = per_path.join(articles.select("slug"), "slug", "left_anti")
-    return unmatched.groupBy("path").agg(F.sum("views").cast("long").alias("views"))
+    views = drop_copies(log.where(is_view()).select("id", "path"))
+    per_path = views.groupBy("path").agg(F.count(F.lit(1)).alias("views")).withColumn("slug", slug_of())
+    return per_path.join(articles.select("slug"), "slug", "left_anti").select("path", "views")
 
 
-def articles_without_views(slug_views: DataFrame, articles: DataFrame) -> DataFrame:
+def articles_without_views(slugs: DataFrame, articles: DataFrame) -> DataFrame:
     """``article_id, slug, title`` of articles that no view matches."""
-    unread = articles.join(slug_views.select("slug"), "slug", "left_anti")
+    unread = articles.join(slugs, "slug", "left_anti")
     return unread.select(F.col("id").alias("article_id"), "slug", "title")
 
 
-def authors_without_views(slug_views: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
+def authors_without_views(slugs: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
     """``author_id, author_name`` of authors none of whose articles has a view."""
-    read_authors = articles.join(slug_views.select("slug"), "slug", "left_semi").select(F.col("author").alias("id"))
+    read_authors = articles.join(slugs, "slug", "left_semi").select(F.col("author").alias("id"))
     unread = authors.join(read_authors, "id", "left_anti")
     return unread.select(F.col("id").alias("author_id"), F.col("name").alias("author_name"))
 
@@ -232,9 +237,9 @@ def top_titles_per_author(slug_views: DataFrame, articles: DataFrame, authors: D
 
 def daily_views_by_method(log: DataFrame, tz: str = "UTC") -> DataFrame:
     """``day, method, views``: distinct dated views per day and exact method text (NULL kept)."""
-    views = view_requests(log.where(F.col("time").isNotNull()), "method", "time")
+    views = log.where(is_view() & F.col("time").isNotNull()).select("id", local_day("time", tz).alias("day"), "method")
     return (
-        views.select(local_day("time", tz).alias("day"), "method")
+        drop_copies(views)
         .groupBy("day", "method")
         .agg(F.count(F.lit(1)).alias("views"))
     )

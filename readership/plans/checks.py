@@ -6,6 +6,7 @@ from readership.functions.ip import VALID_IP_PATTERN
 from readership.operators import quality as q
 from readership.sources.files import load_tables
 from readership.sources.snapshots import SnapshotTable
+from readership.sources.workspace import new_scratch_dir
 
 
 def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,9 +85,14 @@ WHERE ip IS NOT NULL AND NOT regexp_matches(ip, '{_SQL_IP_PATTERN}')
 
 
 def quarantine_invalid_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined log rows with their reason ('null_id' or 'invalid_ip')."""
+    """Write the clean log and the quarantined rows as two tables in a fresh workspace folder.
+
+    Returns the quarantined rows with their reason ('null_id' or 'invalid_ip').
+    """
+    folder = new_scratch_dir(spark, "checked-log")
+    write_quarantine(spark, base_dir, f"{folder}/clean", f"{folder}/quarantine")
     _, quarantined = q.split_invalid_log_rows(load_tables(spark, base_dir).access_log)
-    return quarantined
+    return SnapshotTable(spark, f"{folder}/quarantine", quarantined.schema).read()
 
 
 QUARANTINE_INVALID_LOG_ROWS_SQL = f"""

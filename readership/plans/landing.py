@@ -63,12 +63,14 @@ def land_new_requests(spark: SparkSession, incoming: DataFrame, table_path: str,
 
     Returns the commit entry (its ``high_water`` is the new mark).  Copies of
     requests already landed have ids at or below the mark and are skipped;
-    copies within the run are dropped with the rest.
+    copies within the run are dropped with the rest.  Of two runs that overlap
+    only one commits; the other raises CommitConflict and can be run again.
     """
     table = landed_log_table(spark, table_path)
-    mark = table.high_water()
+    seen = table.commits()
+    mark = table.high_water(seen)
     fresh = incoming if mark is None else incoming.where(F.col("id") > F.lit(mark))
-    return table.append(landed_requests(fresh, tz), id_column="id")
+    return table.append(landed_requests(fresh, tz), id_column="id", seen=seen)
 
 
 def read_landed_log(spark: SparkSession, table_path: str) -> DataFrame:
@@ -114,34 +116,42 @@ def fill_article_time(spark: SparkSession, base_dir: str, load_time: datetime =
     return q.fill_time(load_tables(spark, base_dir).articles, load_time).select(*schemas.ARTICLE_COLUMNS)
 
 
-def land_articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every articles row with ``accepted`` and the first broken rule as ``reason``."""
+def land_articles(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Land accepted articles and quarantine the others.
+
+    Returns every row with ``accepted`` and the first broken rule as ``reason``.
+    """
     t = load_tables(spark, base_dir)
-    return q.checked_articles(t.articles, t.authors)
+    return write_checked(spark, q.checked_articles(t.articles, t.authors), schemas.ARTICLE_COLUMNS, table_path, quarantine_path)
 
 
-def land_authors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every authors row with ``accepted`` and the first broken rule as ``reason``."""
-    return q.checked_authors(load_tables(spark, base_dir).authors)
+def land_authors(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Land accepted authors and quarantine the others; returns the same columns as for articles."""
+    checked = q.checked_authors(load_tables(spark, base_dir).authors)
+    return write_checked(spark, checked, schemas.AUTHOR_COLUMNS, table_path, quarantine_path)
 
 
 def write_checked(
-    spark: SparkSession, checked: DataFrame, table_path: str, quarantine_path: str, columns: list[str]
-) -> tuple[dict, dict]:
-    """Commit accepted rows (``columns`` only) as the table and rejected rows with ``reason`` as its quarantine."""
+    spark: SparkSession, checked: DataFrame, columns: list[str], table_path: str | None, quarantine_path: str | None
+) -> DataFrame:
+    """Commit accepted rows (``columns`` only) as the table and rejected rows with ``reason`` as its quarantine.
+
+    The checks run once, into a fresh workspace folder, which also holds the
+    tables ``accepted`` and ``rejected`` where no path is given.  The quarantine
+    is committed first, so a new table never stands beside an old quarantine.
+    """
+    folder = new_scratch_dir(spark, "checked")
+    checked.write.parquet(f"{folder}/rows")
+    checked = spark.read.schema(checked.schema).parquet(f"{folder}/rows")
     accepted = checked.where("accepted").select(*columns)
     rejected = checked.where("NOT accepted").select(*columns, "reason")
-    table = SnapshotTable(spark, table_path, accepted.schema)
-    quarantine = SnapshotTable(spark, quarantine_path, rejected.schema)
-    return table.replace(accepted), quarantine.replace(rejected)
-
-
-def write_landed_articles(spark: SparkSession, base_dir: str, table_path: str, quarantine_path: str):
-    return write_checked(spark, land_articles(spark, base_dir), table_path, quarantine_path, schemas.ARTICLE_COLUMNS)
-
-
-def write_landed_authors(spark: SparkSession, base_dir: str, table_path: str, quarantine_path: str):
-    return write_checked(spark, land_authors(spark, base_dir), table_path, quarantine_path, schemas.AUTHOR_COLUMNS)
+    SnapshotTable(spark, quarantine_path or f"{folder}/rejected", rejected.schema).replace(rejected)
+    SnapshotTable(spark, table_path or f"{folder}/accepted", accepted.schema).replace(accepted)
+    return checked
 
 
 LAND_ACCESS_LOG_SQL = """

@@ -181,7 +181,7 @@ GROUP BY path
 def articles_without_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles that no counted view reaches."""
     t = load_tables(spark, base_dir)
-    return v.articles_without_views(v.views_by_slug(t.access_log), t.articles)
+    return v.articles_without_views(v.viewed_slugs(t.access_log), t.articles)
 
 
 ARTICLES_WITHOUT_VIEWS_SQL = (
@@ -197,7 +197,7 @@ WHERE NOT EXISTS (SELECT 1 FROM views WHERE views.slug = a.slug)
 def authors_without_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Authors none of whose articles has a counted view, authors without articles included."""
     t = load_tables(spark, base_dir)
-    return v.authors_without_views(v.views_by_slug(t.access_log), t.articles, t.authors)
+    return v.authors_without_views(v.viewed_slugs(t.access_log), t.articles, t.authors)
 
 
 AUTHORS_WITHOUT_VIEWS_SQL = (

@@ -21,7 +21,6 @@ Run from the command line::
 (``python -m readership report`` does the same.)
 """
 
-import argparse
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,7 @@ from readership.operators.render import report_lines, section_rows, section_size
 from readership.operators.requests import status_requests
 from readership.sources import fs
 from readership.sources.files import Tables, load_tables
+from readership.sources.workspace import new_scratch_dir
 
 
 def _sections(t: Tables, compat: bool, tz: str = "UTC", k: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -58,16 +58,28 @@ def report_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     return _sections(load_tables(spark, base_dir), compat=False)[0]
 
 
-def traffic_report(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
-    """``line_no, line`` of the report, with the caller's preamble lines first."""
-    sections, sizes = _sections(load_tables(spark, base_dir), compat=False)
+def _lines(spark: SparkSession, base_dir: str, preamble, compat: bool) -> DataFrame:
+    sections, sizes = _sections(load_tables(spark, base_dir), compat)
     return report_lines(sections, preamble, sizes)
 
 
+def _published(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """``lines`` after writing them as report.txt in a fresh workspace folder; they are computed once."""
+    folder = new_scratch_dir(spark, "traffic-report")
+    lines.write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    write_report(lines, f"{folder}/report.txt")
+    return lines
+
+
+def traffic_report(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
+    """Write the report, the caller's preamble first, and return its ``line_no, line``."""
+    return _published(spark, _lines(spark, base_dir, preamble, compat=False))
+
+
 def traffic_report_compat(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
     """The report with the legacy report's line texts, for parity with its old outputs."""
-    sections, sizes = _sections(load_tables(spark, base_dir), compat=True)
-    return report_lines(sections, preamble, sizes)
+    return _published(spark, _lines(spark, base_dir, preamble, compat=True))
 
 
 def write_report(lines: DataFrame, path: str) -> str:
@@ -102,20 +114,7 @@ def write_traffic_report(
     spark: SparkSession, base_dir: str, output_path: str, preamble=(), compat: bool = False
 ) -> str:
     """Run the report over ``base_dir`` and write it to ``output_path``."""
-    build = traffic_report_compat if compat else traffic_report
-    return write_report(build(spark, base_dir, preamble), output_path)
-
-
-def main(argv=None) -> None:
-    parser = argparse.ArgumentParser(description="Write the traffic report of a source folder.")
-    parser.add_argument("--source", required=True, help="folder holding access_log, articles and authors")
-    parser.add_argument("--output", required=True, help="path of the report file to write or replace")
-    parser.add_argument("--compat", action="store_true", help="reproduce the legacy report's line texts")
-    parser.add_argument("--preamble", action="append", default=[], help="a line placed before the report")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("traffic-report").getOrCreate()
-    written = write_traffic_report(spark, args.source, args.output, tuple(args.preamble), args.compat)
-    print(written)
+    return write_report(_lines(spark, base_dir, preamble, compat), output_path)
 
 
 _RANKED_RESULTS = """
@@ -224,81 +223,3 @@ sections AS (
 )"""
 
 TRAFFIC_REPORT_COMPAT_SQL = _COMPAT_RESULTS + _NUMBERED_LINES
-
-
-def main(argv=None) -> None:
-    parser = argparse.ArgumentParser(description="Write the traffic report of a source folder.")
-    parser.add_argument("--source", required=True, help="folder holding access_log, articles and authors")
-    parser.add_argument("--output", required=True, help="path of the report file to write or replace")
-    parser.add_argument("--compat", action="store_true", help="reproduce the legacy report's line texts")
-    parser.add_argument("--preamble", action="append", default=[], help="a line placed before the report")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("traffic-report").getOrCreate()
-    written = write_traffic_report(spark, args.source, args.output, tuple(args.preamble), args.compat)
-    print(written)
-
-
-_RANKED_RESULTS = """
-WITH requests AS (SELECT DISTINCT * FROM access_log),
-views AS (
-    SELECT id, substr(path, 10) AS slug FROM requests
-    WHERE path IS NOT NULL AND path <> '/' AND status IS NOT NULL AND status <> '404 NOT FOUND'
-),
-titles AS (
-    SELECT row_number() OVER (ORDER BY COUNT(*) DESC, a.title) AS rank, a.title, COUNT(*) AS views
-    FROM views JOIN articles a ON a.slug = views.slug WHERE a.title IS NOT NULL GROUP BY a.title
-),
-names AS (
-    SELECT row_number() OVER (ORDER BY COUNT(*) DESC, au.name) AS rank, au.name AS author_name, COUNT(*) AS views
-    FROM views JOIN articles a ON a.slug = views.slug JOIN authors au ON au.id = a.author GROUP BY au.name
-),
-daily AS (
-    SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(status) AS total,
-           COUNT(CASE WHEN status <> '200 OK' THEN 1 END) AS errors
-    FROM requests WHERE time IS NOT NULL GROUP BY 1 HAVING COUNT(status) > 0
-),
-days AS (
-    SELECT row_number() OVER (ORDER BY day) AS rank, day, (20000 * errors + total) // (2 * total) AS bp
-    FROM daily WHERE errors * 100 > total
-),
-sections AS (
-    SELECT 1 AS section_no, 'Popular Articles' AS section, rank,
-           '"' || title || '" — ' || format('{:,}', views) || ' views' AS line
-    FROM titles WHERE rank <= 3
-    UNION ALL
-    SELECT 2, 'Popular Authors', rank, author_name || ' — ' || format('{:,}', views) || ' views' FROM names
-    UNION ALL
-    SELECT 3, 'High Error Days', rank,
-           strftime(day, '%B %-d, %Y') || ' — ' || CAST(bp // 100 AS VARCHAR) || '.'
-           || lpad(CAST(bp % 100 AS VARCHAR), 2, '0') || '% errors'
-    FROM days
-)"""
-
-REPORT_SECTIONS_SQL = (
-    _RANKED_RESULTS
-    + """
-SELECT CAST(section_no AS INTEGER) AS section_no, section, CAST(rank AS BIGINT) AS rank, line FROM sections
-"""
-)
-
-TRAFFIC_REPORT_SQL = (
-    _RANKED_RESULTS
-    + """,
-layout AS (
-    SELECT 1 AS block, 0 AS section_no, 0 AS part, 0 AS rank, '------------------------BEGIN LOG--------------------------' AS line
-    UNION ALL SELECT 1, 0, 1, 0, ''
-    UNION ALL SELECT 2, n, 0, 0, chr(9) || chr(9) || chr(9) || title
-              FROM (VALUES (1, 'Popular Articles'), (2, 'Popular Authors'), (3, 'High Error Days')) t(n, title)
-    UNION ALL SELECT 2, n, 1, 0, '' FROM range(1, 4) r(n)
-    UNION ALL SELECT 2, n, 3, 0, '' FROM range(1, 3) r(n)
-    UNION ALL SELECT 2, n, 4, 0, '' FROM range(1, 3) r(n)
-    UNION ALL SELECT 3, 0, 0, 0, '------------------------END LOG--------------------------'
-    UNION ALL SELECT 2, section_no, 2, rank, chr(9) || CAST(rank AS VARCHAR) || '. ' || line FROM sections
-)
-SELECT CAST(row_number() OVER (ORDER BY block, section_no, part, rank) AS BIGINT) AS line_no, line FROM layout
-"""
-)
-
-
-if __name__ == "__main__":
-    main()

@@ -6,6 +6,7 @@ are here: exclusive creation of small commit files, listing, reading and
 renaming into place.
 """
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,21 +58,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small UTF-8 file; False if it already exists (someone committed first)."""
-    fs = filesystem(spark, path)
-    p = hpath(spark, path)
-    if fs.exists(p):
-        return False
-    try:
-        out = fs.create(p, False)
-    except Exception as exc:
-        if "AlreadyExists" in type(exc).__name__ or "already exists" in str(exc):
-            return False
-        raise
+    """Create a small UTF-8 file; False if it already exists (someone committed first).
+
+    The file is written under a name of its own and then renamed without
+    overwriting, so a stop in between leaves no empty or half-written file.
+    """
+    own = f"{posixpath.dirname(path)}/.{unique_name('new')}"
+    out = filesystem(spark, own).create(hpath(spark, own), False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    try:
+        _move(spark, own, path, "NONE")
+    except Exception:
+        delete_own(spark, own)
+        if exists(spark, path):
+            return False
+        raise
     return True
 
 
@@ -85,13 +89,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     """Move the file ``src`` to ``dst``, replacing a file already at ``dst`` in one step."""
+    _move(spark, src, dst, "OVERWRITE")
+
+
+def _move(spark: SparkSession, src: str, dst: str, option: str) -> None:
     jvm = _jvm(spark)
-    conf = _hadoop_conf(spark)
-    src_p, dst_p = hpath(spark, src), hpath(spark, dst)
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src_p.toUri(), conf)
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(src_p, dst_p, options)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = getattr(rename, option)
+    src_p = hpath(spark, src)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src_p.toUri(), _hadoop_conf(spark))
+    files.rename(src_p, hpath(spark, dst), options)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:

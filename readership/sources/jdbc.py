@@ -24,6 +24,10 @@ PASSWORD_VARIABLE = "PASS"
 POSTGRES_DRIVER = "org.postgresql.Driver"
 
 
+#: Rows fetched at a time; without a limit the driver holds a whole id range in memory.
+FETCH_ROWS = 10_000
+
+
 def postgres_url(host: str, port: int | str | None, database: str) -> str:
     location = host or "localhost"
     if port:
@@ -32,8 +36,8 @@ def postgres_url(host: str, port: int | str | None, database: str) -> str:
 
 
 def connection_properties(user: str, driver: str = POSTGRES_DRIVER) -> dict[str, str]:
-    """User and driver from arguments; the password only from the environment."""
-    props = {"user": user, "driver": driver}
+    """Connection options: user and driver from arguments; the password only from the environment."""
+    props = {"user": user, "driver": driver, "fetchsize": str(FETCH_ROWS)}
     password = os.environ.get(PASSWORD_VARIABLE)
     if password:
         props["password"] = password

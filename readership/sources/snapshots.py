@@ -44,15 +44,15 @@ class SnapshotTable:
         names = [n for n in fs.list_names(self.spark, f"{self.root}/{COMMITS}") if n.endswith(".json")]
         return [json.loads(fs.read_text(self.spark, f"{self.root}/{COMMITS}/{n}")) for n in names]
 
-    def live_commits(self) -> list[dict]:
+    def live_commits(self, entries: list[dict] | None = None) -> list[dict]:
         """The commits whose data is visible: the last replace and the appends after it."""
-        entries = self.commits()
+        entries = self.commits() if entries is None else entries
         start = max((i for i, c in enumerate(entries) if c["op"] == "replace"), default=0)
         return entries[start:]
 
-    def high_water(self):
-        """The highest id committed so far, or None for an empty table."""
-        marks = [c["high_water"] for c in self.live_commits() if c.get("high_water") is not None]
+    def high_water(self, entries: list[dict] | None = None):
+        """The highest id committed so far (or in the commits given), or None for an empty table."""
+        marks = [c["high_water"] for c in self.live_commits(entries) if c.get("high_water") is not None]
         return max(marks) if marks else None
 
     def read(self) -> DataFrame:
@@ -65,8 +65,9 @@ class SnapshotTable:
 
     # Writing ---------------------------------------------------------------
 
-    def _write(self, df: DataFrame, op: str, id_column: str | None) -> dict:
-        version = len(self.commits()) + 1
+    def _write(self, df: DataFrame, op: str, id_column: str | None, seen: list[dict] | None = None) -> dict:
+        seen = self.commits() if seen is None else seen
+        version = len(seen) + 1
         folder = f"{RUN}={fs.unique_name(f'v{version:06d}')}"
         stats = Observation(f"commit_{fs.unique_name('obs').replace('-', '_')}")
         metrics = [F.count(F.lit(1)).alias("rows")]
@@ -82,7 +83,7 @@ class SnapshotTable:
         if id_column:
             entry["high_water"] = got.get("high_water")
         if entry.get("high_water") is None and op == "append" and id_column:
-            entry["high_water"] = self.high_water()
+            entry["high_water"] = self.high_water(seen)
         if not fs.create_exclusive(self.spark, f"{self.root}/{COMMITS}/{version:012d}.json", json.dumps(entry)):
             raise CommitConflict(f"another writer committed version {version} of {self.root} first")
         return entry
@@ -91,6 +92,10 @@ class SnapshotTable:
         """Make ``df`` the table's whole content."""
         return self._write(df, "replace", id_column)
 
-    def append(self, df: DataFrame, id_column: str | None = None) -> dict:
-        """Add ``df`` to the table's content; earlier data is not rewritten."""
-        return self._write(df, "append", id_column)
+    def append(self, df: DataFrame, id_column: str | None = None, seen: list[dict] | None = None) -> dict:
+        """Add ``df`` to the table's content; earlier data is not rewritten.
+
+        ``seen`` are the commits that ``df`` was made with regard to: if another
+        one has come since, nothing is committed and CommitConflict is raised.
+        """
+        return self._write(df, "append", id_column, seen)

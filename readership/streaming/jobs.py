@@ -122,7 +122,7 @@ def top_titles_from(latest_titles: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_authors_from(latest_names: DataFrame) -> DataFrame:
-    ranked = rank_all(latest_names, [F.col("views").desc(), F.col("author_name").asc()])
+    ranked = rank_all(latest_names, [F.col("views").desc(), F.col("author_name").asc()], only_keys=True)
     return ranked.select("rank", "author_name", "views")
 
 
@@ -157,13 +157,14 @@ def read_stream_landing(spark: SparkSession, table_path: str) -> DataFrame:
 def watermarked_daily_errors(log_stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
     """Per-day totals and errors, final once the watermark passes the day's end.
 
-    Requests whose time is more than ``lateness`` behind the latest time
-    seen are dropped, copies included; each day is emitted once.  Days are
-    UTC days (event-time windows of one day).
+    A day is final once the latest time seen is ``lateness`` past its end.  It
+    is then emitted, once, and requests that arrive even later are dropped;
+    until then every request counts, however late.  Copies may arrive in
+    different batches.  Days are UTC days (event-time windows of one day).
     """
     rows = log_stream.where(F.col("time").isNotNull() & F.col("status").isNotNull())
-    distinct = rows.withWatermark("time", lateness).dropDuplicatesWithinWatermark(["id"])
-    daily = distinct.groupBy(F.window("time", "1 day").alias("w")).agg(
+    dated = rows.withWatermark("time", lateness).select("id", "status", F.window("time", "1 day").alias("w"))
+    daily = dated.dropDuplicates(["id", "w"]).groupBy("w").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(is_error()).alias("errors")
     )
     return daily.select(local_day("w.start").alias("day"), "total", "errors", error_bp().alias("error_bp"))

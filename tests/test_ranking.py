@@ -41,3 +41,10 @@ def test_report_lines_are_numbered_without_gaps(spark, sizes, preamble):
     for s, n in enumerate(sizes):
         heading = texts.index("\t\t\t" + SECTION_TITLES[s])
         assert texts[heading + 2 : heading + 2 + n] == [f"\t{r}. row {s}.{r}" for r in range(1, n + 1)]
+
+
+def test_rank_all_gives_each_rank_once_beside_other_columns(spark):
+    rows = spark.range(2_000_000).select("id", F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 20).alias("more"))
+    ranks = rank_all(rows, [F.col("key").asc()]).select("rank", "more")
+    found = ranks.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank"), F.max("more")).first()
+    assert tuple(found) == (2_000_000, 1, 2_000_000, "x" * 20)

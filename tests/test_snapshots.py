@@ -3,6 +3,7 @@
 import pytest
 
 from readership import schemas
+from readership.plans import landing
 from readership.sources import fs
 from readership.sources.snapshots import CommitConflict, SnapshotTable
 
@@ -41,3 +42,34 @@ def test_a_second_commit_of_the_same_version_is_refused(spark, scratch):
     taken.commits = lambda: []  # a writer that has not yet seen version 1
     with pytest.raises(CommitConflict):
         taken.append(_frame(spark, [3]), id_column="id")
+
+
+def test_of_two_overlapping_runs_only_one_lands(spark, scratch, monkeypatch):
+    landing.land_new_requests(spark, _frame(spark, [1, 2]), f"{scratch}/t")
+    plan = landing.landed_requests
+
+    def overtaken(*args):
+        monkeypatch.setattr(landing, "landed_requests", plan)
+        landing.land_new_requests(spark, _frame(spark, [3, 4]), f"{scratch}/t")
+        return plan(*args)
+
+    monkeypatch.setattr(landing, "landed_requests", overtaken)
+    with pytest.raises(CommitConflict):
+        landing.land_new_requests(spark, _frame(spark, [3, 4]), f"{scratch}/t")
+    assert sorted(r.id for r in landing.read_landed_log(spark, f"{scratch}/t").collect()) == [1, 2, 3, 4]
+
+
+def test_a_stop_while_committing_leaves_a_readable_table(spark, scratch, monkeypatch):
+    table = SnapshotTable(spark, f"{scratch}/t", schemas.ACCESS_LOG)
+    table.append(_frame(spark, [1]), id_column="id")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fs, "_move", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.append(_frame(spark, [2]), id_column="id")
+    assert [r.id for r in table.read().collect()] == [1]
+    table.append(_frame(spark, [2]), id_column="id")
+    assert sorted(r.id for r in table.read().collect()) == [1, 2]
