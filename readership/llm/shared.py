@@ -4,19 +4,9 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from readership.sources.workspace import shared_dir
-
 SPREAD = 0x9E3779B97F4A7C15
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the session's shared checkpoint folder."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
-
-
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     taken = {name.lower() for name in df.columns}
