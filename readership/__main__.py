@@ -3,15 +3,18 @@
     python -m readership report        --source DIR --output FILE [--compat] [--preamble LINE ...]
     python -m readership land-log      --source DIR --table DIR
     python -m readership land-database --host HOST [--port PORT] --database NAME --user USER --table DIR
+    python -m readership database-report --host HOST [--port PORT] --database NAME --user USER --tables DIR --output FILE
     python -m readership land-new      --source DIR --table DIR
     python -m readership land-articles --source DIR --table DIR --quarantine DIR
     python -m readership land-authors  --source DIR --table DIR --quarantine DIR
     python -m readership split-log     --source DIR --table DIR --quarantine DIR
     python -m readership check         --source DIR
 
-``land-database`` reads the operational PostgreSQL log; the password comes
-only from the environment variable ``PASS``.  ``land-new`` appends the requests above the landed high-water mark, so it
-can be run again after a stop.  ``check`` prints one violation count per
+``land-database`` reads the operational PostgreSQL log.  ``database-report``
+copies all three tables out of that database and writes the report on the copy.
+For both the password comes only from the environment variable ``PASS``.
+``land-new`` appends the requests above the landed high-water mark, so it can be
+run again after a stop.  ``check`` prints one violation count per
 declared schema rule.  The session comes from ``spark-submit`` (or a local
 one); ``spark.checkpoint.dir`` should name a shared folder.
 """
@@ -23,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from readership.plans import checks, landing, report
 from readership.sources.files import load_tables
+from readership.sources.jdbc import read_jdbc_tables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,10 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument("--compat", action="store_true", help="reproduce the legacy report's line texts")
     rep.add_argument("--preamble", action="append", default=[], help="a line placed before the report")
     job("land-log", "land the whole log as a day-partitioned table, replacing an earlier landing", "table")
-    database = jobs.add_parser("land-database", help="land the log of the operational database")
-    for option in ("host", "database", "user", "table"):
-        database.add_argument(f"--{option}", required=True)
-    database.add_argument("--port", type=int, default=5432)
+    for name, help_text, outputs in (
+        ("land-database", "land the log of the operational database", ["table"]),
+        ("database-report", "copy the operational database's tables and write the report on the copy", ["tables", "output"]),
+    ):
+        database = jobs.add_parser(name, help=help_text)
+        for option in ("host", "database", "user", *outputs):
+            database.add_argument(f"--{option}", required=True)
+        database.add_argument("--port", type=int, default=5432)
     job("land-new", "append requests above the landed high-water mark", "table")
     job("land-articles", "land accepted articles; quarantine the rest with a reason", "table", "quarantine")
     job("land-authors", "land accepted authors; quarantine the rest with a reason", "table", "quarantine")
@@ -63,6 +71,10 @@ def main(argv=None) -> None:
     elif args.job == "land-database":
         landing.land_from_database(spark, args.database, args.host, args.port, args.user, args.table)
         result = {"table": args.table}
+    elif args.job == "database-report":
+        source = read_jdbc_tables(spark, args.database, args.host, args.port, args.user)
+        report.report_on_copy(spark, source, args.tables, args.output)
+        result = {"tables": args.tables, "output": args.output}
     elif args.job == "land-new":
         result = landing.land_new_requests(spark, load_tables(spark, args.source).access_log, args.table)
     elif args.job == "land-articles":

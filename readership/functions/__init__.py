@@ -3,6 +3,7 @@
 from readership.functions.ip import VALID_IP_PATTERN, is_invalid_ip, is_valid_ip
 from readership.functions.requests import (
     above_error_rate,
+    clock_slot,
     error_bp,
     int_div,
     is_error,
@@ -28,6 +29,7 @@ __all__ = [
     "above_error_rate",
     "article_line",
     "author_line",
+    "clock_slot",
     "compat_day_label",
     "compat_error_day_line",
     "error_bp",

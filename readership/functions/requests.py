@@ -51,6 +51,12 @@ def is_error(status="status") -> Column:
     return _col(status) != F.lit(OK_STATUS)
 
 
+def clock_slot(time, seconds: int) -> Column:
+    """The number of whole slots of ``seconds`` between the epoch and an instant, rounded down."""
+    since = F.unix_seconds(_col(time))
+    return int_div(since - F.pmod(since, F.lit(seconds)), F.lit(seconds))
+
+
 def local_day(time="time", tz: str = "UTC") -> Column:
     """Calendar date of an instant in time zone ``tz``, independent of the session zone.
 
@@ -61,9 +67,7 @@ def local_day(time="time", tz: str = "UTC") -> Column:
     t = _col(time)
     if tz.upper() not in ("UTC", "Z", "+00:00", "GMT"):
         t = F.from_utc_timestamp(t, tz)
-    seconds = F.unix_seconds(t)
-    whole_days = int_div(seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY)), F.lit(SECONDS_PER_DAY))
-    return F.date_from_unix_date(whole_days.cast("int"))
+    return F.date_from_unix_date(clock_slot(t, SECONDS_PER_DAY).cast("int"))
 
 
 def error_bp(errors="errors", total="total") -> Column:

@@ -8,10 +8,10 @@ partial-then-final: each task reduces its rows to one row per day before
 the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readership.functions import above_error_rate, compat_day_label, error_bp, is_error, local_day
+from readership.functions import above_error_rate, clock_slot, compat_day_label, error_bp, is_error, local_day
 from readership.operators.ranking import rank_small
 from readership.operators.requests import drop_copies, status_requests
 
@@ -81,3 +81,34 @@ def error_paths_on_high_error_days(log: DataFrame, threshold_pct=1, tz: str = "U
     return (
         erring.join(days.select("day"), "day", "left_semi").groupBy("day", "path").agg(F.count(F.lit(1)).alias("errors"))
     )
+
+
+def error_incidents(log: DataFrame, threshold_pct=1) -> DataFrame:
+    """``start_time, end_time, total, errors, error_bp, main_status`` for each run of bad hours.
+
+    An hour of the UTC clock is bad when more than ``threshold_pct`` percent of
+    its requests failed; bad hours that follow one another make one incident.
+    ``main_status`` is the error status with most requests, the first in text
+    order of equals.  Requests are counted per hour and status first, so only
+    one row per bad hour is put in order.
+    """
+    timed = log.where(F.col("time").isNotNull() & F.col("status").isNotNull())
+    requests = drop_copies(timed.select("id", clock_slot("time", 3600).alias("hour"), "status"))
+    counts = requests.groupBy("hour", "status").agg(F.count(F.lit(1)).alias("requests"))
+    failed = F.coalesce(F.sum(F.when(is_error(), F.col("requests"))), F.lit(0))
+    hours = counts.groupBy("hour").agg(F.sum("requests").alias("total"), failed.alias("errors"))
+    bad = hours.where(above_error_rate(threshold_pct=threshold_pct)).select(
+        "hour", (F.col("hour") - F.row_number().over(Window.orderBy("hour"))).alias("incident")
+    )
+    by_status = counts.join(bad, "hour").groupBy("incident", "status").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.sum("requests").alias("requests")
+    )
+    most_frequent_error = F.struct(~is_error(), -F.col("requests"), "status")
+    incidents = by_status.groupBy("incident").agg(
+        F.timestamp_seconds(F.min("first") * 3600).alias("start_time"),
+        F.timestamp_seconds((F.max("last") + 1) * 3600).alias("end_time"),
+        F.sum("requests").alias("total"),
+        failed.alias("errors"),
+        F.min_by("status", most_frequent_error).alias("main_status"),
+    )
+    return incidents.select("start_time", "end_time", "total", "errors", error_bp().alias("error_bp"), "main_status")

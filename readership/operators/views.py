@@ -18,6 +18,7 @@ is broadcast on trust.
 
 from datetime import date, datetime, timedelta
 from datetime import time as dtime
+from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
@@ -243,3 +244,22 @@ def daily_views_by_method(log: DataFrame, tz: str = "UTC") -> DataFrame:
         .groupBy("day", "method")
         .agg(F.count(F.lit(1)).alias("views"))
     )
+
+
+def busiest_addresses(log: DataFrame, share_pct=1) -> DataFrame:
+    """``ip`` of the addresses that send more than ``share_pct`` percent of all requests: under 100 / share_pct rows."""
+    per_address = drop_copies(log.select("id", "ip")).groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
+    total = per_address.select(F.sum("requests")).scalar()
+    share = F.lit(Decimal(str(share_pct)))
+    return per_address.where(F.col("ip").isNotNull() & (F.col("requests") * 100 > total * share)).select("ip")
+
+
+def crawler_excluded_top_articles(log: DataFrame, articles: DataFrame, share_pct=1) -> DataFrame:
+    """``rank, title, views`` for every title, without the views of the busiest addresses; ties by title.
+
+    Requests without an address stay.
+    """
+    readers = log.join(busiest_addresses(log, share_pct), "ip", "left_anti")
+    order = _by_views_then("title")
+    ranked = rank_all(article_view_counts(views_by_slug(readers), articles), order, only_keys=True)
+    return ranked.select("rank", "title", "views")

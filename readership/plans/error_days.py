@@ -98,3 +98,36 @@ WHERE d.errors * 100 > d.total AND r.status IS NOT NULL AND r.status <> '200 OK'
 GROUP BY 1, 2
 """
 )
+
+
+def error_incidents(spark: SparkSession, base_dir: str, threshold_pct=1) -> DataFrame:
+    """When outages began and ended: unbroken runs of hours with too many errors."""
+    return e.error_incidents(load_tables(spark, base_dir).access_log, threshold_pct)
+
+
+ERROR_INCIDENTS_SQL = """
+WITH requests AS (
+    SELECT DISTINCT id, date_trunc('hour', time) AS hour, status FROM access_log
+    WHERE time IS NOT NULL AND status IS NOT NULL
+),
+bad AS (
+    SELECT hour, hour - row_number() OVER (ORDER BY hour) * INTERVAL 1 HOUR AS incident
+    FROM requests GROUP BY hour
+    HAVING COUNT(*) FILTER (WHERE status <> '200 OK') * 100 > COUNT(*)
+),
+per_status AS (
+    SELECT incident, status, COUNT(*) AS n FROM requests JOIN bad USING (hour) WHERE status <> '200 OK' GROUP BY ALL
+),
+main AS (
+    SELECT incident, status FROM per_status
+    QUALIFY row_number() OVER (PARTITION BY incident ORDER BY n DESC, status) = 1
+),
+incidents AS (
+    SELECT incident, MIN(hour) AS start_time, MAX(hour) + INTERVAL 1 HOUR AS end_time, CAST(COUNT(*) AS BIGINT) AS total,
+           CAST(COUNT(*) FILTER (WHERE status <> '200 OK') AS BIGINT) AS errors
+    FROM requests JOIN bad USING (hour) GROUP BY incident
+)
+SELECT start_time, end_time, total, errors, CAST((20000 * errors + total) // (2 * total) AS BIGINT) AS error_bp,
+       main.status AS main_status
+FROM incidents JOIN main USING (incident)
+"""

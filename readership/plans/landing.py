@@ -25,7 +25,7 @@ from readership import schemas
 from readership.functions import local_day
 from readership.operators import quality as q
 from readership.operators.requests import drop_copies
-from readership.sources.files import load_tables
+from readership.sources.files import Tables, load_tables
 from readership.sources.snapshots import SnapshotTable
 from readership.sources.workspace import new_scratch_dir
 
@@ -105,6 +105,19 @@ def land_from_database(
     return land_log(spark, log, table_path)
 
 
+def land_tables(spark: SparkSession, source: Tables, folder: str) -> Tables:
+    """Replace the copy of all three tables under ``folder``: every request once, every other row as stored."""
+    copy = [land_log(spark, source.access_log, f"{folder}/access_log")]
+    for name, rows, schema in (
+        ("articles", source.articles, schemas.ARTICLES),
+        ("authors", source.authors, schemas.AUTHORS),
+    ):
+        table = SnapshotTable(spark, f"{folder}/{name}", schema)
+        table.replace(rows)
+        copy.append(table.read())
+    return Tables(*copy)
+
+
 def fill_log_time(spark: SparkSession, base_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Distinct requests with the load time where the time is missing."""
     log = load_tables(spark, base_dir).access_log

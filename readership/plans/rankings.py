@@ -338,3 +338,27 @@ WHERE views.time IS NOT NULL
 GROUP BY 1, 2
 """
 )
+
+
+def crawler_excluded_top_articles(spark: SparkSession, base_dir: str, share_pct=1) -> DataFrame:
+    """The ranking of all titles with the busiest client addresses left out, so crawlers don't decide it."""
+    t = load_tables(spark, base_dir)
+    return v.crawler_excluded_top_articles(t.access_log, t.articles, share_pct)
+
+
+CRAWLER_EXCLUDED_TOP_ARTICLES_SQL = """
+WITH requests AS (SELECT DISTINCT * FROM access_log),
+busy AS (
+    SELECT ip FROM requests WHERE ip IS NOT NULL
+    GROUP BY ip HAVING COUNT(*) * 100 > (SELECT COUNT(*) FROM requests)
+),
+titles AS (
+    SELECT a.title, COUNT(*) AS views
+    FROM requests r JOIN articles a ON a.slug = substr(r.path, 10)
+    WHERE r.path <> '/' AND r.status <> '404 NOT FOUND' AND a.title IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM busy WHERE busy.ip = r.ip)
+    GROUP BY a.title
+)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, title) AS BIGINT) AS rank, title, CAST(views AS BIGINT) AS views
+FROM titles
+"""

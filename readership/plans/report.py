@@ -29,6 +29,7 @@ from readership.operators import errors as e
 from readership.operators import views as v
 from readership.operators.render import report_lines, section_rows, section_sizes
 from readership.operators.requests import status_requests
+from readership.plans.landing import land_tables
 from readership.sources import fs
 from readership.sources.files import Tables, load_tables
 from readership.sources.workspace import new_scratch_dir
@@ -58,28 +59,44 @@ def report_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     return _sections(load_tables(spark, base_dir), compat=False)[0]
 
 
-def _lines(spark: SparkSession, base_dir: str, preamble, compat: bool) -> DataFrame:
-    sections, sizes = _sections(load_tables(spark, base_dir), compat)
+def _lines(t: Tables, preamble, compat: bool) -> DataFrame:
+    sections, sizes = _sections(t, compat)
     return report_lines(sections, preamble, sizes)
 
 
-def _published(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """``lines`` after writing them as report.txt in a fresh workspace folder; they are computed once."""
+def _published(spark: SparkSession, lines: DataFrame, path: str | None = None) -> DataFrame:
+    """``lines``, computed once, after writing them to ``path`` or to report.txt in a fresh workspace folder."""
     folder = new_scratch_dir(spark, "traffic-report")
     lines.write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    write_report(lines, f"{folder}/report.txt")
+    write_report(lines, path or f"{folder}/report.txt")
     return lines
 
 
 def traffic_report(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
     """Write the report, the caller's preamble first, and return its ``line_no, line``."""
-    return _published(spark, _lines(spark, base_dir, preamble, compat=False))
+    return _published(spark, _lines(load_tables(spark, base_dir), preamble, compat=False))
 
 
 def traffic_report_compat(spark: SparkSession, base_dir: str, preamble=()) -> DataFrame:
     """The report with the legacy report's line texts, for parity with its old outputs."""
-    return _published(spark, _lines(spark, base_dir, preamble, compat=True))
+    return _published(spark, _lines(load_tables(spark, base_dir), preamble, compat=True))
+
+
+def report_on_copy(spark: SparkSession, source: Tables, tables_dir: str, output_path: str, preamble=()) -> DataFrame:
+    """Copy the three tables to ``tables_dir``, write the report on that copy and return its lines.
+
+    All sections rest on the one copy, whatever changes in the source
+    meanwhile.  A second run replaces the copy and the report; a run that fails
+    leaves the earlier report in place.
+    """
+    return _published(spark, _lines(land_tables(spark, source, tables_dir), preamble, compat=False), output_path)
+
+
+def database_to_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From the database to the report, with a folder's tables in place of the connection."""
+    folder = new_scratch_dir(spark, "database-copy")
+    return report_on_copy(spark, load_tables(spark, base_dir), f"{folder}/tables", f"{folder}/report.txt")
 
 
 def write_report(lines: DataFrame, path: str) -> str:
@@ -114,7 +131,7 @@ def write_traffic_report(
     spark: SparkSession, base_dir: str, output_path: str, preamble=(), compat: bool = False
 ) -> str:
     """Run the report over ``base_dir`` and write it to ``output_path``."""
-    return write_report(_lines(spark, base_dir, preamble, compat), output_path)
+    return write_report(_lines(load_tables(spark, base_dir), preamble, compat), output_path)
 
 
 _RANKED_RESULTS = """

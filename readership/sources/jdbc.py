@@ -17,8 +17,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from readership import schemas
+from readership.sources.files import Tables
 
 PASSWORD_VARIABLE = "PASS"
 POSTGRES_DRIVER = "org.postgresql.Driver"
@@ -90,3 +92,21 @@ def read_jdbc_log(
     """The ``log`` table as the fixed log schema; addresses arrive in their text form."""
     raw = read_jdbc_table(spark, postgres_url(host, port, database), table, connection_properties(user), num_partitions)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ACCESS_LOG.fields])
+
+
+def read_jdbc_tables(
+    spark: SparkSession,
+    database: str,
+    host: str,
+    port: int | str | None,
+    user: str,
+    num_partitions: int | None = None,
+) -> Tables:
+    """The tables ``log``, ``articles`` and ``authors`` with their fixed schemas."""
+    url, properties = postgres_url(host, port, database), connection_properties(user)
+
+    def read(table: str, schema: StructType) -> DataFrame:
+        raw = read_jdbc_table(spark, url, table, properties, num_partitions)
+        return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    return Tables(read("log", schemas.ACCESS_LOG), read("articles", schemas.ARTICLES), read("authors", schemas.AUTHORS))

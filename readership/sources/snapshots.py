@@ -65,7 +65,9 @@ class SnapshotTable:
 
     # Writing ---------------------------------------------------------------
 
-    def _write(self, df: DataFrame, op: str, id_column: str | None, seen: list[dict] | None = None) -> dict:
+    def _write(
+        self, df: DataFrame, op: str, id_column: str | None, seen: list[dict] | None = None, label: str | None = None
+    ) -> dict:
         seen = self.commits() if seen is None else seen
         version = len(seen) + 1
         folder = f"{RUN}={fs.unique_name(f'v{version:06d}')}"
@@ -84,6 +86,8 @@ class SnapshotTable:
             entry["high_water"] = got.get("high_water")
         if entry.get("high_water") is None and op == "append" and id_column:
             entry["high_water"] = self.high_water(seen)
+        if label is not None:
+            entry["label"] = label
         if not fs.create_exclusive(self.spark, f"{self.root}/{COMMITS}/{version:012d}.json", json.dumps(entry)):
             raise CommitConflict(f"another writer committed version {version} of {self.root} first")
         return entry
@@ -92,10 +96,17 @@ class SnapshotTable:
         """Make ``df`` the table's whole content."""
         return self._write(df, "replace", id_column)
 
-    def append(self, df: DataFrame, id_column: str | None = None, seen: list[dict] | None = None) -> dict:
+    def append(
+        self, df: DataFrame, id_column: str | None = None, seen: list[dict] | None = None, label: str | None = None
+    ) -> dict:
         """Add ``df`` to the table's content; earlier data is not rewritten.
 
         ``seen`` are the commits that ``df`` was made with regard to: if another
         one has come since, nothing is committed and CommitConflict is raised.
+        ``label`` names the data: what was once committed under it isn't added again.
         """
-        return self._write(df, "append", id_column, seen)
+        seen = self.commits() if seen is None else seen
+        for done in seen:
+            if label is not None and done.get("label") == label:
+                return done
+        return self._write(df, "append", id_column, seen, label)

@@ -11,14 +11,14 @@ drop them.
 
 Outputs:
 
-* Running aggregates (per day, per title, per author name) run in update
+* Running aggregates (per day, per slug) run in update
   mode and append each micro-batch's changed rows, tagged with the batch id,
   to a change table.  The current result is the latest row per key.  A
   micro-batch that is re-run after a failure writes the same rows again,
   which the latest-row read absorbs, so the change table needs no deletes.
-* Landing and the watermarked daily errors run in append mode into Spark's
-  file sink, whose own commit log makes each micro-batch visible exactly
-  once.
+* Landing commits each micro-batch once to the landed log table.
+* The watermarked daily errors run in append mode into Spark's file sink,
+  whose own commit log makes each micro-batch visible exactly once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readership import schemas
 from readership.functions import above_error_rate, error_bp, is_error, is_view, local_day, slug_of
-from readership.operators.ranking import rank_all, top_k
+from readership.plans.landing import landed_log_table, landed_requests
 
 BATCH_ID = "batch_id"
 
@@ -63,17 +63,12 @@ def _view_stream(log_stream: DataFrame) -> DataFrame:
     return log_stream.where(is_view()).select("id", slug_of().alias("slug")).dropDuplicates(["id"])
 
 
-def title_counts_stream(log_stream: DataFrame, articles: DataFrame) -> DataFrame:
-    """Running ``title, views``: distinct views joined to the static article table."""
-    titled = articles.select("slug", "title").where(F.col("title").isNotNull())
-    return _view_stream(log_stream).join(titled, "slug").groupBy("title").agg(F.count(F.lit(1)).alias("views"))
+def slug_counts_stream(log_stream: DataFrame) -> DataFrame:
+    """Running ``slug, views``, counted before anything is joined: a hot article is one row of state.
 
-
-def author_counts_stream(log_stream: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
-    """Running ``author_name, views``: distinct views credited to the names of present authors."""
-    names = authors.select(F.col("id").alias("author"), F.col("name").alias("author_name"))
-    authored = articles.select("slug", "author").join(names, "author").select("slug", "author_name")
-    return _view_stream(log_stream).join(authored, "slug").groupBy("author_name").agg(F.count(F.lit(1)).alias("views"))
+    The rankings join the current counts to articles and authors when they are read.
+    """
+    return _view_stream(log_stream).groupBy("slug").agg(F.count(F.lit(1)).alias("views"))
 
 
 def start_change_table(
@@ -116,17 +111,7 @@ def high_error_days_from(latest_daily: DataFrame, threshold_pct=1) -> DataFrame:
     return daily_summary_from(latest_daily).where(above_error_rate(threshold_pct=threshold_pct))
 
 
-def top_titles_from(latest_titles: DataFrame, k: int = 3) -> DataFrame:
-    ranked = top_k(latest_titles, [F.col("views").desc(), F.col("title").asc()], k)
-    return ranked.select("rank", "title", "views")
-
-
-def top_authors_from(latest_names: DataFrame) -> DataFrame:
-    ranked = rank_all(latest_names, [F.col("views").desc(), F.col("author_name").asc()], only_keys=True)
-    return ranked.select("rank", "author_name", "views")
-
-
-# Append-mode jobs into the file sink ------------------------------------------------
+# Append-mode jobs ------------------------------------------------------------------
 
 
 def start_landing(
@@ -137,21 +122,22 @@ def start_landing(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Land distinct requests with their ``day`` into a day-partitioned Parquet table."""
-    landed = log_stream.dropDuplicates(["id"]).select(*schemas.LOG_COLUMNS, local_day("time", tz).alias("day"))
-    writer = (
-        landed.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("day")
-        .option("checkpointLocation", checkpoint_path)
-        .option("path", table_path)
-    )
-    return _trigger(writer, available_now, interval).start()
+    """Land distinct requests in the same day-partitioned table as the batch landing jobs.
+
+    Every micro-batch is one commit, laid out by day.  A batch that is run again
+    after a failure finds its commit and adds nothing.
+    """
+    table = landed_log_table(log_stream.sparkSession, table_path)
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # laying out by range reads the rows twice
+        try:
+            table.append(landed_requests(batch, tz), id_column="id", label=f"{checkpoint_path}#{batch_id}")
+        finally:
+            batch.unpersist()
 
-def read_stream_landing(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of a streamed landing (the file sink's log decides which files count)."""
-    return spark.read.schema(schemas.LANDED_LOG).parquet(table_path)
+    writer = log_stream.dropDuplicates(["id"]).writeStream.option("checkpointLocation", checkpoint_path)
+    return _trigger(writer.foreachBatch(land), available_now, interval).start()
 
 
 def watermarked_daily_errors(log_stream: DataFrame, lateness: str = "6 hours") -> DataFrame:

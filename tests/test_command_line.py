@@ -3,7 +3,7 @@
 import json
 import os
 
-from readership.__main__ import main
+from readership.__main__ import _parser, main
 from readership.plans import checks
 from readership.sources.snapshots import SnapshotTable
 
@@ -24,3 +24,10 @@ def test_write_jobs_from_the_command_line(spark, root, scratch, capsys):
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     expected = {r["rule"]: r["violations"] for r in checks.input_validation_summary(spark, base).collect()}
     assert counts == expected
+
+
+def test_database_report_arguments():
+    options = "--host db --database news --user ana --tables copy --output report.txt".split()
+    args = _parser().parse_args(["database-report", *options])
+    assert (args.host, args.port, args.database, args.user) == ("db", 5432, "news", "ana")
+    assert (args.tables, args.output) == ("copy", "report.txt")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from readership.plans import error_days, rankings, report, traffic
+from readership.plans import error_days, links, rankings, report, traffic, visits
 from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -29,11 +29,18 @@ CASES = [
     (error_days.error_paths_on_high_error_days, error_days.ERROR_PATHS_ON_HIGH_ERROR_DAYS_SQL),
     (report.report_sections, report.REPORT_SECTIONS_SQL),
     (report.traffic_report, report.TRAFFIC_REPORT_SQL),
+    (report.database_to_report, report.TRAFFIC_REPORT_SQL),
     (report.traffic_report_compat, report.TRAFFIC_REPORT_COMPAT_SQL),
     (rankings.top_articles_by_author, rankings.TOP_ARTICLES_BY_AUTHOR_SQL),
     (rankings.daily_views_by_method, rankings.DAILY_VIEWS_BY_METHOD_SQL),
     (traffic.top_clients, traffic.TOP_CLIENTS_SQL),
     (traffic.hourly_request_profile, traffic.HOURLY_REQUEST_PROFILE_SQL),
+    (rankings.crawler_excluded_top_articles, rankings.CRAWLER_EXCLUDED_TOP_ARTICLES_SQL),
+    (error_days.error_incidents, error_days.ERROR_INCIDENTS_SQL),
+    (visits.reader_visits, visits.READER_VISITS_SQL),
+    (visits.next_article_reads, visits.NEXT_ARTICLE_READS_SQL),
+    (links.campaign_article_views, links.CAMPAIGN_ARTICLE_VIEWS_SQL),
+    (links.repaired_link_views, links.REPAIRED_LINK_VIEWS_SQL),
 ]
 
 

@@ -73,3 +73,11 @@ def test_a_stop_while_committing_leaves_a_readable_table(spark, scratch, monkeyp
     assert [r.id for r in table.read().collect()] == [1]
     table.append(_frame(spark, [2]), id_column="id")
     assert sorted(r.id for r in table.read().collect()) == [1, 2]
+
+
+def test_data_with_a_label_is_added_once(spark, scratch):
+    rows = spark.range(3)
+    table = SnapshotTable(spark, f"{scratch}/labelled", rows.schema)
+    for label in ("a", "a", "b", None, None):
+        table.append(rows, label=label)
+    assert table.read().count() == 12
