@@ -3,13 +3,14 @@
 Markup is stripped into lines, one for each block of text.  Removed elements
 and the borders between containers leave blank lines, so the text lengths,
 summed over a sliding window of lines, surge where a body of text begins and
-dive to zero where it ends.  The text between those points is kept.
+dive to zero where it ends.  The text between the first and the last of those
+points is kept, short blocks and table cells included.
 """
 
 import html
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -53,6 +54,7 @@ class Line(NamedTuple):
     weight: int
     heading: bool
     article: int
+    cell: bool
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -90,7 +92,8 @@ def lines_of(page: str) -> list[Line | None]:
     def end_line() -> None:
         nonlocal linked, heading
         if text := " ".join("".join(parts).split()):
-            lines.append(Line(text, max(0, len(text) - linked), heading, article()))
+            in_cell = bool(open_tags) and open_tags[-1][0] == "td"
+            lines.append(Line(text, max(0, len(text) - linked), heading, article(), in_cell))
         parts.clear()
         linked, heading = 0, False
 
@@ -158,12 +161,20 @@ def bodies_of(lines: list[Line | None]) -> list[list[Line]]:
     return bodies
 
 
+def _surges(lines: list[Line]) -> bool:
+    total = [0, *accumulate(line.weight for line in lines)]
+    return any(total[min(at + WINDOW, len(lines))] - total[at] >= SURGE for at in range(len(lines)))
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by line ends; empty if the page has no text.
 
-    The largest body of text is kept.  If it isn't inside an article or main
-    element, so are other bodies with a surge of their own, and a headline
-    right before a kept body.
+    The largest body of text is kept, with all of the article or main element
+    around it.  Where there is none, the article reaches from the first to the
+    last body that surges, alone or together with the short ones next to it; if
+    the largest is short itself, those next to it belong to it as well.
+    Everything between is kept, except bodies that are mostly links and aren't
+    table cells.  So is a headline right before a kept body.
     """
     bodies = bodies_of(lines_of(page or ""))
     if not bodies:
@@ -174,11 +185,16 @@ def main_text(page: str | None) -> str:
     if article := bodies[largest][0].article:
         kept = {number for number, body in enumerate(bodies) if body[0].article == article}
     else:
-        for number, body in enumerate(bodies):
-            sums = [sum(line.weight for line in body[at : at + WINDOW]) for at in range(len(body))]
-            mostly_links = 2 * weights[number] < sum(len(line.text) for line in body)
-            if max(sums) >= SURGE and not mostly_links:
-                kept.add(number)
+        sizes = [sum(len(line.text) for line in body) for body in bodies]
+        links = [2 * weight < size for weight, size in zip(weights, sizes, strict=True)]
+        alone = [_surges(body) for body in bodies]
+        texts = (number for number in range(len(bodies)) if not links[number])
+        for surges, run in groupby(texts, key=alone.__getitem__):
+            numbers = list(run)
+            if surges or largest in numbers or _surges([line for number in numbers for line in bodies[number]]):
+                kept.update(numbers)
+        between = range(min(kept), max(kept))
+        kept.update(number for number in between if not links[number] or bodies[number][0].cell)
         for number in range(len(bodies) - 1):
             if number + 1 in kept and all(line.heading for line in bodies[number]):
                 kept.add(number)

@@ -72,6 +72,17 @@ def test_unmarked_menus_and_copyright_lines_are_left_out():
     assert html_text.main_text(page) == "Title\n" + text[3:-5].strip() + "\nEnd."
 
 
+def test_short_blocks_and_table_cells_inside_an_article_are_kept():
+    text = "A long sentence of the article, as articles have them. " * 4
+    cells = "<table><tr><td>Year</td><td>Place</td></tr><tr><td>1990</td><td><a href=p>Paris</a></td></tr></table>"
+    links = "<div><a href=a>One</a> <a href=b>Two</a></div>"
+    page = f"{links}<div>Hi</div><div>{text}</div><div>Short.</div>{links}{cells}<section>Also.</section><div>{text}</div><div>Terms</div>"
+    long = text.strip()
+    assert html_text.main_text(page) == "\n".join([long, "Short.", "Year", "Place", "1990", "Paris", "Also.", long])
+    short = [f"Paragraph {number} has a few words of its own." for number in range(9)]
+    assert html_text.main_text(links + "".join(f"<div>{line}</div>" for line in short) + links) == "\n".join(short)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<p>cut off &am", "<article><p>a<!-- open", "<script>never ends", "<<p>>x", "</div></p>y", "<a" * 9000]
     df = spark.createDataFrame([(page,) for page in pages], "html string")
