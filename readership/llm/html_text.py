@@ -9,6 +9,7 @@ points is kept, short blocks and table cells included.
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -35,6 +36,16 @@ ASIDE_NAMES = set(
     related replies respond search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar
     widget""".split()
 )
+#: Those among them whose elements may hold articles of their own: replies and teasers.
+OTHER_ARTICLES = set("comment comments disqus recommended related replies respond".split())
+#: Words that may stand before or after such a name, as in site-footer or comments-area.  Others, as in has-sidebar or
+#: comments-open, tell something about an element that isn't an aside itself.
+BEFORE_NAME = set("article email entry global google header main mobile page post primary secondary site top".split())
+AFTER_NAME = set(
+    """area articles bar block body bottom box button buttons column container group header icons inner item items link
+    links list media message module news panel posts row section slot stories text title top unit widgets wrap wrapper
+    zone""".split()
+)
 CONTAINERS = set("html body main article section div td center".split())
 BLOCKS = CONTAINERS | set(
     """address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr legend
@@ -45,7 +56,20 @@ HEADINGS = {"h1", "h2"}
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)""", re.S
 )
+_ARTICLE = re.compile(r"(?i)<(article|main)(?=[\s/>])")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+
+
+def _forms(names: set[str]) -> re.Pattern:
+    name, before, after = ("|".join(sorted(words)) for words in (names, BEFORE_NAME, AFTER_NAME | names))
+    return re.compile(rf"(?:(?:{before})[-_]+)*(?:{name})(?:[-_]+(?:{after}|\d+(?:x\d+)?))*")
+
+
+_ASIDE_FORMS = _forms(ASIDE_NAMES)
+#: Inside an article, or in a name such as post-header, a header holds the headline.
+_ASIDE_FORMS_IN_ARTICLE = _forms(ASIDE_NAMES - {"header"})
+_OTHER_ARTICLES_FORMS = _forms(OTHER_ARTICLES)
+_OF_ARTICLE = re.compile("(?:article|entry|post)[-_]")
 _HIDDEN = re.compile(r"""(?i)\s(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""")
 
 
@@ -57,19 +81,65 @@ class Line(NamedTuple):
     cell: bool
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def _markup(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """(start, end, "/" if closing, tag, attributes) of each tag; comments and elements without markup have no tag."""
+    at = 0
+    while found := _MARKUP.search(page, at):
+        at = found.end()
+        closing, tag, attributes = found[1] or "", (found[2] or "").lower(), found[3] or ""
+        if tag in RAW and not closing:
+            end = re.compile(rf"(?i)</{re.escape(tag)}(?=[\s/>])[^>]*>?").search(page, at)
+            at = end.end() if end else len(page)
+            tag = ""
+        yield found.start(), at, closing, tag, attributes
+
+
+def _around_article(page: str) -> set[int]:
+    """Where the elements start that hold the page's first article or main element outside an aside.
+
+    Later articles may be comments or teasers, so an element around them can
+    still be an aside.
+    """
+    wanted = {found.lower() for found in _ARTICLE.findall(page)}
+    around: set[int] = set()
+    opened: dict[str, list[int]] = defaultdict(list)
+    if wanted:
+        for start, _, closing, tag, _ in _markup(page):
+            if closing:
+                if opened[tag]:
+                    opened[tag].pop()
+            elif tag in wanted and not any(opened[aside] for aside in ASIDE):
+                around.update(start for name, starts in opened.items() if name != "p" for start in starts)
+                wanted.remove(tag)
+                if not wanted:
+                    break
+            if tag and not closing and tag not in VOID:
+                opened[tag].append(start)
+    return around
+
+
+def _has_aside_name(attributes: str, in_article: bool, holds_article: bool) -> bool:
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            forms = _ASIDE_FORMS_IN_ARTICLE if in_article or _OF_ARTICLE.match(name) else _ASIDE_FORMS
+            if (_OTHER_ARTICLES_FORMS if holds_article else forms).fullmatch(name):
+                return True
+    return False
+
+
+def _is_aside(tag: str, attributes: str, in_article: bool, holds_article: bool, by_name: bool) -> bool:
     if tag in ASIDE or tag == "header" and not in_article:
         return True
     if tag in ("html", "body", "main") or not attributes:
         return False
-    names = {word for found in _NAMES.findall(attributes) for word in re.split("[^a-z0-9]+", "".join(found).lower())}
-    if in_article:
-        names -= {"header"}
-    return bool(names & ASIDE_NAMES) or bool(_HIDDEN.search(attributes))
+    return by_name and _has_aside_name(attributes, in_article, holds_article) or bool(_HIDDEN.search(attributes))
+
 
+def lines_of(page: str, by_name: bool = True) -> list[Line | None]:
+    """The page's blocks of text in order; None for a blank line.
 
-def lines_of(page: str) -> list[Line | None]:
-    """The page's blocks of text in order; None for a blank line."""
+    Without ``by_name`` no element is left out for its class, id or role.
+    """
     lines: list[Line | None] = []
     parts: list[str] = []
     linked = 0
@@ -77,6 +147,7 @@ def lines_of(page: str) -> list[Line | None]:
     open_tags: list[tuple[str, int]] = []
     articles = 0
     skipping, depth = "", 0
+    around = _around_article(page)
     at = 0
 
     def article() -> int:
@@ -97,16 +168,11 @@ def lines_of(page: str) -> list[Line | None]:
         parts.clear()
         linked, heading = 0, False
 
-    while found := _MARKUP.search(page, at):
-        add(page[at : found.start()])
-        at = found.end()
-        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
+    for start, end, closing, tag, attributes in _markup(page):
+        add(page[at:start])
+        at = end
         if not tag:
             continue
-        if tag in RAW and not closing:
-            end = re.compile(rf"(?i)</{re.escape(tag)}(?=[\s/>])[^>]*>?").search(page, at)
-            at = end.end() if end else len(page)
-            continue
         if skipping:
             if skipping == "p" and (tag in BLOCKS and not closing or closing and tag in CONTAINERS):
                 skipping = ""
@@ -127,7 +193,8 @@ def lines_of(page: str) -> list[Line | None]:
                     pass
                 lines.extend([None] * WINDOW * (not article()))
             continue
-        if tag not in VOID and _is_aside(tag, attributes, bool(article())):
+        holds_article = start in around or tag == "article" and all(name != "article" for name, _ in open_tags)
+        if tag not in VOID and _is_aside(tag, attributes, bool(article()), holds_article, by_name):
             end_line()
             lines.append(None)
             skipping, depth = tag, 1
@@ -175,8 +242,14 @@ def main_text(page: str | None) -> str:
     the largest is short itself, those next to it belong to it as well.
     Everything between is kept, except bodies that are mostly links and aren't
     table cells.  So is a headline right before a kept body.
+
+    If names leave nothing of a page that has an article or main element, the
+    page is read without heeding them.
     """
-    bodies = bodies_of(lines_of(page or ""))
+    page = page or ""
+    bodies = bodies_of(lines_of(page))
+    if not bodies and _ARTICLE.search(page):
+        bodies = bodies_of(lines_of(page, by_name=False))
     if not bodies:
         return ""
     weights = [sum(line.weight for line in body) for body in bodies]

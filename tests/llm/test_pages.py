@@ -66,6 +66,19 @@ def test_article_is_found_with_and_without_an_article_element():
         assert html_text.main_text(PAGE % (start + body + end)) == expected
 
 
+def test_names_that_only_mention_an_aside_do_not_hide_the_article():
+    for start, end in (
+        ('<div class="site has-sidebar"><article class="post comments-open">', "</article></div>"),
+        ('<div class="layout no-header"><div class="post comments-closed">', "</div></div>"),
+        ('<div id="widget"><main><div class="sidebar"><article class="promo">', "</article></div></main></div>"),
+    ):
+        text = '<div class="post-header"><h1>Title</h1></div><p>The text.</p><div class="share-buttons">Share!</div>'
+        reply = '<section class="comments-area"><article class="comment">A reply that is longer than the text.</article></section>'
+        for page in (start + text + reply + end, start + text + end + reply):
+            assert html_text.main_text(PAGE % page).split("\n") == ["Title", "The text."]
+    assert html_text.main_text('<div class="comments"><article>The text.</article></div>') == "The text."
+
+
 def test_unmarked_menus_and_copyright_lines_are_left_out():
     text = "<p>" + "A long sentence of the article, as articles have them. " * 4 + "</p>"
     page = f"<div><a href=a>One</a> <a href=b>Two</a></div><div><h1>Title</h1></div><div>{text}<p>End.</p></div><div>Terms</div>"
