@@ -46,8 +46,11 @@ def word_rule(word: str, verdict: str) -> Rule:
     return Rule(word, verdict, pattern, tuple(re.split(BREAKS, word)), False)
 
 
-#: Words that mark link farms, gambling, pill shops and trackers in an address.
-BLOCKED_WORDS = ("casino", "pills", "viagra", "free-bets", "spam-farm", "ads-track", "jackpot", "payday-loans")
+#: Words that mark link farms, gambling, pill shops, trackers and adult sites in an address.
+BLOCKED_WORDS = (
+    "casino", "pills", "viagra", "free-bets", "spam-farm", "ads-track", "jackpot", "payday-loans",
+    "adult", "adults-only", "porn", "porno", "pornhub", "xvideos", "xnxx", "xhamster", "xxx", "nsfw", "hentai", "sex-cams",
+)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -21,6 +21,10 @@ def test_site_rules_and_word_patterns(spark):
         ("ftp://w.casino-win.org/fr/", ("w.casino-win.org", "/fr/", "org/fr/", "allow", None)),
         ("ftp://w.casino-win.org/en/", ("w.casino-win.org", "/en/", None, "block", "casino")),
         ("http://a.com/casinos", ("a.com", "/casinos", None, "allow", None)),
+        ("http://adult-x.example.com/en/1", ("adult-x.example.com", "/en/1", None, "block", "adult")),
+        ("http://free.porn.example.org/", ("free.porn.example.org", "/", None, "block", "porn")),
+        ("http://a.com/xxx/1", ("a.com", "/xxx/1", None, "block", "xxx")),
+        ("http://adulthood.com/", ("adulthood.com", "/", None, "allow", None)),
         ("x://a?b://c.net/", ("a", "", None, "allow", None)),
         ("x\n://\nÄ.net/\n", ("\nÄ.net", "/\n", "net/", "block", None)),
         ("example.net/en/", ("", "", None, "allow", None)),
