@@ -22,8 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, simhash.SHINGLE, simhash.MAX_BITS)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    return simhash.one_of_each_group(docs, simhash.SHINGLE, simhash.MAX_BITS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

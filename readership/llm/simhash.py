@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readership.llm.components import components
+from readership.llm.shared import free_name
 from readership.sources.workspace import cut_lineage
 
 SHINGLE = 3
@@ -168,6 +169,14 @@ def _smallest_leaf(tree: tuple | int) -> int:
     return tree
 
 
+def _with_root(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (fingerprint, first) with ``root``, the same for all fingerprints that links connect."""
+    roots = components(close_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
@@ -179,10 +188,25 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     """
     marked = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")))
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = components(close_links(distinct.select("fingerprint"), max_bits))
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    linked = _with_root(distinct, max_bits)
     smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     member = cut_lineage(linked.join(smallest, "root").select("fingerprint", "component_id"))
     return marked.join(member, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by all their columns, so doc_id may repeat or be null.
+    Of rows that share the smallest one any may stay, but always the same; a
+    row without a doc_id stays only if its whole group has none.
+    """
+    row = free_name(docs, "row")
+    # A hash passes over nulls, so where they stand is hashed as well; two hashes keep different rows apart.
+    content = [*(F.col(name) for name in docs.columns), *(F.col(name).isNull() for name in docs.columns)]
+    rows = docs.withColumn(row, F.array(F.xxhash64(F.lit(0), *content), F.xxhash64(F.lit(1), *content)))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")))
+    marked = rows.select("doc_id", row, fingerprint(F.col("text"), shingle).alias("fingerprint"))
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(best.alias("first")))
+    chosen = _with_root(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    return rows.dropDuplicates([row]).join(chosen.select(F.col("first.row").alias(row)), row, "left_semi").drop(row)

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from readership.llm import simhash
 from readership.llm.components import components
 
@@ -46,6 +47,18 @@ def test_groups_match_all_pairs(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [
+        (1, "one two three", "a"), (1, "one two three", "a"), (2, "One two  three", None), (None, "one two three", "a"),
+        (1, "quite another text", "a"), (3, "quite another text", "a"),
+        (None, "no id here", None), (None, "no id here", None), (None, "none here either", "b"),
+        (4, "alone", None), (5, None, "c"), (6, "", None),
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    found = [tuple(row) for row in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()]
+    assert sorted(found, key=str) == sorted([rows[0], rows[4], rows[6], rows[8], rows[9], rows[10]], key=str)
+
+
 def test_no_close_pair_is_lost_in_deep_trees(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD", 4)
     monkeypatch.setattr(simhash, "LEAF", 4)
