@@ -41,45 +41,54 @@ def shingles_of(words: list[bytes]) -> Shingles:
 
 
 class Index:
-    """Benchmark items by their smallest shingle hashes."""
+    """The texts of benchmark items by their smallest shingle hashes."""
 
-    def __init__(self, items: list[tuple[int, str]], containment: float):
+    def __init__(self, texts: list[tuple[int | None, str]], containment: float):
         self.containment = containment
+        self.item_ids = [item_id for item_id, _ in texts]
         self.shingles: dict[int, Shingles] = {}
-        self.items: dict[int, list[int]] = defaultdict(list)
+        self.places: dict[int, list[int]] = defaultdict(list)
         numbers = WordNumbers()
-        for item, text in items:
+        for place, (_, text) in enumerate(texts):
             words = words_of(text)
             hashes = np.unique(runs_of(numbers.of(words), SHINGLE))
             if not len(hashes):
                 continue
-            self.shingles[item] = shingles_of(words)
+            self.shingles[place] = shingles_of(words)
             largest_of_class = (1 << len(hashes).bit_length()) - 1
             for number in hashes[: int((1 - containment) * largest_of_class + 1e-9) + 1].tolist():
-                self.items[number].append(item)
-        self.hashes = np.array(sorted(self.items), np.uint64)
+                self.places[number].append(place)
+        self.hashes = np.array(sorted(self.places), np.uint64)
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self.hashes >> np.uint64(64 - _SIEVE_BITS)] = True
 
-    def found_in(self, text: str | None, numbers: WordNumbers) -> list[tuple[int, float]]:
+    def found_in(self, text: str | None, numbers: WordNumbers) -> list[tuple[int | None, float]]:
         words = words_of(text)
         runs = runs_of(numbers.of(words), SHINGLE)
         runs = runs[self.sieve[runs >> np.uint64(64 - _SIEVE_BITS)]]
-        candidates = sorted({item for number in np.intersect1d(runs, self.hashes).tolist() for item in self.items[number]})
+        shared = np.intersect1d(runs, self.hashes).tolist()
+        candidates = sorted({place for number in shared for place in self.places[number]})
         if not candidates:
             return []
         held = shingles_of(words)
-        shares = [(item, len(self.shingles[item] & held) / len(self.shingles[item])) for item in candidates]
-        return [(item, share) for item, share in shares if share >= self.containment]
+        shares = [(place, len(self.shingles[place] & held) / len(self.shingles[place])) for place in candidates]
+        return [(self.item_ids[place], share) for place, share in shares if share >= self.containment]
 
 
-def _look_up(text: Column, index: Broadcast[Index]) -> Column:
+def _look_up(text: Column, indexes: list[Broadcast[Index]]) -> Column:
     @F.pandas_udf("array<struct<item_id: long, share: double>>")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         numbers = WordNumbers()
+
+        def highest(text: str | None) -> list[dict]:
+            shares: dict[int | None, float] = {}
+            for index in indexes:
+                for item_id, share in index.value.found_in(text, numbers):
+                    shares[item_id] = max(share, shares.get(item_id, 0.0))
+            return [{"item_id": item_id, "share": share} for item_id, share in shares.items()]
+
         for texts in batches:
-            matches = (index.value.found_in(text, numbers) for text in texts)
-            yield pd.Series([[{"item_id": i, "share": s} for i, s in match] for match in matches], dtype=object)
+            yield pd.Series([highest(text) for text in texts], dtype=object)
 
     return look_up(text)
 
@@ -88,17 +97,18 @@ def benchmark_items(text: Column, benchmark: DataFrame, containment: float = CON
     """The benchmark items inside a text: an array of (item_id, share of the item's shingles found).
 
     ``benchmark`` has item_id and text.  It is read in parts of a bounded
-    number of items, each with an index of its own, so its size has no limit.
-    Items under five words, empty and null ones included, are ordinary phrases
-    and never match.  Items without an id don't count; of items that share one,
-    the last text in alphabetical order counts.  A null text holds nothing.
+    number of rows, each with an index of its own, so its size has no limit.
+    Rows under five words, empty and null ones included, are ordinary phrases
+    and never match.  An item may have several rows, such as a question and its
+    answer: each is searched for by itself, and the highest share counts.  Rows
+    without an id are found as well, as one entry whose item_id is null.  A null
+    text holds nothing.
     """
     context = benchmark.sparkSession.sparkContext
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("item_id").agg(F.max("text").alias("text"))
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     parts = max(1, -(-items.count() // ITEMS_PER_INDEX))
-    found = []
+    indexes = []
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id").collect()
-        index = context.broadcast(Index([(row["item_id"], row["text"]) for row in rows], containment))
-        found.append(_look_up(text, index))
-    return F.concat(*found)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
+        indexes.append(context.broadcast(Index([(row["item_id"], row["text"]) for row in rows], containment)))
+    return _look_up(text, indexes)

@@ -81,7 +81,7 @@ def test_items_inside_documents_match_a_full_comparison(spark, monkeypatch):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(60)]
     items = [(i, " ".join(rng.choices(words, k=rng.choice([4, 5, 8, 14, 40, 90])))) for i in range(40)]
-    items += [(None, items[9][1]), (100, None), (101, ""), (102, items[3][1].upper()), (102, "a")]
+    items += [(None, items[9][1]), (100, None), (101, ""), (102, items[3][1].upper()), (102, "a"), (102, items[4][1])]
     docs = []
     for doc_id in range(200):
         parts = [rng.choices(words, k=rng.randint(0, 300))]
@@ -97,16 +97,18 @@ def test_items_inside_documents_match_a_full_comparison(spark, monkeypatch):
         found = (text or "").lower().replace(",", " ").split()
         return {tuple(found[i : i + 5]) for i in range(len(found) - 4)}
 
-    expected = set()
-    for item, text in [*items[:40], (102, max("a", items[3][1].upper()))]:
+    expected = {}
+    for item, text in items:
         wanted = shingles(text)
         for doc_id, doc in docs:
-            if wanted and len(wanted & shingles(doc)) / len(wanted) >= 0.8:
-                expected.add((doc_id, item))
+            if wanted and (share := len(wanted & shingles(doc)) / len(wanted)) >= 0.8:
+                expected[doc_id, item] = max(share, expected.get((doc_id, item), 0))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     df = spark.createDataFrame(docs, "doc_id long, text string")
     found = df.select("doc_id", F.explode(decontamination.benchmark_items(F.col("text"), benchmark)).alias("m"))
-    assert {(row[0], row[1]) for row in found.select("doc_id", "m.item_id").collect()} == expected
-    assert len(expected) > 50
+    rows = found.select("doc_id", "m.item_id", "m.share").collect()
+    assert {(row[0], row[1]): row[2] for row in rows} == expected
+    assert len(rows) == len(expected) > 50
+    assert {None, 102} <= {item for _, item in expected}
     nothing = df.select(F.size(decontamination.benchmark_items(F.col("text"), benchmark.limit(0))))
     assert {row[0] for row in nothing.collect()} == {0}
