@@ -44,7 +44,8 @@ def unescaped(text: Column) -> Column:
 def reply_branches(messages: DataFrame) -> DataFrame:
     """(tree, leaf, message, above): every message on the way from each leaf up to its root.
 
-    ``messages`` has the columns tree, message and parent, each message once.
+    ``messages`` has the columns tree, which is never null, message and parent,
+    each message once.
     A message whose parent is null or missing is a root.  Messages that answer
     each other in a circle have no root; they and their answers are left out.
     """
@@ -81,8 +82,10 @@ def format_reply_trees(messages: DataFrame, best: int | None = None) -> DataFram
     places in ``formatted``, as [start, end) in characters, of the texts a model
     is to learn, which are the assistant's.  Null roles, texts and scores count
     as empty or 0.  A message id that repeats within a tree counts once.
+    Messages whose tree is null form a tree of their own.
     """
-    messages = messages.dropDuplicates(["tree", "message"])
+    # Joins never match a null, but they do match structs that hold one.
+    messages = messages.withColumn("tree", F.struct(F.col("tree").alias("id"))).dropDuplicates(["tree", "message"])
     role = F.replace(escaped(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(BREAK))
     turns = messages.select(
         "tree",
@@ -116,7 +119,7 @@ def format_reply_trees(messages: DataFrame, best: int | None = None) -> DataFram
         )
     )
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))
-    ranked = formatted.withColumn("rank", rank)
+    ranked = formatted.withColumn("rank", rank).withColumn("tree", F.col("tree.id"))
     return ranked if best is None else ranked.where(F.col("rank") <= best)
 
 
@@ -146,8 +149,9 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
 def replies_in_order(conversations: DataFrame) -> DataFrame:
     """Plain conversations (conv_id, turn, role, text) as reply trees: every row answers the one before.
 
-    Rows without a turn number come last; rows that share one keep any order
-    among themselves but always the same: by role, then text.
+    Rows without a conv_id form one conversation.  Rows without a turn number
+    come last; rows that share one keep any order among themselves but always
+    the same: by role, then text.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     return conversations.select(

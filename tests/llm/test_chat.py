@@ -29,10 +29,12 @@ TALKS = {
 
 def test_every_turn_reads_back(spark):
     rows = [(conv, turn, role, text, 7) for conv, turns in TALKS.items() for turn, (role, text) in enumerate(turns)]
+    rows += [(None, 1, "assistant", "no id", 0), (None, 0, "user", "none either", 0)]
     rows += [(6, None, "user", "last", 0), (6, 3, "user", "first", 0), (6, 3, "user", "first", 0)]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, message int")
     found = {row[0]: tuple(row)[1:5] for row in queries.conversation_digests(df).collect()}
     talks = TALKS | {6: [("user", "first"), ("user", "first"), ("user", "last")]}
+    talks[None] = [("user", "none either"), ("assistant", "no id")]
     assert found == {conv: _expected(turns) for conv, turns in talks.items()}
     assert queries.conversation_digests(df.limit(0)).count() == 0
 
@@ -49,6 +51,8 @@ def test_branches_of_a_tree_are_ranked_by_score(spark):
         ("a", 9, 8, "user", "circle", 1.0),
         ("a", 10, 9, "user", "behind the circle", 1.0),
         ("b", 7, 99, "user", "its parent is missing", 1.0),
+        (None, 1, None, "user", "no tree", 0.0),
+        (None, 2, 1, "assistant", "none either", 1.0),
     ]
     df = spark.createDataFrame(rows, "tree string, message long, parent long, role string, text string, score double")
     result = chat.format_reply_trees(df).withColumn("turns", chat.turns_in(F.col("formatted"))).collect()
@@ -58,8 +62,9 @@ def test_branches_of_a_tree_are_ranked_by_score(spark):
         ("a", 2): (4, 2.0, ["question", "good", "more"]),
         ("a", 3): (3, -1.0, ["question", "bad"]),
         ("b", 1): (7, 1.0, ["its parent is missing"]),
+        (None, 1): (2, 1.0, ["no tree", "none either"]),
     }
-    assert chat.format_reply_trees(df, best=1).count() == 2
+    assert chat.format_reply_trees(df, best=1).count() == 3
 
 
 _PARTS = st.sampled_from([*chat.CONTROLS, "\\", "<", "[", "|", "im_end", "s>", "/s>", "a", "\n", "é"])
