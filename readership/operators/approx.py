@@ -63,7 +63,7 @@ def approx_author_views(sketches: DataFrame, articles: DataFrame, authors: DataF
         .groupBy("author_name")
         .agg(F.sum("views_estimate").alias("views_estimate"))
     )
-    ranked = rank_all(per_name, [F.col("views_estimate").desc(), F.col("author_name").asc()], only_keys=True)
+    ranked = rank_all(per_name, [F.col("views_estimate").desc(), F.col("author_name").asc()])
     return ranked.select("rank", "author_name", "views_estimate")
 
 

@@ -30,29 +30,22 @@ def rank_small(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def rank_all(
-    df: DataFrame, order: list[Column], num_partitions: int | None = None, only_keys: bool = False
-) -> DataFrame:
+def rank_all(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
     """``rank`` 1..n in ``order`` (which must be total) over a result of any size.
 
-    The rows and the partition sizes must come from the same range shuffle.
-    Spark shares one shuffle between them if both need the same columns, which
-    holds when ``df`` has no columns but the sort keys: say so with
-    ``only_keys``.  Otherwise the numbered rows are written to the checkpoint
-    folder once and read from there.
+    The rows and the partition sizes must come from the same range shuffle,
+    whose bounds are sampled anew each time it runs.  So the numbered rows are
+    written to the checkpoint folder once, and both are read from there.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_exprs = [o for o in order]
-    numbered = (
-        df.repartitionByRange(n, *sort_exprs)
-        .sortWithinPartitions(*sort_exprs)
+    numbered = cut_lineage(
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_id"), _LOCAL_BITS))
         .withColumn("_pos", F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
-    if not only_keys:
-        numbered = cut_lineage(numbered)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

@@ -60,16 +60,15 @@ def section_rows(
     )
 
 
-def section_sizes(articles_counted: DataFrame, k: int, authors_counted: DataFrame, days_kept: DataFrame) -> DataFrame:
-    """``section_no, rows`` from the sections' unranked inputs (titles with views, names with views, kept days).
+def section_sizes(articles_counted: DataFrame, k: int, authors_ranked: DataFrame, days_kept: DataFrame) -> DataFrame:
+    """``section_no, rows`` from the titles with views, the ranked authors and the kept days.
 
-    Counting the inputs instead of the ranked rows lets Spark reuse the
-    inputs' shuffles, where counting the ranked rows would repeat the
-    ranking.  Each count is partial in every task before it moves.
+    Counting the titles instead of the ranked articles lets Spark reuse their
+    shuffle.  Each count is partial in every task before it moves.
     """
     parts = [
         articles_counted.agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("rows")).select(F.lit(1).alias("section_no"), "rows"),
-        authors_counted.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(2).alias("section_no"), "rows"),
+        authors_ranked.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(2).alias("section_no"), "rows"),
         days_kept.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(3).alias("section_no"), "rows"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -104,7 +104,7 @@ def author_view_counts(slug_views: DataFrame, articles: DataFrame, authors: Data
 
 def top_authors(slug_views: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
     """``rank, author_name, views`` for every name with views; ties by name."""
-    ranked = rank_all(author_view_counts(slug_views, articles, authors), _by_views_then("author_name"), only_keys=True)
+    ranked = rank_all(author_view_counts(slug_views, articles, authors), _by_views_then("author_name"))
     return ranked.select("rank", "author_name", "views")
 
 
@@ -120,7 +120,7 @@ def author_view_counts_compat(slug_views: DataFrame, articles: DataFrame, author
 
 def top_authors_compat(slug_views: DataFrame, articles: DataFrame, authors: DataFrame) -> DataFrame:
     order = [F.col("views").desc(), F.col("author_name").asc_nulls_last()]
-    ranked = rank_all(author_view_counts_compat(slug_views, articles, authors), order, only_keys=True)
+    ranked = rank_all(author_view_counts_compat(slug_views, articles, authors), order)
     return ranked.select("rank", "author_name", "views")
 
 
@@ -261,5 +261,5 @@ def crawler_excluded_top_articles(log: DataFrame, articles: DataFrame, share_pct
     """
     readers = log.join(busiest_addresses(log, share_pct), "ip", "left_anti")
     order = _by_views_then("title")
-    ranked = rank_all(article_view_counts(views_by_slug(readers), articles), order, only_keys=True)
+    ranked = rank_all(article_view_counts(views_by_slug(readers), articles), order)
     return ranked.select("rank", "title", "views")

@@ -1,10 +1,10 @@
 """The traffic report job: articles, authors and error days as one text report.
 
-``traffic_report`` builds the numbered lines; ``write_traffic_report`` runs
-it and writes one UTF-8 text file.  The article and author sections read
-the same views-per-slug table, whose copy-dropping shuffle Spark computes
-once and reuses for both; the error-day section drops copies of its own
-narrow (id, day, error) rows.  (Folding both into one checkpointed summary
+``traffic_report`` builds the numbered lines; ``write_report`` writes them as
+one UTF-8 text file.  The article and author sections count views per slug
+each for itself, since the ranked authors are written once before the rest
+runs; the error-day section drops copies of its own narrow (id, day, error)
+rows.  (Folding both into one checkpointed summary
 was measured and was slower: the wider shuffle and the extra job cost more
 than the second scan.)
 
@@ -36,21 +36,22 @@ from readership.sources.workspace import new_scratch_dir
 
 
 def _sections(t: Tables, compat: bool, tz: str = "UTC", k: int = 3) -> tuple[DataFrame, DataFrame]:
-    """The rendered section rows, and their sizes counted from the unranked inputs."""
+    """The rendered section rows, and the section sizes.
+
+    The ranked authors lie in the checkpoint folder already, so counting them is cheap.
+    """
     slug_views = v.views_by_slug(t.access_log)
     if compat:
         titles = v.article_view_counts_compat(slug_views, t.articles)
-        names = v.author_view_counts_compat(slug_views, t.articles, t.authors)
         articles = v.top_articles_compat(slug_views, t.articles, k)
         authors = v.top_authors_compat(slug_views, t.articles, t.authors)
         days = e.high_error_days_compat(t.access_log, tz=tz)
     else:
         titles = v.article_view_counts(slug_views, t.articles)
-        names = v.author_view_counts(slug_views, t.articles, t.authors)
         articles = v.top_articles(slug_views, t.articles, k)
         authors = v.top_authors(slug_views, t.articles, t.authors)
         days = e.high_error_days_from(e.daily_counts(status_requests(t.access_log, tz)))
-    sizes = section_sizes(titles, k, names, days)
+    sizes = section_sizes(titles, k, authors, days)
     return section_rows(articles, authors, days, compat), sizes
 
 

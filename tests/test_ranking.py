@@ -1,5 +1,6 @@
 """Distributed ranking equals a plain sort, whatever the partitioning."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -43,8 +44,15 @@ def test_report_lines_are_numbered_without_gaps(spark, sizes, preamble):
         assert texts[heading + 2 : heading + 2 + n] == [f"\t{r}. row {s}.{r}" for r in range(1, n + 1)]
 
 
-def test_rank_all_gives_each_rank_once_beside_other_columns(spark):
-    rows = spark.range(2_000_000).select("id", F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 20).alias("more"))
-    ranks = rank_all(rows, [F.col("key").asc()]).select("rank", "more")
-    found = ranks.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank"), F.max("more")).first()
-    assert tuple(found) == (2_000_000, 1, 2_000_000, "x" * 20)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("columns", [["key"], ["key", "more"]])
+def test_rank_all_gives_each_rank_once(spark, reuse, columns):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = spark.range(600_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 20).alias("more"))
+        ranks = rank_all(rows.select(*columns), [F.col("key").asc()])
+        found = ranks.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank"), F.countDistinct("key")).first()
+        assert tuple(found) == (600_000, 1, 600_000, 600_000)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
