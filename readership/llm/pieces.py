@@ -12,9 +12,10 @@ symbol, with one more before the first word.  A character that the vocabulary
 lacks is written as the pieces of its UTF-8 bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from itertools import count as count_up
+from math import ldexp
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,13 @@ META = "▁"
 _LITERAL_META = "\ud800"
 
 #: Words whose lattices are built and sampled at once.
-WORDS_AT_ONCE = 60_000
+WORDS_AT_ONCE = 20_000
+#: Ids that leave the Python worker at once, give or take a text.
+IDS_AT_ONCE = 200_000
+#: All words are sampled side by side this far; what is left of longer ones, one after the other.
+_SIDE_BY_SIDE = 100
+#: Symbols of such a long word that are looked at together.
+_BLOCK = 10_000
 #: The symbol for byte b, where the vocabulary lacks a character, is this plus b.
 _BYTE = 0x110000
 _SIEVE_BITS = 20
@@ -139,7 +146,7 @@ class Lattices:
         here = first[sizes > 0]
         last = self.end[sizes > 0]
         done = 0
-        while len(here):
+        while len(here) and done < _SIDE_BY_SIDE:
             if self.lifted:
                 self.lifts[here] = self.lifts[here - 1]
             done += 1
@@ -151,6 +158,23 @@ class Lattices:
                 self.ways[small] *= 2.0**_LIFT
                 self.lifts[small] += 1
             here, last = here[here < last] + 1, last[here < last]
+        for start, end in zip(here.tolist(), last.tolist()):
+            self._go_on(start, end)
+
+    def _go_on(self, start: int, end: int) -> None:
+        """Sum up the ways to the symbols from ``start`` to ``end`` of one long word."""
+        ways, lifts = memoryview(self.ways), memoryview(self.lifts)
+        for block in range(start, end + 1, _BLOCK):
+            chances = self.chance[:, block : min(end + 1, block + _BLOCK)].T.tolist()
+            for at, of_length in enumerate(chances, block):
+                lift, total = lifts[at - 1], 0.0
+                for length, chance in enumerate(of_length, 1):
+                    if chance:
+                        total += chance * ldexp(ways[at - length], _LIFT * (lift - lifts[at - length]))
+                if total < 2.0**-_LIFT:
+                    self.lifted = True
+                    total, lift = total * 2.0**_LIFT, lift + 1
+                ways[at], lifts[at] = total, lift
 
     def _through(self, at: np.ndarray, length: int) -> np.ndarray:
         """The chances of all ways to each symbol whose last piece has ``length`` symbols."""
@@ -165,7 +189,7 @@ class Lattices:
         row, at = np.arange(len(word)), self.end[word]
         steps = []
         count = np.zeros(len(word), np.int64)
-        while len(row):
+        while len(row) and len(steps) < _SIDE_BY_SIDE:
             chance = 1 - (mixed(seeds[row] + np.uint64(len(steps) + 1)) >> np.uint64(11)) * 2.0**-53
             left = chance * self.ways[at]
             length = np.zeros(len(row), np.int64)
@@ -182,12 +206,40 @@ class Lattices:
             count[row] += 1
             more = self.place[at] >= length
             row, at = row[more], (at - length)[more]
+        rests = [self._rest(end, seeds[of], len(steps)) for of, end in zip(row.tolist(), at.tolist())]
+        count[row] += np.fromiter(map(len, rests), np.int64, len(rests))
         ends = np.cumsum(count)
         pieces = np.empty(count.sum(), np.int32)
+        for of, rest in zip(row.tolist(), rests):
+            start = ends[of] - count[of]
+            pieces[start : start + len(rest)] = rest[::-1]
         for step, (row, taken) in enumerate(steps, 1):
             pieces[ends[row] - step] = taken
         return pieces, count
 
+    def _rest(self, at: int, seed: np.uint64, done: int) -> list[int]:
+        """The pieces of one long word up to symbol ``at``, the last first; ``done`` pieces follow them."""
+        ways, lifts, taken = memoryview(self.ways), memoryview(self.lifts), []
+        first = at - int(self.place[at])
+        while at >= first:
+            block = max(first, at + 1 - _BLOCK)
+            chances = self.chance[:, block : at + 1].T.tolist()
+            steps = np.arange(len(chances), dtype=np.uint64) + np.uint64(done + len(taken) + 1)
+            for draw in (1 - (mixed(seed + steps) >> np.uint64(11)) * 2.0**-53).tolist():
+                left, reached = draw * ways[at], 0.0
+                for length, chance in enumerate(chances[at - block], 1):
+                    if chance:
+                        back = at - length
+                        before, lift = (ways[back], lifts[back]) if back >= first else (1.0, 0)
+                        reached += chance * ldexp(before, _LIFT * (lifts[at] - lift))
+                        if reached >= left:
+                            break
+                taken.append(int(self.piece[length - 1, at]))
+                at -= length
+                if at < block:
+                    break
+        return taken
+
 
 def words_of(text: str) -> list[str]:
     """The text as words that each start with their space; line ends stand alone."""
@@ -197,7 +249,7 @@ def words_of(text: str) -> list[str]:
     return [word for word in marked.split(" ") if word]
 
 
-def encode_texts(texts: list[str | None], keys: list, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+def encode_texts(texts: Iterable[str | None], keys: Iterable, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
     """The pieces of each text (none for a null one); many texts are sampled together."""
     waiting: list[list[str]] = []
     waiting_keys: list = []
@@ -227,6 +279,27 @@ def encode_texts(texts: list[str | None], keys: list, vocabulary: Vocabulary) ->
         yield from flush()
 
 
+def _grouped(batches: Iterator[tuple[pa.Array, pa.Array]], vocabulary: Vocabulary) -> Iterator[tuple[list, list]]:
+    """Texts beside their pieces (null for null), in groups of about ``IDS_AT_ONCE`` pieces."""
+    for texts, keys in batches:
+        group: tuple[list, list] = [], []
+        held = 0
+        pieces_of_each = encode_texts((text.as_py() for text in texts), (key.as_py() for key in keys), vocabulary)
+        for text, pieces in zip((text.as_py() for text in texts), pieces_of_each, strict=True):
+            group[0].append(text)
+            group[1].append(None if text is None else pieces)
+            held += len(pieces)
+            if held >= IDS_AT_ONCE:
+                yield group
+                group, held = ([], []), 0
+        if group[0]:
+            yield group
+
+
+def _written(ids: np.ndarray, written: list[bytes]) -> str:
+    return b"".join(map(written.__getitem__, ids.tolist()))[1:].decode()
+
+
 def encode(spark: SparkSession, text: Column, key: Column, model_file: str, smoothing: float = 1.0) -> Column:
     """The ids of one sampled segmentation of a text, seeded by ``key``.
 
@@ -237,11 +310,26 @@ def encode(spark: SparkSession, text: Column, key: Column, model_file: str, smoo
 
     @F.arrow_udf("array<int>")
     def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, keys in batches:
-            pieces = list(encode_texts(texts.to_pylist(), keys.to_pylist(), vocabulary.value))
-            ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
-            offsets = pa.array(ends, mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False))
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*pieces, np.empty(0, np.int32)])))
+        for _, pieces in _grouped(batches, vocabulary.value):
+            yield pa.array(pieces, pa.list_(pa.int32()))
+
+    return of(text, key.cast("string"))
+
+
+def encode_and_decode(spark: SparkSession, text: Column, key: Column, model_file: str, smoothing: float = 1.0) -> Column:
+    """A struct of the ``pieces`` that ``encode`` gives and ``lossless``: whether they decode to the same text.
+
+    Both happen in one pass over the text, so a task needs one Python worker
+    and one vocabulary.  A null text has null pieces and counts as lossless.
+    """
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file, smoothing))
+
+    @F.arrow_udf("pieces array<int>, lossless boolean")
+    def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        written = vocabulary.value.written
+        for texts, pieces in _grouped(batches, vocabulary.value):
+            same = [text is None or _written(ids, written) == text for text, ids in zip(texts, pieces)]
+            yield pa.StructArray.from_arrays([pa.array(pieces, pa.list_(pa.int32())), pa.array(same)], ["pieces", "lossless"])
 
     return of(text, key.cast("string"))
 
@@ -252,8 +340,7 @@ def decode(spark: SparkSession, pieces: Column, model_file: str) -> Column:
 
     @F.pandas_udf("string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        write = written.value.__getitem__
         for rows in batches:
-            yield rows.map(lambda ids: b"".join(map(write, ids.tolist()))[1:].decode(), na_action="ignore")
+            yield rows.map(lambda ids: _written(ids, written.value), na_action="ignore")
 
     return of(pieces)

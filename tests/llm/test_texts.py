@@ -1,6 +1,8 @@
 import os
 import random
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,15 +20,45 @@ def test_pieces_decode_to_the_same_text(spark, model_file):
         "word " * 30_000, "<0x0A></s><unk>", None,
     ]
     df = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id long, text string, pieces string")
-    rows = {row["doc_id"]: row for row in queries.pieces_of(df).collect()}
+
+    def found(docs):
+        both = pieces.encode_and_decode(spark, F.col("text"), F.col("doc_id"), model_file)
+        return {row["doc_id"]: row["found"] for row in docs.select("doc_id", both.alias("found")).collect()}
+
+    rows = found(df)
     assert all(row["lossless"] for row in rows.values())
     assert rows[10]["pieces"] is None and len(rows[1]["pieces"]) == 1
-    assert {i: r["pieces"] for i, r in rows.items()} == {
-        r["doc_id"]: r["pieces"] for r in queries.pieces_of(df.repartition(7)).collect()
-    }
+    ids = {i: row["pieces"] for i, row in rows.items()}
+    assert ids == {row["doc_id"]: row["pieces"] for row in queries.pieces_of(df.repartition(7)).collect()}
+    decoded = queries.pieces_of(df).select("doc_id", pieces.decode(spark, F.col("pieces"), model_file))
+    assert {row[0]: row[1] for row in decoded.collect()} == dict(enumerate(texts))
     assert queries.pieces_of(df.limit(0)).count() == 0
 
 
+def test_pieces_leave_in_small_groups_without_losing_a_row(spark, model_file, monkeypatch):
+    monkeypatch.setattr(pieces, "IDS_AT_ONCE", 50)
+    texts = pa.array([None if i % 7 == 0 else f"text number {i} " * (i % 5) for i in range(300)])
+    groups = list(pieces._grouped(iter([(texts, texts)] * 2), pieces.Vocabulary(model_file)))
+    assert len(groups) > 10 and [text for group, _ in groups for text in group] == texts.to_pylist() * 2
+
+
+def test_an_unbroken_word_of_100_000_characters_takes_seconds(model_file):
+    vocabulary = pieces.Vocabulary(model_file)
+    word = "".join(random.Random(3).choices("etaoinshrdlu", k=100_000))
+    start = time.perf_counter()
+    (ids,) = pieces.encode_texts([word], [1], vocabulary)
+    assert time.perf_counter() - start < 5
+    assert b"".join(vocabulary.written[i] for i in ids).decode() == " " + word
+
+
+def test_long_words_get_the_same_pieces_alone_and_side_by_side(model_file, monkeypatch):
+    vocabulary = pieces.Vocabulary(model_file)
+    words = ["".join(random.Random(n).choices("etaoinsé", k=100 + 37 * n)) for n in range(30)]
+    alone = [ids.tolist() for ids in pieces.encode_texts(words, range(30), vocabulary)]
+    monkeypatch.setattr(pieces, "_SIDE_BY_SIDE", 10**9)
+    assert alone == [ids.tolist() for ids in pieces.encode_texts(words, range(30), vocabulary)]
+
+
 @pytest.mark.parametrize("word", ["x", "qzjx" * 300, "é" * 500 + "😀𐍈" * 200])
 def test_one_word_alone_is_sampled_to_its_end(model_file, word):
     vocabulary = pieces.Vocabulary(model_file)
