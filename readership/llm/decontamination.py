@@ -1,114 +1,149 @@
 """Benchmark decontamination: test items that stand inside documents.
 
 A short item inside a long document barely changes the document's own MinHash
-signature, so the search is by containment and starts from the items.  Items
-are partitioned by size.  Each is indexed by its smallest shingle hashes, as
-many as its size class needs: a document that holds the wanted share of an
-item's shingles can't miss all of them, so no match is lost.  Every shingle of
-every document is looked up, and the items found are verified by the exact
-share of their shingles that the document holds.
+signature, so the search is by containment and starts from the items.  They
+are partitioned by size, and every size class has a sieve of its own, a bit
+table of fixed size with all shingle hashes of its items.  A document that
+holds the wanted share of an item must have at least that share of the class's
+smallest item in the sieve, so nearly all documents leave no hash behind.
+
+The hashes that stay are joined with the items' signatures: the item's first
+few shingle hashes, as many as can't all be missing from a document that holds
+the wanted share.  Each pair found is verified by the exact share of the
+item's shingles that the document holds.  Only the sieves travel to the
+executors whole; items and documents meet in joins, whatever their number.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readership.llm.shared import WordNumbers, runs_of
+from readership.sources.workspace import cut_lineage
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-#: Items that travel to the executors in one index; further ones get indexes of their own.
-ITEMS_PER_INDEX = 20_000
-_SIEVE_BITS = 20
+_SIEVE_SIZE = 1 << 24
+#: Every hash sets two bits of its sieve, told by the digits from these places on.
+_BITS_OF_HASH = (40, 16)
 
 _TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
-Shingles = set[tuple[bytes, ...]]
-
 
 def words_of(text: str | None) -> list[bytes]:
     """Lower-case words without ASCII punctuation."""
     return (text or "").lower().encode().translate(_TO_WORDS).split()
 
 
-def shingles_of(words: list[bytes]) -> Shingles:
-    return set(zip(*(words[start:] for start in range(SHINGLE)), strict=False))
+def text_key(text: Column) -> Column:
+    """What stands for a text in the results: equal texts hold the same items."""
+    return F.md5(text.cast("binary"))
+
+
+def _size_class(n_words: int, n_shingles: int) -> int:
+    """1 to 4 for items of so many words, each a single shingle; from 5 on by the power of two of the shingles."""
+    return n_words if n_words < SHINGLE else SHINGLE + n_shingles.bit_length() - 1
 
 
-class Index:
-    """The texts of benchmark items by their smallest shingle hashes."""
+def _shingles_of_items(text: Column) -> Column:
+    """An item's size class, number of words and distinct shingle hashes."""
 
-    def __init__(self, texts: list[tuple[int | None, str]], containment: float):
-        self.containment = containment
-        self.item_ids = [item_id for item_id, _ in texts]
-        self.shingles: dict[int, Shingles] = {}
-        self.places: dict[int, list[int]] = defaultdict(list)
+    @F.pandas_udf("size_class int, n_words int, hashes array<long>")
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers()
-        for place, (_, text) in enumerate(texts):
-            words = words_of(text)
-            hashes = np.unique(runs_of(numbers.of(words), SHINGLE))
-            if not len(hashes):
-                continue
-            self.shingles[place] = shingles_of(words)
-            largest_of_class = (1 << len(hashes).bit_length()) - 1
-            for number in hashes[: int((1 - containment) * largest_of_class + 1e-9) + 1].tolist():
-                self.places[number].append(place)
-        self.hashes = np.array(sorted(self.places), np.uint64)
-        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self.sieve[self.hashes >> np.uint64(64 - _SIEVE_BITS)] = True
-
-    def found_in(self, text: str | None, numbers: WordNumbers) -> list[tuple[int | None, float]]:
-        words = words_of(text)
-        runs = runs_of(numbers.of(words), SHINGLE)
-        runs = runs[self.sieve[runs >> np.uint64(64 - _SIEVE_BITS)]]
-        shared = np.intersect1d(runs, self.hashes).tolist()
-        candidates = sorted({place for number in shared for place in self.places[number]})
-        if not candidates:
-            return []
-        held = shingles_of(words)
-        shares = [(place, len(self.shingles[place] & held) / len(self.shingles[place])) for place in candidates]
-        return [(self.item_ids[place], share) for place, share in shares if share >= self.containment]
-
-
-def _look_up(text: Column, indexes: list[Broadcast[Index]]) -> Column:
-    @F.pandas_udf("array<struct<item_id: long, share: double>>")
-    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            rows = []
+            for words in map(words_of, texts):
+                hashes = np.unique(runs_of(numbers.of(words), max(1, min(SHINGLE, len(words)))))
+                rows.append((_size_class(len(words), len(hashes)), len(words), hashes.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["size_class", "n_words", "hashes"])
+
+    return shingles(text)
+
+
+def _sieves(shingles: DataFrame) -> dict[int, np.ndarray]:
+    """A packed bit table for each size class that occurs, with the bits of its shingle hashes set."""
+    bits = F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(_SIEVE_SIZE - 1)) + 1 for shift in _BITS_OF_HASH))
+    parts = (
+        shingles.select("size_class", F.explode(bits).alias("bit"))
+        .groupBy("size_class", F.bitmap_bucket_number("bit").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    )
+    sieves: dict[int, np.ndarray] = {}
+    for size_class, part, bits in parts.collect():
+        sieve = sieves.setdefault(size_class, np.zeros(_SIEVE_SIZE // 8, np.uint8))
+        sieve[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return sieves
+
+
+def _in_sieve(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The hashes whose bits are all set."""
+    for shift in _BITS_OF_HASH:
+        bit = (hashes >> np.uint64(shift)) & np.uint64(_SIEVE_SIZE - 1)
+        hashes = hashes[sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
+    return hashes
+
+
+def _sieved_hashes(text: Column, sieves: dict[int, np.ndarray], containment: float) -> Column:
+    """A text's shingle hashes in each size class of which it may hold an item."""
+    shared = SparkSession.active().sparkContext.broadcast(sieves)
+
+    @F.pandas_udf("array<struct<size_class: int, hash: long>>")
+    def sieved(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         numbers = WordNumbers()
 
-        def highest(text: str | None) -> list[dict]:
-            shares: dict[int | None, float] = {}
-            for index in indexes:
-                for item_id, share in index.value.found_in(text, numbers):
-                    shares[item_id] = max(share, shares.get(item_id, 0.0))
-            return [{"item_id": item_id, "share": share} for item_id, share in shares.items()]
+        def hashes_of(text: str | None) -> list[tuple[int, int]]:
+            words = numbers.of(words_of(text))
+            runs = {length: np.unique(runs_of(words, length)) for length in {min(c, SHINGLE) for c in shared.value}}
+            found = []
+            for size_class, sieve in shared.value.items():
+                smallest = 1 << max(0, size_class - SHINGLE)
+                hashes = _in_sieve(sieve, runs[min(size_class, SHINGLE)])
+                if len(hashes) >= containment * smallest:
+                    found += [(size_class, number) for number in hashes.view(np.int64).tolist()]
+            return found
 
         for texts in batches:
-            yield pd.Series([highest(text) for text in texts], dtype=object)
+            yield pd.Series([hashes_of(text) for text in texts], dtype=object)
+
+    return sieved(text)
 
-    return look_up(text)
 
+def items_in_texts(
+    docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT, min_words: int = 1
+) -> DataFrame:
+    """(text_key, item_id, share of the item's shingles found) for each text of ``docs`` and benchmark item inside it.
 
-def benchmark_items(text: Column, benchmark: DataFrame, containment: float = CONTAINMENT) -> Column:
-    """The benchmark items inside a text: an array of (item_id, share of the item's shingles found).
+    ``benchmark`` has item_id and text.  A shingle is five words; an item of
+    fewer words is a single shingle, its whole word sequence.  Such items can
+    be ordinary phrases that stand in many documents: ``min_words`` leaves out
+    items with fewer words than that.  Null items and items without a word are
+    never found, and a null text holds nothing.
 
-    ``benchmark`` has item_id and text.  It is read in parts of a bounded
-    number of rows, each with an index of its own, so its size has no limit.
-    Rows under five words, empty and null ones included, are ordinary phrases
-    and never match.  An item may have several rows, such as a question and its
-    answer: each is searched for by itself, and the highest share counts.  Rows
-    without an id are found as well, as one entry whose item_id is null.  A null
-    text holds nothing.
+    An item may have several rows, such as a question and its answer: each is
+    searched for by itself, and the highest share counts.  Rows without an id
+    are found as well, as one item whose item_id is null.
     """
-    context = benchmark.sparkSession.sparkContext
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-    parts = max(1, -(-items.count() // ITEMS_PER_INDEX))
-    indexes = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        indexes.append(context.broadcast(Index([(row["item_id"], row["text"]) for row in rows], containment)))
-    return _look_up(text, indexes)
+    items = items.select("item_id", text_key(F.col("text")).alias("item"), _shingles_of_items(F.col("text")).alias("found"))
+    items = cut_lineage(items.select("item_id", "item", "found.*").where(F.col("n_words") >= max(1, min_words)))
+    shingles = items.dropDuplicates(["item"]).select(
+        "item", "size_class", F.size("hashes").alias("n"), F.explode("hashes").alias("hash")
+    )
+    texts = docs.select(text_key(F.col("text")).alias("text_key"), "text")
+    hashes = texts.select("text_key", F.inline(_sieved_hashes(F.col("text"), _sieves(shingles), containment)))
+    hashes = cut_lineage(hashes.distinct())
+
+    # Hashes that many items share come last, so that they make a pair only where nothing else can.
+    holders = shingles.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy("holders", "hash"))
+    enough = F.floor((1 - containment) * F.col("n") + F.lit(1e-9)) + 1
+    signatures = shingles.join(holders, "hash").withColumn("place", place).where(F.col("place") <= enough)
+    pairs = hashes.join(signatures, ["size_class", "hash"]).select("text_key", "item").distinct()
+    held = pairs.join(shingles, "item").join(hashes, ["text_key", "size_class", "hash"], "left_semi")
+    shares = held.groupBy("text_key", "item").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
+    found = shares.where(F.col("share") >= containment).join(items.select("item_id", "item"), "item")
+    return found.groupBy("text_key", "item_id").agg(F.max("share").alias("share"))

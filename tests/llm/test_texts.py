@@ -108,39 +108,42 @@ def test_quality_is_learnt_and_holds_for_unseen_texts(spark):
     assert {row[0] for row in docs.select(quality.score(F.col("text"), untrained)).collect()} == {0.5}
 
 
-def test_items_inside_documents_match_a_full_comparison(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 15)
+@pytest.mark.parametrize("min_words", [1, 3])
+def test_items_inside_documents_match_a_full_comparison(spark, min_words):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(60)]
-    items = [(i, " ".join(rng.choices(words, k=rng.choice([4, 5, 8, 14, 40, 90])))) for i in range(40)]
-    items += [(None, items[9][1]), (100, None), (101, ""), (102, items[3][1].upper()), (102, "a"), (102, items[4][1])]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([1, 2, 3, 4, 5, 8, 14, 40, 90])))) for i in range(60)]
+    long = [text for _, text in items if len(text.split()) == 40]
+    items += [(None, long[0]), (100, None), (101, ""), (102, long[1].upper()), (102, "a"), (102, long[2]), (103, "Name the capital city"), (104, "?")]
     docs = []
     for doc_id in range(200):
         parts = [rng.choices(words, k=rng.randint(0, 300))]
-        for _, text in rng.sample(items[:40], 2):
+        for _, text in rng.sample(items[:60], 2):
             item = text.split()
             if rng.random() < 0.7:
                 item[rng.randrange(len(item))] = "changed"
             parts.append(item)
         docs.append((doc_id, ", ".join(" ".join(part).title() for part in parts)))
-    docs += [(900, None), (901, ""), (902, "w1 " * 50_000)]
+    docs += [(900, None), (901, ""), (902, "w1 " * 50_000), (903, "Please name the capital city."), (904, docs[0][1])]
 
-    def shingles(text):
-        found = (text or "").lower().replace(",", " ").split()
-        return {tuple(found[i : i + 5]) for i in range(len(found) - 4)}
+    def shingles(text, length):
+        found = (text or "").lower().replace(",", " ").replace(".", " ").replace("?", " ").split()
+        return {tuple(found[i : i + length]) for i in range(len(found) - length + 1)}
 
     expected = {}
     for item, text in items:
-        wanted = shingles(text)
+        size = len((text or "").replace("?", "").split())
+        wanted = shingles(text, min(5, size)) if size >= min_words else set()
         for doc_id, doc in docs:
-            if wanted and (share := len(wanted & shingles(doc)) / len(wanted)) >= 0.8:
+            if wanted and (share := len(wanted & shingles(doc, min(5, size))) / len(wanted)) >= 0.8:
                 expected[doc_id, item] = max(share, expected.get((doc_id, item), 0))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    df = spark.createDataFrame(docs, "doc_id long, text string")
-    found = df.select("doc_id", F.explode(decontamination.benchmark_items(F.col("text"), benchmark)).alias("m"))
-    rows = found.select("doc_id", "m.item_id", "m.share").collect()
+    df = spark.createDataFrame([(*doc, "x", 1) for doc in docs], "doc_id long, text string, item string, hash int")
+    key = decontamination.text_key(F.col("text")).alias("text_key")
+    found = decontamination.items_in_texts(df, benchmark, min_words=min_words)
+    rows = df.select("doc_id", key).join(found, "text_key").select("doc_id", "item_id", "share").collect()
     assert {(row[0], row[1]): row[2] for row in rows} == expected
     assert len(rows) == len(expected) > 50
-    assert {None, 102} <= {item for _, item in expected}
-    nothing = df.select(F.size(decontamination.benchmark_items(F.col("text"), benchmark.limit(0))))
-    assert {row[0] for row in nothing.collect()} == {0}
+    assert {None, 102} <= {item for _, item in expected} and (903, 103) in expected
+    assert decontamination.items_in_texts(df, benchmark.limit(0)).count() == 0
+    assert decontamination.items_in_texts(df.limit(0), benchmark).count() == 0
