@@ -13,6 +13,9 @@ from readership.llm import decontamination, quality, queries, repeats, simhash
 from readership.sources.files import table_path
 from readership.sources.workspace import new_scratch_dir
 
+#: Shorter benchmark items are ordinary phrases; documents that hold one stay.
+BENCHMARK_WORDS = 5
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the labelled ones finds good."""
@@ -32,10 +35,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that give away no benchmark item."""
+    """Documents that give away no benchmark item of ``BENCHMARK_WORDS`` or more."""
     benchmark = spark.read.parquet(table_path(base_dir, "benchmark"))
-    found = F.size(decontamination.benchmark_items(F.col("text"), benchmark))
-    return docs.where(found == 0)
+    found = decontamination.items_in_texts(docs, benchmark, min_words=BENCHMARK_WORDS)
+    # Read back from files, so that Spark knows the table's size before it plans the join.
+    folder = new_scratch_dir(spark, "contaminated")
+    found.select("text_key").distinct().write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    return docs.join(texts, decontamination.text_key(docs.text) == texts.text_key, "left_anti")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
