@@ -21,14 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readership.llm.shared import WordNumbers, runs_of
+from readership.llm.shared import WordNumbers, is_in_sieve, runs_of, sieves_of
 from readership.sources.workspace import cut_lineage
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-_SIEVE_SIZE = 1 << 24
-#: Every hash sets two bits of its sieve, told by the digits from these places on.
-_BITS_OF_HASH = (40, 16)
 
 _TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -64,29 +61,6 @@ def _shingles_of_items(text: Column) -> Column:
     return shingles(text)
 
 
-def _sieves(shingles: DataFrame) -> dict[int, np.ndarray]:
-    """A packed bit table for each size class that occurs, with the bits of its shingle hashes set."""
-    bits = F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(_SIEVE_SIZE - 1)) + 1 for shift in _BITS_OF_HASH))
-    parts = (
-        shingles.select("size_class", F.explode(bits).alias("bit"))
-        .groupBy("size_class", F.bitmap_bucket_number("bit").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    )
-    sieves: dict[int, np.ndarray] = {}
-    for size_class, part, bits in parts.collect():
-        sieve = sieves.setdefault(size_class, np.zeros(_SIEVE_SIZE // 8, np.uint8))
-        sieve[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return sieves
-
-
-def _in_sieve(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The hashes whose bits are all set."""
-    for shift in _BITS_OF_HASH:
-        bit = (hashes >> np.uint64(shift)) & np.uint64(_SIEVE_SIZE - 1)
-        hashes = hashes[sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
-    return hashes
-
-
 def _sieved_hashes(text: Column, sieves: dict[int, np.ndarray], containment: float) -> Column:
     """A text's shingle hashes in each size class of which it may hold an item."""
     shared = SparkSession.active().sparkContext.broadcast(sieves)
@@ -101,7 +75,8 @@ def _sieved_hashes(text: Column, sieves: dict[int, np.ndarray], containment: flo
             found = []
             for size_class, sieve in shared.value.items():
                 smallest = 1 << max(0, size_class - SHINGLE)
-                hashes = _in_sieve(sieve, runs[min(size_class, SHINGLE)])
+                hashes = runs[min(size_class, SHINGLE)]
+                hashes = hashes[is_in_sieve(sieve, hashes)]
                 if len(hashes) >= containment * smallest:
                     found += [(size_class, number) for number in hashes.view(np.int64).tolist()]
             return found
@@ -134,7 +109,7 @@ def items_in_texts(
         "item", "size_class", F.size("hashes").alias("n"), F.explode("hashes").alias("hash")
     )
     texts = docs.select(text_key(F.col("text")).alias("text_key"), "text")
-    hashes = texts.select("text_key", F.inline(_sieved_hashes(F.col("text"), _sieves(shingles), containment)))
+    hashes = texts.select("text_key", F.inline(_sieved_hashes(F.col("text"), sieves_of(shingles, "size_class"), containment)))
     hashes = cut_lineage(hashes.distinct())
 
     # Hashes that many items share come last, so that they make a pair only where nothing else can.
