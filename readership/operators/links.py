@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readership.functions import is_view, slug_of
+from readership.functions.requests import HOME_PATH
 from readership.operators.requests import drop_copies
 
 
@@ -60,3 +61,46 @@ def repaired_link_views(log: DataFrame, articles: DataFrame) -> DataFrame:
         F.coalesce("exact_views", F.lit(0)).alias("exact_views"),
         F.coalesce("repaired_views", F.lit(0)).alias("repaired_views"),
     )
+
+
+#: Parts a slug is cut into.  One part more than ``EDITS``: so many edits leave a part as it is.
+EDITS = 2
+PARTS = EDITS + 1
+
+
+def _part(length: Column, number: Column) -> tuple[Column, Column]:
+    """Start and length of a part, numbered from 0, of a text of ``length`` characters."""
+    start, end = (F.floor(length * n / PARTS).cast("int") for n in (number, number + 1))
+    return start, end - start
+
+
+def suggested_slug_repairs(log: DataFrame, articles: DataFrame) -> DataFrame:
+    """``path, slug, edits, requests``: the nearest slug, at most ``EDITS`` edits away, of each path without an article.
+
+    Comparing every broken path with every slug would take their product.
+    Instead each slug is filed under its three parts.  Two edits leave one of
+    them unchanged and move it by two places at most, so looking up the few
+    pieces of a broken path that can be such a part finds every near slug.
+    """
+    requests = drop_copies(log.where(F.col("path").isNotNull() & (F.col("path") != HOME_PATH)).select("id", "path"))
+    per_path = requests.groupBy("path").agg(F.count(F.lit(1)).alias("requests")).withColumn("text", slug_of())
+    slugs = articles.select("slug").distinct().withColumn("length", F.length("slug"))
+    broken = per_path.join(slugs.select(F.col("slug").alias("text")), "text", "left_anti")
+
+    number = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    start, size = _part(F.col("length"), F.col("number"))
+    filed = slugs.withColumn("number", number).select(
+        "slug", "length", "number", F.substr("slug", start + 1, size).alias("part")
+    )
+    longest = slugs.select(F.max("length")).scalar()
+    texts = broken.select("text").distinct().where(F.length("text") <= longest + EDITS)
+    n = F.length("text")
+    pieces = texts.withColumn("length", F.explode(F.sequence(F.greatest(n - EDITS, F.lit(0)), n + EDITS)))
+    pieces = pieces.withColumn("number", number).withColumn("moved", F.explode(F.sequence(F.lit(-EDITS), F.lit(EDITS))))
+    at = start + F.col("moved")
+    pieces = pieces.where((at >= 0) & (at + size <= n)).select("text", "length", "number", F.substr("text", at + 1, size).alias("part"))
+
+    pairs = pieces.join(filed, ["length", "number", "part"]).select("text", "slug").distinct()
+    near = pairs.withColumn("edits", F.levenshtein("text", "slug", EDITS).cast("long")).where("edits >= 0")
+    nearest = near.groupBy("text").agg(F.min(F.struct("edits", "slug")).alias("nearest"))
+    return broken.join(nearest, "text").select("path", "nearest.slug", "nearest.edits", "requests")

@@ -1,6 +1,6 @@
 """Traffic shape: who sends the requests and when.
 
-Both results count distinct requests and are keyed by small domains (client
+All results count distinct requests and are keyed by small domains (client
 addresses, hours of the day); the counts are partially aggregated in every
 task before their shuffle, so a crawler that sends a large share of the log
 is one row per task by the time it moves.
@@ -9,7 +9,7 @@ is one row per task by the time it moves.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readership.functions import is_error
+from readership.functions import clock_slot, is_error
 from readership.operators.ranking import top_k
 from readership.operators.requests import drop_copies
 
@@ -42,3 +42,24 @@ def hourly_request_profile(log: DataFrame) -> DataFrame:
     return drop_copies(rows).groupBy("hour").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("is_error")).alias("errors")
     )
+
+
+def unusual_hours(log: DataFrame, factor: float = 5) -> DataFrame:
+    """``hour, requests, usual, spread``: hours far from what is usual for their weekday and hour of day.
+
+    ``usual`` is the median over all such hours, ``spread`` the median
+    distance from it; medians are hardly moved by the very hours sought.  An hour
+    is unusual when it lies more than ``factor`` spreads away.  Hours without
+    requests count as well, so silence stands out too.
+    """
+    timed = log.where(F.col("time").isNotNull())
+    counts = drop_copies(timed.select("id", clock_slot("time", 3600).alias("slot"))).groupBy("slot").agg(F.count(F.lit(1)).alias("found"))
+    span = timed.agg(clock_slot(F.min("time"), 3600).alias("first"), clock_slot(F.max("time"), 3600).alias("last"))
+    hours = span.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("slot"))
+    week_hour = F.pmod("slot", F.lit(7 * 24))
+    hours = hours.join(counts, "slot", "left").select("slot", week_hour.alias("peers"), F.coalesce("found", F.lit(0)).alias("requests"))
+    usual = hours.groupBy("peers").agg(F.median("requests").alias("usual"))
+    distant = hours.join(usual, "peers").withColumn("distance", F.abs(F.col("requests") - F.col("usual")))
+    spread = distant.groupBy("peers").agg(F.median("distance").alias("spread"))
+    unusual = distant.join(spread, "peers").where(F.col("distance") > F.lit(factor) * F.col("spread"))
+    return unusual.select(F.timestamp_seconds(F.col("slot") * 3600).alias("hour"), "requests", "usual", "spread")

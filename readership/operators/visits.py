@@ -11,7 +11,8 @@ reader who stays all day.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from readership.functions import clock_slot, is_view, slug_of
+from readership.functions import clock_slot, int_div, is_error, is_view, slug_of
+from readership.operators.errors import error_incidents
 from readership.operators.requests import drop_copies
 
 #: The longest pause within a visit, in seconds; also the length of a slot.
@@ -26,6 +27,15 @@ def _soon_after(earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) <= PAUSE * 1_000_000
 
 
+def with_visit(slots: DataFrame) -> DataFrame:
+    """The half hours of each address with the number of their ``visit``.
+
+    ``slots`` has ip, slot and the times of the slot's ``first`` and ``last`` request.
+    """
+    goes_on = F.coalesce(_soon_after(F.lag("last").over(_by_address()), F.col("first")), F.lit(False))
+    return slots.withColumn("visit", F.sum((~goes_on).cast("int")).over(_by_address()))
+
+
 def reader_visits(log: DataFrame, articles: DataFrame) -> DataFrame:
     """``ip, visit_start, visit_end, entry_path, requests, article_views`` for every visit.
 
@@ -43,9 +53,7 @@ def reader_visits(log: DataFrame, articles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("is_view") & F.col("is_article")).alias("article_views"),
     )
-    goes_on = F.coalesce(_soon_after(F.lag("last").over(_by_address()), F.col("first")), F.lit(False))
-    numbered = slots.withColumn("begins", (~goes_on).cast("int")).withColumn("visit", F.sum("begins").over(_by_address()))
-    visits = numbered.groupBy("ip", "visit").agg(
+    visits = with_visit(slots).groupBy("ip", "visit").agg(
         F.min("first").alias("visit_start"),
         F.max("last").alias("visit_end"),
         F.min_by("path", "slot").alias("entry_path"),
@@ -78,3 +86,49 @@ def next_article_reads(log: DataFrame, articles: DataFrame) -> DataFrame:
     return per_client.groupBy("slug", "next_slug").agg(
         F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("clients")
     )
+
+
+def visits_hit_by_incidents(log: DataFrame, threshold_pct=1) -> DataFrame:
+    """``ip, visit_start, incident_start, requests, errors, ended_on_error`` per visit and incident that hit it.
+
+    Incidents consist of whole clock hours and a slot lies in one of them, so
+    whole slots fall into an incident or outside; only their sums are joined.
+    """
+    timed = log.where(F.col("ip").isNotNull() & F.col("time").isNotNull())
+    requests = drop_copies(timed.select("id", "ip", "time", F.coalesce(is_error(), F.lit(False)).alias("is_error")))
+    slots = requests.groupBy("ip", clock_slot("time", PAUSE).alias("slot")).agg(
+        F.min("time").alias("first"),
+        F.max("time").alias("last"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("is_error").alias("errors"),
+        F.max_by("is_error", F.struct("time", "id")).alias("ends_on_error"),
+    )
+    visit = Window.partitionBy("ip", "visit")
+    visits = with_visit(slots).select(
+        "*", F.min("first").over(visit).alias("visit_start"), (F.max("slot").over(visit) == F.col("slot")).alias("is_last")
+    )
+    hours = F.sequence(clock_slot("start_time", 3600), clock_slot("end_time", 3600) - 1)
+    hours = error_incidents(log, threshold_pct).select(F.col("start_time").alias("incident_start"), F.explode(hours).alias("hour"))
+    hit = visits.withColumn("hour", int_div(F.col("slot") * PAUSE, F.lit(3600))).join(hours, "hour")
+    return hit.groupBy("ip", "visit_start", "incident_start").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.bool_or(F.col("is_last") & F.col("ends_on_error")).alias("ended_on_error"),
+    )
+
+
+def article_ends_of_visits(log: DataFrame) -> DataFrame:
+    """``slug, entries, exits``: the visits whose first or last request is a view with that slug."""
+    timed = log.where(F.col("ip").isNotNull() & F.col("time").isNotNull())
+    requests = drop_copies(timed.select("id", "ip", "time", F.when(is_view(), slug_of()).alias("slug")))
+    # The slug may be null and still be the first, so it is taken along in a struct.
+    read = F.struct("time", "id", "slug")
+    slots = requests.groupBy("ip", clock_slot("time", PAUSE).alias("slot")).agg(
+        F.min(read).alias("from"), F.max(read).alias("to"), F.min("time").alias("first"), F.max("time").alias("last")
+    )
+    visits = with_visit(slots).groupBy("ip", "visit").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    ends = visits.select(F.inline(F.array(
+        F.struct(F.col("from.slug").alias("slug"), F.lit(1).alias("entry"), F.lit(0).alias("exit")),
+        F.struct(F.col("to.slug").alias("slug"), F.lit(0).alias("entry"), F.lit(1).alias("exit")),
+    )))
+    return ends.where("slug IS NOT NULL").groupBy("slug").agg(F.sum("entry").alias("entries"), F.sum("exit").alias("exits"))

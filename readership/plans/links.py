@@ -50,3 +50,9 @@ FROM articles a LEFT JOIN exact e ON e.slug = a.slug LEFT JOIN repaired r ON r.s
 WHERE e.views IS NOT NULL OR r.views IS NOT NULL
 """
 )
+
+
+def suggested_slug_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each misspelt article link, the address it most likely meant: a list of redirects to set up."""
+    t = load_tables(spark, base_dir)
+    return links.suggested_slug_repairs(t.access_log, t.articles)

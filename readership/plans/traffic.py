@@ -1,7 +1,8 @@
-"""Traffic-shape jobs over a source folder: busiest clients, load by hour of day."""
+"""Traffic-shape jobs over a source folder: busiest clients and networks, load by hour, unusual hours."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readership.operators import networks
 from readership.operators import traffic as tr
 from readership.sources.files import load_tables
 
@@ -34,3 +35,23 @@ SELECT CAST(hour(time AT TIME ZONE 'UTC') AS INTEGER) AS hour, CAST(COUNT(*) AS
 FROM requests WHERE time IS NOT NULL AND status IS NOT NULL
 GROUP BY 1
 """
+
+
+def unusual_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours with far more or fewer requests than usual: attacks, silent outages or big news."""
+    return tr.unusual_hours(load_tables(spark, base_dir).access_log)
+
+
+UNUSUAL_HOURS_SQL = """
+WITH requests AS (SELECT DISTINCT id, date_trunc('hour', time) AS hour FROM access_log WHERE time IS NOT NULL),
+slots AS (SELECT unnest(generate_series(MIN(hour), MAX(hour), INTERVAL 1 HOUR)) AS hour FROM requests),
+hours AS (SELECT hour, CAST(COUNT(id) AS BIGINT) AS requests FROM slots LEFT JOIN requests USING (hour) GROUP BY hour),
+usual AS (SELECT *, median(requests) OVER (PARTITION BY dayofweek(hour), hour(hour)) AS usual FROM hours),
+spread AS (SELECT *, median(abs(requests - usual)) OVER (PARTITION BY dayofweek(hour), hour(hour)) AS spread FROM usual)
+SELECT hour, requests, usual, spread FROM spread WHERE abs(requests - usual) > 5 * spread
+"""
+
+
+def busy_address_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Networks that send much traffic spread over many addresses, which a list of busy addresses misses."""
+    return networks.busy_address_blocks(load_tables(spark, base_dir).access_log)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from readership.plans import error_days, links, rankings, report, traffic, visits
+from readership.plans import articles, error_days, links, rankings, readers, report, traffic, visits
 from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -41,6 +41,12 @@ CASES = [
     (visits.next_article_reads, visits.NEXT_ARTICLE_READS_SQL),
     (links.campaign_article_views, links.CAMPAIGN_ARTICLE_VIEWS_SQL),
     (links.repaired_link_views, links.REPAIRED_LINK_VIEWS_SQL),
+    (visits.visits_hit_by_incidents, visits.VISITS_HIT_BY_INCIDENTS_SQL),
+    (readers.rolling_readers, readers.ROLLING_READERS_SQL),
+    (readers.reader_retention, readers.READER_RETENTION_SQL),
+    (traffic.unusual_hours, traffic.UNUSUAL_HOURS_SQL),
+    (articles.article_scorecard, articles.ARTICLE_SCORECARD_SQL),
+    (articles.article_search, articles.ARTICLE_SEARCH_SQL),
 ]
 
 
