@@ -8,6 +8,8 @@ with the same set of words are answered once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readership.sources.workspace import cut_lineage
+
 SEARCH_PATH = "/search?q="
 #: BM25's limits for repeated words and for the weight of an article's length.
 REPEATS = 1.2
@@ -38,16 +40,15 @@ def article_search(log: DataFrame, articles: DataFrame, k: int = 10) -> DataFram
 
     text = F.concat_ws(" ", *(F.coalesce(column, F.lit("")) for column in ("title", "lead", "body")))
     texts = articles.select(F.col("id").alias("article_id"), words(text).alias("words"))
-    sizes = texts.select("article_id", F.size("words").alias("length"))
-    total = sizes.agg(F.count(F.lit(1)).alias("articles"), F.avg("length").alias("mean"))
+    sizes = texts.select(F.size("words").alias("length"))
+    total = sizes.agg(F.struct(F.count(F.lit(1)).alias("articles"), F.avg("length").alias("mean"))).scalar()
     found = texts.select("article_id", F.size("words").alias("length"), F.explode("words").alias("word"))
     found = found.join(asked.select("word").distinct(), "word", "left_semi")
-    counts = found.groupBy("word", "article_id", "length").agg(F.count(F.lit(1)).alias("f"))
+    counts = cut_lineage(found.groupBy("word", "article_id", "length").agg(F.count(F.lit(1)).alias("f")))
     n = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    articles_in_all = total.select("articles").scalar()
-    relative_length = F.col("length") / total.select("mean").scalar()
-    rarity = F.log(1 + (articles_in_all - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    relative_length = F.col("length") / total["mean"]
+    rarity = F.log(1 + (total["articles"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weight = F.col("f") * (REPEATS + 1) / (F.col("f") + REPEATS * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length))
     weights = counts.join(n, "word").select("word", "article_id", (rarity * weight).alias("weight"))
     scores = asked.join(weights, "word").groupBy("words", "article_id").agg(F.round(F.sum("weight"), 9).alias("score"))
