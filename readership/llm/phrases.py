@@ -3,15 +3,16 @@
 Only phrases that occur often enough are of interest, and every part of a
 frequent phrase is frequent too.  Toivonen's way of finding them needs few
 passes over the corpus.  A sample proposes phrases, with a lower demand for
-its size.  One full pass then counts exactly every word, every proposed phrase
-and the proposals' negative border: the phrases that were not proposed though
-all their parts were.  If a frequent phrase turns up that was not proposed, the
-proposals were incomplete; it joins them, and another pass counts what the
-border gains.  The passes end when all frequent phrases have been proposed,
-which shows that none is missing.
+its size.  One full pass then counts every proposed phrase and the proposals'
+negative border: the phrases that were not proposed though all their parts
+were.  If one of the border is frequent, the proposals were incomplete; it joins
+them, and another pass counts it and what the border gains.  The passes end
+when nothing in the border is frequent, which shows that no phrase is missing.
 
 The proposals reach the executors as a sieve of fixed size.  What slips through
-it is counted needlessly, never wrongly.
+it is counted needlessly, never wrongly.  The border is large and nearly all of
+it rare, so it is counted by hash; a frequent hash only makes a proposal, and
+the results come from counts of the phrases themselves.
 """
 
 from collections import defaultdict
@@ -34,9 +35,9 @@ SCALE = 2_000_000
 PER_LANGUAGE = 2_000
 
 #: The share of all documents that proposes phrases.
-SAMPLE = 0.3
+SAMPLE = 0.2
 #: Words that a task counts at once before it passes their sums on.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 750_000
 
 #: Stands between two pieces of text; no word can be it, as pieces end at full stops.
 _END = b"."
@@ -68,20 +69,23 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
 class _Phrases:
     """The places in a row of words where phrases of each length start, and a hash for each phrase."""
 
-    def __init__(self, lang: str, tokens: list[bytes], numbers: WordNumbers, longest: int):
+    def __init__(self, lang: str, tokens: list[bytes], numbers: WordNumbers):
         words = numbers.of(tokens)
         of_lang = np.uint64(xxhash.xxh64_intdigest(lang))
         inside = words != numbers[_END]
-        self.hashes = [mixed(runs_of(words, length) + of_lang) for length in range(1, longest + 1)]
+        self.hashes = [mixed(runs_of(words, length) + of_lang) for length in range(1, LONGEST + 1)]
         self.whole = [inside]
-        for length in range(2, longest + 1):
+        for length in range(2, LONGEST + 1):
             self.whole.append(self.whole[-1][:-1] & inside[length - 1 :])
 
-    def admitted(self, sieve: np.ndarray) -> list[np.ndarray]:
-        """Where a phrase starts whose parts may all have been proposed; any word will do."""
-        proposed = [is_in_sieve(sieve, hashes) for hashes in self.hashes[:-1]]
-        return [self.whole[0]] + [
-            whole & parts[:-1] & parts[1:] for whole, parts in zip(self.whole[1:], proposed, strict=True)
+    def chosen(self, sieve: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Where proposed phrases start, and where those start whose parts have all been proposed; any word is one."""
+        if sieve is None:
+            none = [np.zeros(len(whole), bool) for whole in self.whole]
+            return none, none
+        proposed = [whole & is_in_sieve(sieve, hashes) for whole, hashes in zip(self.whole, self.hashes, strict=True)]
+        return proposed, [self.whole[0]] + [
+            whole & parts[:-1] & parts[1:] for whole, parts in zip(self.whole[1:], proposed[:-1], strict=True)
         ]
 
 
@@ -92,56 +96,60 @@ def _sums(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return found.view(np.int64), at[first], count
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    """Counts that tasks have summed up already, so they are shuffled before they are summed again."""
+    keys = [column for column in counts.columns if column != "count"]
+    return counts.repartition("hash").groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 def _sampled(texts: DataFrame, share: float, min_count: int) -> DataFrame:
-    """(hash) of the phrases that a sample proposes; three standard deviations below the demand are enough."""
+    """(hash) of the phrases that a sample proposes; two thirds of the expected count are enough."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for lang, tokens in _groups(batches):
-            phrases = _Phrases(lang, tokens, numbers, LONGEST - 1)
+            phrases = _Phrases(lang, tokens, numbers)
             for hashes, whole in zip(phrases.hashes, phrases.whole, strict=True):
                 found, _, counts = _sums(hashes, whole)
                 yield pa.record_batch([found, counts], ["hash", "count"])
 
-    wanted = share * min_count
-    found = texts.sample(share, seed=1).mapInArrow(count, "hash long, count long")
-    counts = found.groupBy("hash").agg(F.sum("count").alias("count"))
-    return counts.where(F.col("count") >= max(2, int(wanted - 3 * wanted**0.5))).select("hash")
+    counts = _summed(texts.sample(share, seed=1).mapInArrow(count, "hash long, count long"))
+    return counts.where(F.col("count") >= max(2, int(share * min_count * 2 / 3))).select("hash")
 
 
 def _counted(texts: DataFrame, proposed: DataFrame, before: np.ndarray | None) -> tuple[DataFrame, np.ndarray]:
-    """The occurrences of all phrases that the proposals admit and ``before`` did not, and the proposals' sieve.
+    """Counts of the phrases that were not proposed ``before`` and are now, and of the border's gain; the new sieve.
 
-    A row of length 0 has the number of all words of a language.
+    A border row has only hash and count.  The first pass adds a row of length
+    0 with the number of all words of a language.
     """
-    sieves = sieves_of(proposed.withColumn("all", F.lit(0)), "all")
-    now = sieves.get(0, np.zeros(SIEVE_SIZE // 8, np.uint8))
+    now = sieves_of(proposed.withColumn("all", F.lit(0)), "all").get(0, np.zeros(SIEVE_SIZE // 8, np.uint8))
     shared = texts.sparkSession.sparkContext.broadcast((now, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         now, before = shared.value
         for lang, tokens in _groups(batches):
-            phrases = _Phrases(lang, tokens, numbers, LONGEST)
-            places = phrases.admitted(now)
-            if before is not None:
-                places = [place & ~old for place, old in zip(places, phrases.admitted(before), strict=True)]
-            else:
-                yield _rows(lang, 0, np.zeros(1, np.int64), [b""], np.array([phrases.whole[0].sum()]))
-            for length, (hashes, place) in enumerate(zip(phrases.hashes, places, strict=True), 1):
-                found, first, counts = _sums(hashes, place)
-                yield _rows(lang, length, found, [b" ".join(tokens[i : i + length]) for i in first.tolist()], counts)
+            phrases = _Phrases(lang, tokens, numbers)
+            if before is None:
+                yield _rows(np.zeros(1, np.int64), np.array([phrases.whole[0].sum()]), lang, 0, [b""])
+            places = zip(phrases.hashes, *phrases.chosen(now), *phrases.chosen(before), strict=True)
+            for length, (hashes, counted, admitted, counted_before, admitted_before) in enumerate(places, 1):
+                found, first, counts = _sums(hashes, counted & ~counted_before)
+                yield _rows(found, counts, lang, length, [b" ".join(tokens[i : i + length]) for i in first.tolist()])
+                found, _, counts = _sums(hashes, admitted & ~counted & ~admitted_before)
+                yield _rows(found, counts)
 
-    counts = texts.mapInArrow(count, _COUNTS).groupBy("lang", "length", "hash", "phrase").agg(F.sum("count").alias("count"))
-    return counts, now
+    return _summed(texts.mapInArrow(count, _COUNTS)), now
 
 
-def _rows(lang: str, length: int, hashes: np.ndarray, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
-    same = [pa.array([lang] * len(phrases), pa.string()), pa.array(np.full(len(phrases), length, np.int32))]
-    return pa.record_batch(
-        [*same, hashes, pa.array(phrases, pa.binary()).cast(pa.string()), counts.astype(np.int64)],
-        ["lang", "length", "hash", "phrase", "count"],
-    )
+def _rows(
+    hashes: np.ndarray, counts: np.ndarray, lang: str | None = None, length: int | None = None, phrases: list[bytes] | None = None
+) -> pa.RecordBatch:
+    size = len(hashes)
+    text = pa.nulls(size, pa.string()) if phrases is None else pa.array(phrases, pa.binary()).cast(pa.string())
+    same = [pa.repeat(pa.scalar(lang, pa.string()), size), pa.repeat(pa.scalar(length, pa.int32()), size)]
+    return pa.record_batch([*same, hashes, text, counts.astype(np.int64)], ["lang", "length", "hash", "phrase", "count"])
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float = SAMPLE) -> DataFrame:
@@ -154,17 +162,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     proposed = cut_lineage(_sampled(texts, sample, min_count))
-    counts, sieve = _counted(texts, proposed, None)
-    found = new = cut_lineage(counts.where((F.col("count") >= min_count) | (F.col("length") == 0)))
+    found, sieve = None, None
     while True:
-        extensible = new.where(F.col("length").between(1, LONGEST - 1)).select("hash")
-        missed = cut_lineage(extensible.join(proposed, "hash", "left_anti").distinct())
+        counts, sieve = _counted(texts, proposed, sieve)
+        new = cut_lineage(counts.where((F.col("count") >= min_count) | (F.col("length") == 0)))
+        phrases = new.where("length IS NOT NULL").drop("hash")
+        found = phrases if found is None else found.union(phrases)
+        missed = new.where("length IS NULL").select("hash")
         if missed.isEmpty():
-            return found.drop("hash")
+            return found
         proposed = proposed.union(missed)
-        counts, sieve = _counted(texts, proposed, sieve)
-        new = cut_lineage(counts.where(F.col("count") >= min_count))
-        found = found.union(new)
 
 
 def _exact(column: Column | str) -> Column:
