@@ -10,7 +10,8 @@ and cut into compressed blocks.  A sparse directory holds only the first URL of
 each block.  A search looks its URLs up in the directory by halving, opens the
 blocks that can hold them, and reads just those byte ranges of the archives.
 
-An archive folder holds ``records`` (the WARC files) and ``blocks`` (the index).
+An archive folder holds ``records`` (the WARC files), ``blocks`` (the index) and
+``revisited`` (the digests of shared payloads).
 """
 
 import json
@@ -24,11 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readership.llm.shared import shuffle_partitions
-from readership.sources.workspace import cut_lineage
+from readership.sources.workspace import cut_lineage, new_scratch_dir
 
 #: Shorter payloads are always stored, as a record that revisits one would save nothing.
 SHORTEST_REVISITED = 1000
-#: Payload in one archive file, in bytes before compression, give or take a record.
+#: Payload in an archive file, in bytes before compression, if its records are of average length.
 FILE_BYTES = 16_000_000
 #: Captures in an index block, and the most blocks that an index has; blocks grow when it needs more.
 BLOCK_CAPTURES = 3000
@@ -37,14 +38,16 @@ MOST_BLOCKS = 100_000
 _CLOSING = b"\r\n\r\n"
 _READ = 65_536
 _CAPTURE = pa.schema({"url": pa.string(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
-_RECORD = pa.struct(
+#: Records that leave the Python worker together.
+_RECORDS_AT_ONCE = 500
+_RECORD = pa.schema(
     [(name, pa.string()) for name in ("record_id", "url", "record_type", "refers_to", "digest")] + [("payload", pa.binary())]
 )
 
 
 def _member(content: bytes) -> bytes:
     """``content`` as a gzip member, equal for equal contents."""
-    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     return packer.compress(content) + packer.flush()
 
 
@@ -64,17 +67,24 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.concat(host, F.lit(")"), F.regexp_replace(target_uri(url), parts, "")), F.lit(""))
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
+def _sized(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back: Spark then knows its size, and needn't shuffle pages to join a small one."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def with_revisits(pages: DataFrame, folder: str) -> DataFrame:
     """Pages with ``digest`` and, where an equal payload is stored elsewhere, that record's id as ``refers_to``.
 
     ``pages`` has record_id, url and payload.  Of equal payloads of
     ``SHORTEST_REVISITED`` bytes or more the one with the largest id is stored.
-    Rows that share this id, too, are all stored.
+    Rows that share this id, too, are all stored.  ``folder`` gets a table of
+    the payloads that occur more than once.
     """
     digest = F.sha1("payload")
     long_ones = pages.where(F.length("payload") >= SHORTEST_REVISITED).select("record_id", digest.alias("digest"))
     stored = long_ones.groupBy("digest").agg(F.max("record_id").alias("stored"), F.count(F.lit(1)).alias("copies"))
-    stored = cut_lineage(stored.where("copies > 1").drop("copies"))
+    stored = _sized(stored.where("copies > 1").drop("copies"), f"{folder}/revisited")
     known = pages.select("record_id", "url", "payload", digest.alias("digest"))
     joined = known.join(stored, "digest", "left")
     return joined.select(
@@ -124,17 +134,13 @@ def write_archive(pages: DataFrame, folder: str, date: str) -> None:
             rows = zip(*([value.as_py() for value in column] for column in columns))
             yield pa.array([_member(_record(*row, date)) for row in rows], pa.binary())
 
-    files = 1 + (pages.agg(F.sum(F.length("payload"))).first()[0] or 0) // FILE_BYTES
-    records = with_revisits(pages).select(
-        "record_id",
-        "url",
-        record(
-            F.col("record_id").cast("string"), target_uri(F.col("url")), "payload", "digest", F.col("refers_to").cast("string")
-        ).alias("record"),
-    )
+    ids = [F.col(column).cast("string") for column in ("record_id", "refers_to")]
+    records = with_revisits(pages, folder).select(record(ids[0], target_uri(F.col("url")), "payload", "digest", ids[1]).alias("record"))
+    rows, size = pages.agg(F.count(F.lit(1)), F.sum(F.length("payload"))).first()
+    per_file = max(1, FILE_BYTES * rows // max(1, size or 0))
     # The text writer puts the bytes of each row and of the row end into the file as they are.
-    rows = records.repartition(files, "record_id", "url").select(F.col("record").cast("string"))
-    rows.write.option("lineSep", _END.decode("latin-1")).option("encoding", "ISO-8859-1").text(f"{folder}/records")
+    write = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", per_file)
+    write.option("lineSep", _END.decode("latin-1")).option("encoding", "ISO-8859-1").text(f"{folder}/records")
     _write_index(pages.sparkSession, folder)
 
 
@@ -229,25 +235,31 @@ def read_captures(spark: SparkSession, folder: str, captures: DataFrame) -> Data
 
     Ids are text.  A revisit has no payload; the record it refers to has it.
     """
-    ranges = captures.groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("ranges"))
-    read = F.transform("ranges", lambda r: F.substring(F.col("content"), r["offset"].cast("int") + 1, r["length"].cast("int")))
-    records = _files(spark, folder).join(ranges, "file").select(F.explode(read).alias("record"))
-
-    @F.arrow_udf("record_id string, url string, record_type string, refers_to string, digest string, payload binary")
-    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for packed in batches:
-            rows = []
-            for record in packed:
-                fields, payload = _fields(zlib.decompress(record.as_py(), 31))
-                revisit = fields["WARC-Type"] == "revisit"
-                rows.append({
-                    "record_id": fields["WARC-Record-ID"][len("<urn:page:") : -1] or None,
-                    "url": fields.get("WARC-Target-URI"),
-                    "record_type": fields["WARC-Type"],
-                    "refers_to": fields["WARC-Refers-To"][len("<urn:page:") : -1] if revisit else None,
-                    "digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                    "payload": None if revisit else payload,
-                })
-            yield pa.array(rows, _RECORD)
-
-    return records.select(parse("record").alias("found")).select("found.*")
+    ranges = captures.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges"))
+    ranges = _sized(ranges, f"{new_scratch_dir(spark, 'ranges')}/ranges")
+    files = _files(spark, folder).join(ranges, "file").select("content", "ranges")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, ranges in zip(batch.column("content"), batch.column("ranges")):
+                whole, found = memoryview(content.as_buffer()), ranges.as_py()
+                for start in range(0, len(found), _RECORDS_AT_ONCE):
+                    parts = found[start : start + _RECORDS_AT_ONCE]
+                    rows = [_read(whole[part["offset"] : part["offset"] + part["length"]]) for part in parts]
+                    yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _RECORD.types)], schema=_RECORD)
+
+    return files.mapInArrow(read, "record_id string, url string, record_type string, refers_to string, digest string, payload binary")
+
+
+def _read(packed: memoryview) -> tuple:
+    """The columns of ``_RECORD`` from one record's bytes in an archive."""
+    fields, payload = _fields(zlib.decompress(packed, 31))
+    refers_to = fields.get("WARC-Refers-To")
+    return (
+        fields["WARC-Record-ID"][len("<urn:page:") : -1] or None,
+        fields.get("WARC-Target-URI"),
+        fields["WARC-Type"],
+        refers_to and refers_to[len("<urn:page:") : -1],
+        fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        None if refers_to else payload,
+    )
