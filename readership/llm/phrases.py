@@ -16,15 +16,16 @@ the results come from counts of the phrases themselves.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readership.llm.shared import SIEVE_SIZE, WordNumbers, is_in_sieve, mixed, runs_of, sieves_of
+from readership.llm.shared import SIEVE_SIZE, WordNumbers, is_in_sieve, mixed, runs_of, shuffle_partitions, sieves_of
 from readership.sources.workspace import cut_lineage
 
 LONGEST = 4
@@ -39,10 +40,19 @@ SAMPLE = 0.2
 #: Words that a task counts at once before it passes their sums on.
 WORDS_AT_ONCE = 750_000
 
+#: Parts into which hashes are divided to be summed up, for each partition of a shuffle.
+PARTS_PER_PARTITION = 16
+
 #: Stands between two pieces of text; no word can be it, as pieces end at full stops.
 _END = b"."
 _TO_PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
-_COUNTS = "lang string, length int, hash long, phrase string, count long"
+#: One result: a phrase with its count, or the hash of a border phrase.
+_FOUND = "lang string, length int, phrase string, count long, hash long"
+#: What a task passes on: such a count, or those of many hashes packed together.
+_COUNTS = pa.schema(
+    {"part": pa.int64(), "lang": pa.string(), "length": pa.int32(), "phrase": pa.string(), "count": pa.int64()}
+    | {"hashes": pa.binary(), "counts": pa.binary()}
+)
 
 
 def _tokens(text: str) -> list[bytes]:
@@ -79,30 +89,84 @@ class _Phrases:
             self.whole.append(self.whole[-1][:-1] & inside[length - 1 :])
 
     def chosen(self, sieve: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Where proposed phrases start, and where those start whose parts have all been proposed; any word is one."""
+        """Where proposed phrases start, and where those start that proposals admit.
+
+        Any word is admitted, two words if both are proposed, and more if every two neighbours are.
+        """
         if sieve is None:
             none = [np.zeros(len(whole), bool) for whole in self.whole]
             return none, none
         proposed = [whole & is_in_sieve(sieve, hashes) for whole, hashes in zip(self.whole, self.hashes, strict=True)]
-        return proposed, [self.whole[0]] + [
-            whole & parts[:-1] & parts[1:] for whole, parts in zip(self.whole[1:], proposed[:-1], strict=True)
-        ]
+        admitted = [self.whole[0], self.whole[1] & proposed[0][:-1] & proposed[0][1:], proposed[1][:-1] & proposed[1][1:]]
+        for _ in range(3, LONGEST):
+            admitted.append(admitted[-1][:-1] & admitted[-1][1:])
+        return proposed, admitted
 
 
 def _sums(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different hashes at these places, the first place of each and how many it has."""
+    """The different hashes at these places, in order, the first place of each and how many it has."""
     at = np.flatnonzero(at)
     found, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
-    return found.view(np.int64), at[first], count
+    return found, at[first], count
+
 
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of all hashes in which each is summed up; parts are in the hashes' order."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
-def _summed(counts: DataFrame) -> DataFrame:
-    """Counts that tasks have summed up already, so they are shuffled before they are summed again."""
-    keys = [column for column in counts.columns if column != "count"]
-    return counts.repartition("hash").groupBy(*keys).agg(F.sum("count").alias("count"))
 
+def _packed(hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Ordered hashes and their counts, a row for each part.
 
-def _sampled(texts: DataFrame, share: float, min_count: int) -> DataFrame:
+    Hashes are written as differences, their first bytes together, then their
+    second ones and so on, so that the many zeros compress well.
+    """
+    part = _part(hashes, parts)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    rows = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
+        steps = np.diff(hashes[start:end], prepend=np.uint64(0))
+        rows.append((steps.view(np.uint8).reshape(-1, 8).T.tobytes(), counts[start:end].astype(np.uint32).tobytes()))
+    return _batch(part=part[starts], hashes=[row[0] for row in rows], counts=[row[1] for row in rows])
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    steps = [np.frombuffer(row.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for row in rows["hashes"]]
+    counts = [np.frombuffer(row.as_py(), np.uint32) for row in rows["counts"]]
+    return np.concatenate([np.cumsum(step, dtype=np.uint64) for step in steps]), np.concatenate(counts).astype(np.int64)
+
+
+def _batch(**columns) -> pa.RecordBatch:
+    size = len(columns["part"])
+    return pa.record_batch(
+        [pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(size, field.type) for field in _COUNTS],
+        schema=_COUNTS,
+    )
+
+
+def _summed(texts: DataFrame, count: Callable, min_count: int) -> DataFrame:
+    """``_FOUND`` rows with at least ``min_count`` occurrences (and those of length 0), from what ``count`` passes on."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        phrases = rows.filter(pc.is_valid(rows["phrase"])).group_by(["lang", "length", "phrase"]).aggregate([("count", "sum")])
+        phrases = phrases.rename_columns(["lang", "length", "phrase", "count"])
+        phrases = phrases.filter(pc.or_(pc.greater_equal(phrases["count"], min_count), pc.equal(phrases["length"], 0)))
+        phrases = phrases.append_column("hash", pa.nulls(len(phrases), pa.int64()))
+        packed = rows.filter(pc.is_valid(rows["hashes"]))
+        if not len(packed):
+            return phrases
+        hashes, counts = _unpacked(packed)
+        order = np.argsort(hashes)
+        hashes, first = np.unique(hashes[order], return_index=True)
+        hashes = hashes[np.add.reduceat(counts[order], first) >= min_count].view(np.int64)
+        nulls = [pa.nulls(len(hashes), field.type) for field in phrases.schema][:-1]
+        return pa.concat_tables([phrases, pa.table([*nulls, pa.array(hashes)], schema=phrases.schema)])
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in zip(_COUNTS.names, ["long", "string", "int", "string", "long", "binary", "binary"]))
+    return texts.mapInArrow(count, fields).groupBy("part").applyInArrow(add, _FOUND)
+
+
+def _sampled(texts: DataFrame, share: float, min_count: int, parts: int) -> DataFrame:
     """(hash) of the phrases that a sample proposes; two thirds of the expected count are enough."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,17 +175,17 @@ def _sampled(texts: DataFrame, share: float, min_count: int) -> DataFrame:
             phrases = _Phrases(lang, tokens, numbers)
             for hashes, whole in zip(phrases.hashes, phrases.whole, strict=True):
                 found, _, counts = _sums(hashes, whole)
-                yield pa.record_batch([found, counts], ["hash", "count"])
+                yield _packed(found, counts, parts)
 
-    counts = _summed(texts.sample(share, seed=1).mapInArrow(count, "hash long, count long"))
-    return counts.where(F.col("count") >= max(2, int(share * min_count * 2 / 3))).select("hash")
+    return _summed(texts.sample(share, seed=1), count, max(2, int(share * min_count * 2 / 3))).select("hash")
 
 
-def _counted(texts: DataFrame, proposed: DataFrame, before: np.ndarray | None) -> tuple[DataFrame, np.ndarray]:
-    """Counts of the phrases that were not proposed ``before`` and are now, and of the border's gain; the new sieve.
+def _counted(
+    texts: DataFrame, proposed: DataFrame, before: np.ndarray | None, min_count: int, parts: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Frequent phrases among those proposed now and not ``before``, and in the border's gain; the new sieve.
 
-    A border row has only hash and count.  The first pass adds a row of length
-    0 with the number of all words of a language.
+    The first pass adds a row of length 0 with the number of all words of a language.
     """
     now = sieves_of(proposed.withColumn("all", F.lit(0)), "all").get(0, np.zeros(SIEVE_SIZE // 8, np.uint8))
     shared = texts.sparkSession.sparkContext.broadcast((now, before))
@@ -132,24 +196,17 @@ def _counted(texts: DataFrame, proposed: DataFrame, before: np.ndarray | None) -
         for lang, tokens in _groups(batches):
             phrases = _Phrases(lang, tokens, numbers)
             if before is None:
-                yield _rows(np.zeros(1, np.int64), np.array([phrases.whole[0].sum()]), lang, 0, [b""])
+                yield _batch(part=[0], lang=[lang], length=[0], phrase=[""], count=[phrases.whole[0].sum()])
             places = zip(phrases.hashes, *phrases.chosen(now), *phrases.chosen(before), strict=True)
             for length, (hashes, counted, admitted, counted_before, admitted_before) in enumerate(places, 1):
                 found, first, counts = _sums(hashes, counted & ~counted_before)
-                yield _rows(found, counts, lang, length, [b" ".join(tokens[i : i + length]) for i in first.tolist()])
+                texts = [b" ".join(tokens[i : i + length]) for i in first.tolist()]
+                same = {"lang": [lang] * len(found), "length": [length] * len(found)}
+                yield _batch(part=_part(found, parts), phrase=texts, count=counts, **same)
                 found, _, counts = _sums(hashes, admitted & ~counted & ~admitted_before)
-                yield _rows(found, counts)
-
-    return _summed(texts.mapInArrow(count, _COUNTS)), now
-
+                yield _packed(found, counts, parts)
 
-def _rows(
-    hashes: np.ndarray, counts: np.ndarray, lang: str | None = None, length: int | None = None, phrases: list[bytes] | None = None
-) -> pa.RecordBatch:
-    size = len(hashes)
-    text = pa.nulls(size, pa.string()) if phrases is None else pa.array(phrases, pa.binary()).cast(pa.string())
-    same = [pa.repeat(pa.scalar(lang, pa.string()), size), pa.repeat(pa.scalar(length, pa.int32()), size)]
-    return pa.record_batch([*same, hashes, text, counts.astype(np.int64)], ["lang", "length", "hash", "phrase", "count"])
+    return _summed(texts, count, min_count), now
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float = SAMPLE) -> DataFrame:
@@ -161,14 +218,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
     the first full pass finds, not what is found in the end.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    proposed = cut_lineage(_sampled(texts, sample, min_count))
+    parts = PARTS_PER_PARTITION * shuffle_partitions(texts)
+    proposed = cut_lineage(_sampled(texts, sample, min_count, parts))
     found, sieve = None, None
     while True:
-        counts, sieve = _counted(texts, proposed, sieve)
-        new = cut_lineage(counts.where((F.col("count") >= min_count) | (F.col("length") == 0)))
-        phrases = new.where("length IS NOT NULL").drop("hash")
+        counts, sieve = _counted(texts, proposed, sieve, min_count, parts)
+        new = cut_lineage(counts)
+        phrases = new.where("hash IS NULL").drop("hash")
         found = phrases if found is None else found.union(phrases)
-        missed = new.where("length IS NULL").select("hash")
+        missed = new.where("hash IS NOT NULL").select("hash")
         if missed.isEmpty():
             return found
         proposed = proposed.union(missed)
