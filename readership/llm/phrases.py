@@ -2,8 +2,8 @@
 
 Only phrases that occur often enough are of interest, and every part of a
 frequent phrase is frequent too.  Toivonen's way of finding them needs few
-passes over the corpus.  A sample proposes phrases, with a lower demand for
-its size.  One full pass then counts every proposed phrase and the proposals'
+passes over the corpus.  A sample proposes phrases, with a lower demand that
+fits its size.  One full pass then counts every proposed phrase and the proposals'
 negative border: the phrases that were not proposed though all their parts
 were.  If one of the border is frequent, the proposals were incomplete; it joins
 them, and another pass counts it and what the border gains.  The passes end
@@ -167,7 +167,7 @@ def _summed(texts: DataFrame, count: Callable, min_count: int) -> DataFrame:
 
 
 def _sampled(texts: DataFrame, share: float, min_count: int, parts: int) -> DataFrame:
-    """(hash) of the phrases that a sample proposes; two thirds of the expected count are enough."""
+    """(hash) of the phrases that a sample proposes: those with their share of ``min_count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
@@ -177,7 +177,7 @@ def _sampled(texts: DataFrame, share: float, min_count: int, parts: int) -> Data
                 found, _, counts = _sums(hashes, whole)
                 yield _packed(found, counts, parts)
 
-    return _summed(texts.sample(share, seed=1), count, max(2, int(share * min_count * 2 / 3))).select("hash")
+    return _summed(texts.sample(share, seed=1), count, max(2, int(share * min_count))).select("hash")
 
 
 def _counted(
