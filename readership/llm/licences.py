@@ -1,14 +1,17 @@
 """Licence notices and identifier tags in texts, and what they permit.
 
 One Aho-Corasick automaton finds every notice phrase and every
-``SPDX-License-Identifier`` tag in a single pass over a text's words.  The
-expression behind a tag (``MIT OR GPL-3.0-only WITH Classpath-exception-2.0``)
-goes through a shunting-yard parser: ``with`` binds tightest, then ``and``,
-then ``or``.
+``SPDX-License-Identifier`` tag in a single pass over a text's words.  A notice
+inside a longer one, such as "Creative Commons Attribution" before
+"NonCommercial", tells nothing of its own, and neither does a denied one ("not
+in the public domain").  The expression behind a tag (``MIT OR GPL-3.0-only
+WITH Classpath-exception-2.0``) goes through a shunting-yard parser: ``with``
+binds tightest, then ``and``, then ``or``.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import ahocorasick
 import pandas as pd
@@ -27,13 +30,31 @@ MORE_PHRASES = {
     "bsd license": "bsd",
     "bsd 2 clause": "bsd",
     "bsd 3 clause": "bsd",
-    "creative commons attribution": "cc-by",
     "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
     "cc0": "cc0",
     "public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 
+#: What may follow "Creative Commons Attribution", and what that adds to the label.
+NON_COMMERCIAL = {"": "", " noncommercial": "-nc", " non commercial": "-nc"}
+CHANGES = {
+    "": "",
+    " sharealike": "-sa",
+    " share alike": "-sa",
+    " noderivatives": "-nd",
+    " no derivatives": "-nd",
+    " noderivs": "-nd",
+    " no derivs": "-nd",
+}
+MORE_PHRASES |= {
+    f"creative commons attribution{use}{changes}": f"cc-by{NON_COMMERCIAL[use]}{CHANGES[changes]}"
+    for use, changes in product(NON_COMMERCIAL, CHANGES)
+}
+
 #: How freely a text under the licence may be reused, from 0 (not at all) to 1 (for anything).
 FREEDOM = {
     "mit": 1.0,
@@ -47,15 +68,27 @@ FREEDOM = {
     "cc-by-sa": 0.5,
     "gpl": 0.4,
     "agpl": 0.3,
+    "cc-by-nd": 0.3,
     "cc-by-nc": 0.1,
+    "cc-by-nc-sa": 0.1,
+    "cc-by-nc-nd": 0.05,
     "all-rights-reserved": 0.0,
 }
 UNKNOWN_FREEDOM = 0.2
 
 TAG = "spdx license identifier"
 _TAG_LINE = re.compile(r"(?i)spdx-license-identifier\s*:[ \t]*([^\r\n]*)")
-_TOKEN = re.compile(r"[()]|[0-9A-Za-z][0-9A-Za-z.+:-]*")
+_TOKEN = re.compile(r"[ \t]*([()]|[0-9A-Za-z](?:[0-9A-Za-z.+:-]*[0-9A-Za-z+])?)")
 _BINDING = {"or": 1, "and": 2, "with": 3}
+#: What follows a licence's name in an identifier: a version and what else tells it apart.
+_VERSION = re.compile(r"(?:[-.]?v?[0-9].*|\+)?")
+#: A denial that ends right before a notice, over at most eight linking words.
+_DENIED = re.compile(
+    r" (?:not|never|nor|no longer)(?: (?:a|available|been|by|covered|distributed|in|into|licensed|of|part|placed|published"
+    r"|released|the|under|yet)){0,8} $"
+)
+#: No denial is longer.
+_DENIAL_SIZE = 120
 
 #: White space for every ASCII character but digits and letters, which become lower case.
 _TO_WORDS = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
@@ -68,8 +101,36 @@ def words_of(text: str | None) -> list[bytes]:
 def label_of(identifier: str) -> str:
     """The label for a licence identifier such as ``GPL-3.0-or-later``; unknown ones keep their own name."""
     name = identifier.lower()
-    known = sorted((label for label in FREEDOM if name.startswith(label)), key=len)
-    return known[-1] if known else name
+    known = [label for label in FREEDOM if name.startswith(label) and _VERSION.fullmatch(name, len(label))]
+    return max(known, key=len, default=name)
+
+
+def expression_in(line: str) -> str:
+    """What of a tag's line belongs to its expression, which ends where no further part of one can follow.
+
+    An ordinary word after an operator makes that operator part of a sentence:
+    ``MIT and more`` is read as ``MIT``.
+    """
+    end = complete = depth = 0
+    operand_next = True
+    while found := _TOKEN.match(line, end):
+        word = found[1].lower()
+        if operand_next:
+            if word in _BINDING or word == ")":
+                return line
+            if word != "(" and found[1].isalpha() and found[1].islower() and label_of(word) not in FREEDOM:
+                return line[:complete]
+            depth += word == "("
+            operand_next = word == "("
+        elif word in _BINDING:
+            operand_next = True
+        elif word == ")" and depth:
+            depth -= 1
+        else:
+            break
+        end = found.end()
+        complete = complete if operand_next else end
+    return line[:end]
 
 
 def parse_expression(expression: str) -> list[str] | None:
@@ -133,22 +194,28 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     """The fields of ``RESULT`` for one text."""
     words = words_of(text)
     line = f" {b' '.join(words).decode()} "
-    places, labels, grants, tagged = [], set(), [], False
+    places, labels, grants, tagged, notices = [], set(), [], False, []
     word, seen = 0, 0
     for end, phrase in automaton.iter(line):
         start = end - len(phrase) - 1
         if phrase == TAG:
             tagged = True
             continue
-        label = BASE_PHRASES.get(phrase) or MORE_PHRASES[phrase]
-        labels.add(label)
-        grants.append(FREEDOM[label])
+        notices.append((start, -end, phrase))
         if phrase in BASE_PHRASES:
+            labels.add(BASE_PHRASES[phrase])
             word += line.count(" ", seen, start) - line.count(" ", start, seen)
             seen = start
-            places.append((word, label))
-    for expression in _TAG_LINE.findall(text) if tagged else ():
-        if postfix := parse_expression(expression):
+            places.append((word, BASE_PHRASES[phrase]))
+    reached = 0
+    for start, end, phrase in sorted(notices):
+        if -end > reached and not _DENIED.search(line[max(0, start - _DENIAL_SIZE) : start + 1]):
+            label = BASE_PHRASES.get(phrase) or MORE_PHRASES[phrase]
+            labels.add(label)
+            grants.append(FREEDOM[label])
+        reached = max(reached, -end)
+    for tag_line in _TAG_LINE.findall(text) if tagged else ():
+        if postfix := parse_expression(expression_in(tag_line)):
             granted, named = evaluate(postfix)
             grants.append(granted)
             labels |= named
@@ -170,7 +237,8 @@ def licence_notices(text: Column) -> Column:
     ASCII, in lower case.  ``n_base`` counts all places of the base phrases,
     ``first_word`` and ``last_word`` are the word numbers (from 0) of the
     first and last such place, or null.  ``labels`` adds the further notices
-    and tagged expressions; a malformed expression adds nothing.  ``score`` is
+    and tagged expressions; a malformed expression adds nothing, and neither
+    does a denied notice, though a base phrase in it still counts as one.  ``score`` is
     the freedom that all notices together leave; 0 without any notice, since
     nothing is then permitted.  A null text counts as empty.
     """

@@ -11,6 +11,7 @@ column functions in a single pass, without joining or regrouping the rows, so
 a site that owns a third of all addresses is no heavier than any other.
 """
 
+import csv
 import json
 import re
 import string
@@ -40,16 +41,38 @@ def site_rule(site: str, verdict: str) -> Rule:
     return Rule(site, verdict, pattern, tuple(filter(None, whole)), True)
 
 
-def word_rule(word: str, verdict: str) -> Rule:
-    """A pattern for a word, or words with a hyphen between, anywhere in the address."""
-    pattern = f"(?i)(?:^|[^0-9a-z]){re.escape(word)}(?:[^0-9a-z]|$)"
+def word_rule(word: str, verdict: str, within: str = "address") -> Rule:
+    """A pattern for a word, or words with a hyphen between: ``within`` the host, the path or the whole address."""
+    before = {"host": "^(?:[^/]*[^0-9a-z/])?", "path": "^[^/]*/(?:.*[^0-9a-z])?", "address": "(?:^|[^0-9a-z])"}[within]
+    pattern = f"(?is){before}{re.escape(word)}(?:[^0-9a-z]|$)"
     return Rule(word, verdict, pattern, tuple(re.split(BREAKS, word)), False)
 
 
-#: Words that mark link farms, gambling, pill shops, trackers and adult sites in an address.
+def rules_in(table: str) -> list[Rule]:
+    """The rules of a CSV text with the columns ``rule``, ``verdict`` and ``applies_to``.
+
+    ``applies_to`` is ``site`` for rules such as ``example.net/en/``; for words
+    it is ``host``, ``path`` or ``address``.
+    """
+    rows = csv.DictReader(table.splitlines())
+    return [
+        site_rule(row["rule"], row["verdict"])
+        if row["applies_to"] == "site"
+        else word_rule(row["rule"], row["verdict"], row["applies_to"])
+        for row in rows
+    ]
+
+
+#: Words that mark link farms, gambling, pill shops and adult sites in a host's name.  In a path they may name a topic.
+BLOCKED_IN_HOST = ("casino", "pills", "jackpot", "adult")
+#: Words that mark such sites and trackers anywhere in an address.
 BLOCKED_WORDS = (
-    "casino", "pills", "viagra", "free-bets", "spam-farm", "ads-track", "jackpot", "payday-loans",
-    "adult", "adults-only", "porn", "porno", "pornhub", "xvideos", "xnxx", "xhamster", "xxx", "nsfw", "hentai", "sex-cams",
+    "viagra", "free-bets", "spam-farm", "ads-track", "payday-loans",
+    "adults-only", "porn", "porno", "pornhub", "xvideos", "xnxx", "xhamster", "xxx", "nsfw", "hentai", "sex-cams",
+)
+WORD_RULES = (
+    *(word_rule(word, "block", "host") for word in BLOCKED_IN_HOST),
+    *(word_rule(word, "block") for word in BLOCKED_WORDS),
 )
 
 

@@ -25,19 +25,33 @@ def test_site_rules_and_word_patterns(spark):
         ("http://free.porn.example.org/", ("free.porn.example.org", "/", None, "block", "porn")),
         ("http://a.com/xxx/1", ("a.com", "/xxx/1", None, "block", "xxx")),
         ("http://adulthood.com/", ("adulthood.com", "/", None, "allow", None)),
+        ("http://a.com/en/casino-royale", ("a.com", "/en/casino-royale", None, "allow", None)),
+        ("http://a.com/en/viagra", ("a.com", "/en/viagra", None, "block", "viagra")),
         ("x://a?b://c.net/", ("a", "", None, "allow", None)),
         ("x\n://\nÄ.net/\n", ("\nÄ.net", "/\n", "net/", "block", None)),
         ("example.net/en/", ("", "", None, "allow", None)),
         ("", ("", "", None, "allow", None)),
         (None, ("", "", None, "allow", None)),
     ]
-    rules = [*queries.SITE_RULES, *(urls.word_rule(word, "block") for word in urls.BLOCKED_WORDS)]
+    rules = [*queries.SITE_RULES, *urls.WORD_RULES]
     addresses = [url for url, _ in cases] * 2
     assert _verdicts(spark, addresses, rules) == [result for _, result in cases] * 2
     assert _verdicts(spark, ["http://a/"], [], default="block") == [("a", "/", None, "block", None)]
     assert _verdicts(spark, [], rules) == []
 
 
+def test_rules_from_a_table_apply_where_they_say(spark):
+    table = "rule,verdict,applies_to\nexample.org/,allow,site\nshop,block,host\ncart,block,path\nsale,block,address\n"
+    places = {
+        "http://shop.com/a": "shop", "http://my-shop.com": "shop", "http://a.com/shop": None, "http://shop.example.org/": None,
+        "http://cart.com/a": None, "http://a.com/x/Cart": "cart", "http://a.com/a-cart/b": "cart", "http://a.com/carts": None,
+        "http://sale.com": "sale", "http://a.com/sale": "sale",
+    }
+    found = _verdicts(spark, places, urls.rules_in(table))
+    assert [row[4] for row in found] == list(places.values())
+    assert all((row[3] == "block") == (row[4] is not None) for row in found)
+
+
 def test_longest_rule_wins_as_by_checking_every_rule(spark):
     rng = random.Random(8)
     hosts = ["a", "b.a", "c", "a.c", "b.a.c"]
@@ -148,6 +162,28 @@ def test_licence_places_match_a_word_by_word_search(spark):
         assert row[:4] == (len(found), len(places), min(places, default=None), max(places, default=None))
 
 
+def test_related_licences_and_denials_are_told_apart(spark):
+    cases = {
+        "SPDX-License-Identifier: CC-BY-ND-4.0": ("cc-by-nd", 0.3),
+        "Creative Commons Attribution-NonCommercial 4.0": ("cc-by-nc", 0.1),
+        "Creative Commons Attribution Non-Commercial No Derivatives": ("cc-by-nc-nd", 0.05),
+        "Creative Commons Attribution 4.0": ("cc-by", 0.9),
+        "CC BY-NC-SA": ("cc-by-nc,cc-by-nc-sa", 0.1),
+        "SPDX-License-Identifier: MIT This file is part of it": ("mit", 1.0),
+        "SPDX-License-Identifier: MIT and more of it": ("mit", 1.0),
+        "# SPDX-License-Identifier: GPL-2.0+ OR MIT. See there": ("gpl,mit", 1.0),
+        "(SPDX-License-Identifier: (MIT AND MPL-2.0))": ("mit,mpl", 0.6),
+        "SPDX-License-Identifier: see the file": ("", 0.0),
+        "SPDX-License-Identifier: MITNFA": ("mitnfa", 0.2),
+        "Not in the public domain": ("", 0.0),
+        "It is in the public domain": ("public-domain", 1.0),
+        "It is not released under the MIT license": ("mit", 0.0),
+        "If not, see the GNU General Public License": ("gpl", 0.4),
+        "word " * 300_000 + "all rights reserved": ("all-rights-reserved", 0.0),
+    }
+    assert [(row[5], row[6]) for row in _licence_rows(spark, list(cases))] == list(cases.values())
+
+
 def test_licence_expressions():
     assert licences.parse_expression("a or b and c with d") == ["a", "b", "c", "d", "with", "and", "or"]
     assert licences.evaluate(licences.parse_expression("GPL-3.0 AND (MIT OR CC-BY-NC-4.0)")) == (0.4, {"gpl", "mit", "cc-by-nc"})
