@@ -3,8 +3,9 @@
 Seed: every window of ``length`` words holds a winnowed anchor, the smallest
 hash of the seven-word runs inside it.  Equal windows have equal anchors, so
 only anchors that several documents share can lead to a repeat.  Extend: around
-each shared anchor the windows to both sides are compared.  A repeat reaches as
-far as they stay equal, and overlapping windows join into maximal repeats.
+each shared anchor the windows to both sides are compared, by a hash of their
+own beside the anchor's.  A repeat reaches as far as they stay equal, and
+overlapping windows join into maximal repeats.
 
 Documents are dealt into blocks.  A block sends each anchor or window once,
 however many of its documents hold it, and is told which of them also stand
@@ -25,8 +26,9 @@ from readership.llm.shared import WordNumbers, free_name, runs_of, shuffle_parti
 
 LENGTH = 13
 SEED = 7
-#: Documents in a block; blocks whose hashes one part compares, which bounds a task's memory.
-BLOCK, BLOCKS_PER_PART = 1_000, 4
+#: Documents in a block, and bytes of their texts, on average; blocks whose hashes one part compares.  They bound a
+#: task's memory.
+BLOCK, BLOCK_BYTES, BLOCKS_PER_PART = 1_000, 4 << 20, 4
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LAST = np.iinfo(np.int64).max
@@ -57,25 +59,41 @@ class Windows:
         )
 
 
-def _firsts(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct hash, sorted, with its smallest and greatest doc_id."""
-    order = np.lexsort((doc_ids, hashes))
-    hashes, doc_ids = hashes[order], doc_ids[order]
-    border = np.flatnonzero(np.diff(hashes)) + 1
-    starts, ends = np.concatenate([[0], border]), np.concatenate([border, [len(hashes)]])
-    starts = starts[: len(hashes)]
-    return hashes[starts], doc_ids[starts], doc_ids[ends[: len(starts)] - 1]
+class Firsts:
+    """Each distinct pair of a hash and its check, sorted, with its smallest and greatest doc_id."""
+
+    def __init__(self, hashes: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray):
+        order = np.lexsort((doc_ids, checks, hashes))
+        hashes, checks, doc_ids = hashes[order], checks[order], doc_ids[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+        self.hash, self.check, self.first = hashes[new], checks[new], doc_ids[new]
+        self.last = doc_ids[np.append(new[1:], True)] if len(order) else doc_ids
+        #: For each pair given, the place of its distinct one.
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.cumsum(new) - 1
 
 
 def _numbers(column: pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _isin(hashes: np.ndarray, sorted_hashes: np.ndarray) -> np.ndarray:
-    if not len(sorted_hashes):
-        return np.zeros(len(hashes), bool)
-    place = np.searchsorted(sorted_hashes, hashes)
-    return sorted_hashes[np.minimum(place, len(sorted_hashes) - 1)] == hashes
+def _isin(hashes: np.ndarray, checks: np.ndarray, wanted: Firsts) -> np.ndarray:
+    """For each pair, whether it is among the wanted ones; different checks may share a hash."""
+    found = np.zeros(len(hashes), bool)
+    place = np.searchsorted(wanted.hash, hashes)
+    rows = np.arange(len(hashes))
+    while len(rows := rows[place[rows] < len(wanted.hash)]):
+        rows = rows[wanted.hash[place[rows]] == hashes[rows]]
+        found[rows] |= wanted.check[place[rows]] == checks[rows]
+        place[rows] += 1
+    return found
+
+
+def blocks_for(docs: DataFrame) -> int:
+    """How many blocks keep both the number of documents and the length of their texts in bounds."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, -(-rows // BLOCK), -(-(size or 0) // BLOCK_BYTES))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -93,41 +111,50 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed")
     block, part = free_name(docs, "block"), "part"
-    blocks = max(1, -(-docs.count() // BLOCK))
+    blocks = blocks_for(docs)
     parts = max(shuffle_partitions(docs), blocks // BLOCKS_PER_PART)
-    dealt = docs.withColumn(block, F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    dealt = docs.withColumn(block, F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
     def windows_in(table: pa.Table) -> Windows:
         doc_ids = table["doc_id"].combine_chunks().cast(pa.int64()).fill_null(_LAST).to_numpy()
         return Windows(table["text"].to_pylist(), doc_ids, length)
 
-    def sent(table: pa.Table, hashes: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
+    def sent(table: pa.Table, hashes: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
         """The distinct hashes, a row for each part they belong to."""
-        hashes, first, last = _firsts(hashes, doc_ids)
-        to = (hashes % np.uint64(parts)).astype(np.int64)
+        found = Firsts(hashes, checks, doc_ids)
+        to = (found.hash % np.uint64(parts)).astype(np.int64)
         order = np.argsort(to, kind="stable")
-        border = np.searchsorted(to[order], np.arange(parts + 1))
-        rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(border[:-1], border[1:], strict=True)) if a < b]
+        reached, starts = np.unique(to[order], return_index=True)
+        rows = np.split(order, starts[1:]) if len(order) else []
         return pa.table(
             {
-                part: pa.array([p for p, _ in rows], pa.int64()),
+                part: pa.array(reached, pa.int64()),
                 "block": pa.array([table[block][0].as_py()] * len(rows), pa.int64()),
-                "hashes": pa.array([hashes[x].tobytes() for _, x in rows], pa.binary()),
-                "first": pa.array([first[x].tobytes() for _, x in rows], pa.binary()),
-                "several": pa.array([(first[x] < last[x]).tobytes() for _, x in rows], pa.binary()),
+                "hashes": pa.array([found.hash[x].tobytes() for x in rows], pa.binary()),
+                "checks": pa.array([found.check[x].tobytes() if checks.any() else b"" for x in rows], pa.binary()),
+                "first": pa.array([found.first[x].tobytes() for x in rows], pa.binary()),
+                "several": pa.array([(found.first[x] < found.last[x]).tobytes() for x in rows], pa.binary()),
             }
         )
 
     def received(table: pa.Table, chosen: np.ndarray) -> pa.Table:
         """The chosen ones of a part's hashes, sent back to the blocks they came from."""
         ends = np.cumsum([len(x) // 8 for x in table["hashes"].to_pylist()])
-        hashes = _numbers(table["hashes"])
-        kept = [hashes[a:b][chosen[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-        return pa.table({"block": table["block"], "hashes": pa.array(kept, pa.binary())})
+        borders = list(zip([0, *ends[:-1]], ends, strict=True))
+
+        def kept(name: str) -> pa.Array:
+            numbers = _numbers(table[name])
+            return pa.array([numbers[a:b][chosen[a:b]].tobytes() if len(numbers) else b"" for a, b in borders], pa.binary())
+
+        return pa.table({"block": table["block"], "hashes": kept("hashes"), "checks": kept("checks")})
+
+    def returned(back: pa.Table) -> Firsts:
+        hashes, checks = _numbers(back["hashes"]), _numbers(back["checks"])
+        return Firsts(hashes, checks if len(checks) else np.zeros_like(hashes), np.zeros(len(hashes), np.int64))
 
     def anchors(table: pa.Table) -> pa.Table:
         windows = windows_in(table)
-        return sent(table, windows.anchor, windows.doc_id)
+        return sent(table, windows.anchor, np.zeros_like(windows.anchor), windows.doc_id)
 
     def shared(table: pa.Table) -> pa.Table:
         hashes, several = _numbers(table["hashes"]), _numbers(table["several"], bool)
@@ -138,19 +165,19 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def extended(back: pa.Table, table: pa.Table) -> pa.Table:
         windows = windows_in(table)
-        windows.keep(_isin(windows.anchor, np.sort(_numbers(back["hashes"]))))
-        return sent(table, windows.hash, windows.doc_id) if len(table) else empty
+        windows.keep(_isin(windows.anchor, np.zeros_like(windows.anchor), returned(back)))
+        return sent(table, windows.hash, windows.anchor, windows.doc_id) if len(table) else empty
 
     def repeated(table: pa.Table) -> pa.Table:
-        hashes, first = _numbers(table["hashes"]), _numbers(table["first"], np.int64)
-        distinct, smallest, _ = _firsts(hashes, first)
-        return received(table, smallest[np.searchsorted(distinct, hashes)] < first)
+        first = _numbers(table["first"], np.int64)
+        found = Firsts(_numbers(table["hashes"]), _numbers(table["checks"]), first)
+        return received(table, found.first[found.place] < first)
 
     def cut(back: pa.Table, table: pa.Table) -> pa.Table:
         windows = windows_in(table)
-        distinct, first, _ = _firsts(windows.hash, windows.doc_id)
-        repeat = _isin(windows.hash, np.sort(_numbers(back["hashes"])))
-        repeat |= first[np.searchsorted(distinct, windows.hash)] < windows.doc_id
+        found = Firsts(windows.hash, windows.anchor, windows.doc_id)
+        repeat = _isin(windows.hash, windows.anchor, returned(back))
+        repeat |= found.first[found.place] < windows.doc_id
         starts = windows.start[repeat]
         edge = np.zeros(windows.sizes.sum() + 1, np.int64)
         edge[starts] += 1
@@ -162,9 +189,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         table = table.append_column("n_removed", pa.array([int(gone.sum()) for gone in removed], pa.int64()))
         return table.drop_columns([block])
 
-    sending = f"{part} long, block long, hashes binary, first binary, several binary"
-    empty = pa.table({name: [] for name in (part, "block", "hashes", "first", "several")})
-    returning = "block long, hashes binary"
+    sending = f"{part} long, block long, hashes binary, checks binary, first binary, several binary"
+    empty = pa.table({name: [] for name in (part, "block", "hashes", "checks", "first", "several")})
+    returning = "block long, hashes binary, checks binary"
 
     def with_texts(back: DataFrame, then: Callable, schema: str | T.StructType) -> DataFrame:
         return back.groupBy("block").cogroup(texts.groupBy(block)).applyInArrow(then, schema)

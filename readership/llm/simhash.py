@@ -11,8 +11,10 @@ differ in 3 bits, though, one half differs in at most 1.  So there is a tree
 for each half, with r = 1, where few lie on the border, and the full distance
 is checked in the leaves.
 
-The upper part of each tree is grown on a bounded sample and deals all
-fingerprints into shards; the task that holds a shard grows the tree on.
+The upper part of each tree is grown on a sample and deals all fingerprints into
+shards; the task that holds a shard grows the tree on.  The sample is a small,
+fixed share of the fingerprints, so that more of them make more shards and not
+larger ones.
 """
 
 from collections.abc import Iterator
@@ -33,8 +35,8 @@ SHINGLE = 3
 MAX_BITS = 3
 HASH_SEED = 42
 
-#: Fingerprints that the upper part of the trees is grown on.
-SAMPLE = 8_192
+#: Fingerprints that the upper part of the trees is grown on: about so many, and one of every so many where that is more.
+SAMPLE, SAMPLE_STEP = 8_192, 16_384
 #: Sampled fingerprints in a shard; fingerprints in a leaf.
 SHARD, LEAF = 32, 256
 #: Entries of a table of distances at once.
@@ -124,6 +126,15 @@ def _halves(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (fingerprints >> np.uint64(32)).astype(np.uint32), fingerprints.astype(np.uint32)
 
 
+def shard_trees(fingerprints: DataFrame, max_bits: int) -> list[tuple | int]:
+    """The upper parts of both halves' trees; their leaves are the shards."""
+    step = max(1, min(SAMPLE_STEP, fingerprints.count() // SAMPLE))
+    sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(step)) == 0)
+    sample = sample.orderBy(F.xxhash64("fingerprint")).toPandas()["fingerprint"]
+    numbers = iter(range(1 << 40))
+    return [grow(half, max_bits // 2, SHARD, numbers) for half in _halves(sample.to_numpy(np.int64).view(np.uint64))]
+
+
 def close_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(high, low): links that connect all fingerprints at most ``max_bits`` apart.
 
@@ -131,10 +142,7 @@ def close_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     shard returns a tree of links for each group it finds, not all its pairs.
     """
     reach = max_bits // 2
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"]
-    sampled = _halves(sample.to_numpy(np.int64).view(np.uint64))
-    numbers = iter(range(1 << 40))
-    trees = [grow(half, reach, SHARD, numbers) for half in sampled]
+    trees = shard_trees(fingerprints, max_bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -92,3 +92,19 @@ def test_close_groups_join_across_steps(monkeypatch):
     monkeypatch.setattr(simhash, "DISTANCES", 1)
     values = np.array([0b0000, 0b1111 << 8, 0b0001, 0b0111, 0b0111 << 8], np.uint64)
     assert simhash.close_groups(values, 1).tolist() == [0, 1, 0, 3, 1]
+
+
+def _largest_shard(spark, values):
+    df = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
+    trees = simhash.shard_trees(df, 3)
+    halves = zip(trees, simhash._halves(values), strict=True)
+    return max(len(rows) for tree, half in halves for _, rows in simhash.leaves(tree, half, np.arange(len(values)), 1))
+
+
+def test_shards_become_more_and_not_larger(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SAMPLE", 64)
+    monkeypatch.setattr(simhash, "SAMPLE_STEP", 8)
+    rng = np.random.default_rng(13)
+    values = np.unique(rng.integers(0, 2**64, 32_000, np.uint64))
+    small, large = _largest_shard(spark, values[::16]), _largest_shard(spark, values)
+    assert large < 4 * small < 2_000

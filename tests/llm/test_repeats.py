@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from readership.llm import repeats
 
 
@@ -47,3 +49,28 @@ def test_texts_without_repeats_stay_as_they_are(spark):
     assert found == {2: text, 3: "new start  end", None: ""}
     assert repeats.without_repeats(df.limit(0)).count() == 0
     assert repeats.without_repeats(df.where("text IS NULL OR length(text) < 9")).count() == 0
+
+
+def test_blocks_follow_the_length_of_texts_and_rows_without_id_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 100_000)
+    rng = random.Random(12)
+    shared = " ".join(f"s{n}" for n in range(20))
+    long = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(40_000)) + " " + shared) for i in range(6)]
+    unnamed = [(None, f"n{i} " * 20 + shared) for i in range(3000)]
+    df = spark.createDataFrame(long + unnamed, "doc_id long, text string")
+    assert repeats.blocks_for(df) > 15 and repeats.blocks_for(df.limit(0)) == 1
+    found = repeats.without_repeats(df).groupBy("doc_id", "n_removed").count().collect()
+    # "n7 n7 ..." repeats within its own text only, which removes nothing.
+    assert {tuple(row) for row in found} == {(0, 0, 1), *((i, 20, 1) for i in range(1, 6)), (None, 20, 3000)}
+
+
+def test_windows_with_the_same_hash_are_told_apart_by_their_anchors(spark, monkeypatch):
+    runs_of = repeats.runs_of
+    # Hashes of one bit make nearly all windows look alike.
+    monkeypatch.setattr(repeats, "runs_of", lambda words, n: runs_of(words, n) % np.uint64(2) if n == 13 else runs_of(words, n))
+    pairs = repeats.Firsts(*(np.array(x, np.uint64) for x in ([5, 5, 7], [1, 2, 1])), np.array([3, 4, 5]))
+    asked = [np.array(x, np.uint64) for x in ([5, 5, 5, 7, 7, 9], [1, 2, 3, 1, 2, 1])]
+    assert repeats._isin(*asked, pairs).tolist() == [True, True, False, True, False, False]
+    windows = repeats.Windows([" ".join(map(str, range(40))), " ".join(map(str, range(100, 140)))], np.array([1, 2]), 13)
+    found = repeats.Firsts(windows.hash, windows.anchor, windows.doc_id)
+    assert len(np.unique(windows.hash)) == 2 and (found.first == found.last).all()
