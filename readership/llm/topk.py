@@ -10,7 +10,9 @@ product that the remaining lengths allow.  A low one prunes by length alone.
 Candidates that survive are verified by their full products.
 
 The queries are a stated set.  They meet the candidates block by block, so a
-task holds one block of queries and one cell at a time.
+task holds one block of queries and one cell at a time.  Within a block similar
+queries search together, since a candidate is left out only where none of a
+group can use it.
 """
 
 import numpy as np
@@ -23,6 +25,8 @@ from readership.llm.shared import shuffle_partitions
 CELL = 8_192
 QUERY_BLOCK = 4_096
 BUCKET = 512
+#: Similar queries that search together.
+GROUP = 256
 #: Local cosine thresholds from here on prune by coordinates.
 COORDINATES_FROM = 0.5
 #: Coordinates in the partial products, as a share of all.
@@ -58,11 +62,45 @@ def _best(query: np.ndarray, score: np.ndarray, vec_id: np.ndarray, k: int) -> n
     return order[np.arange(len(order)) - first < k]
 
 
+def _one_of_each(vec_ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id once, with the greatest of its vectors, compared from the first component on."""
+    if len(np.unique(vec_ids)) == len(vec_ids):
+        return vec_ids, vectors
+    order = np.lexsort((*vectors.T[::-1], vec_ids))
+    order = order[np.append(np.diff(vec_ids[order]) != 0, True)]
+    return vec_ids[order], vectors[order]
+
+
+def _alike(queries: np.ndarray) -> list[np.ndarray]:
+    """The rows of the queries in groups of at most GROUP, each around one of the queries."""
+    directions = queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
+    centres = directions[:: min(GROUP, max(1, len(queries) // 8))]
+    nearest = (directions @ centres.T).argmax(axis=1)
+    order = np.argsort(nearest, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(nearest[order])) + 1)
+    return [rows[at : at + GROUP] for rows in groups for at in range(0, len(rows), GROUP)]
+
+
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return queries @ vectors.T
+
+
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray, k: int) -> tuple:
     """(query index, id, score) of each query's k best candidates other than itself."""
     lengths = np.linalg.norm(vectors, axis=1)
     order = np.argsort(-lengths, kind="stable")
-    vectors, vec_ids, lengths = vectors[order], vec_ids[order], lengths[order]
+    candidates = vectors[order], vec_ids[order], lengths[order]
+    found = []
+    for rows in _alike(queries):
+        row, vec_id, score = _search_together(queries[rows], query_ids[rows], *candidates, k)
+        found.append((rows[row], vec_id, score))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _search_together(
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray, lengths: np.ndarray, k: int
+) -> tuple:
+    """The search for one group of queries, over candidates sorted by length, longest first."""
     own_lengths = np.linalg.norm(queries, axis=1)
     n_coordinates = int(COORDINATE_SHARE * queries.shape[1])
     strongest = np.argsort(-np.abs(queries).sum(axis=0))
@@ -91,7 +129,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vec_
             possible = (bound * (1 + 1e-9 * np.sign(bound)) + 1e-6 >= threshold[rows, None]).any(axis=0)
             if not possible.any():
                 continue
-            scores = queries[rows] @ bucket[possible].T
+            scores = _products(queries[rows], bucket[possible])
             scores[query_ids[rows, None] == ids[None, possible]] = -np.inf
             if scores.shape[1] >= k:
                 kth = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
@@ -115,9 +153,10 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     ``queries`` and ``candidates`` hold ``vec_id`` and ``vector``, an array of
     whole numbers as doubles.  A candidate with the query's own id doesn't
     count, and ties go to the smaller id.  Null vectors take no part; missing
-    components at a shorter vector's end count as zero.  A query with fewer
-    than k candidates gets all of them, one without any gets no row.  Scores
-    are exact up to 2**53.
+    components at a shorter vector's end count as zero.  Of rows that share a
+    vec_id only the one with the greatest vector counts, as query and as
+    candidate.  A query with fewer than k candidates gets all of them, one
+    without any gets no row.  Scores are exact up to 2**53.
     """
     queries = queries.select("vec_id", "vector").where("vec_id IS NOT NULL AND vector IS NOT NULL")
     candidates = candidates.select("vec_id", "vector").where("vec_id IS NOT NULL AND vector IS NOT NULL")
@@ -135,11 +174,13 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
 
     def in_cell(asked: pa.Table, held: pa.Table) -> pa.Table:
         result = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        ids = asked["vec_id"].to_numpy()
+        ids = np.empty(0, np.int64)
         if len(asked) and len(held):
             sides = asked["vector"], held["vector"]
             width = max(side.combine_chunks().value_lengths().to_numpy().max() for side in sides)
-            result = search(_matrix(sides[0], width), ids, _matrix(sides[1], width), held["vec_id"].to_numpy(), k)
+            ids, own = _one_of_each(asked["vec_id"].to_numpy(), _matrix(sides[0], width))
+            vec_ids, vectors = _one_of_each(held["vec_id"].to_numpy(), _matrix(sides[1], width))
+            result = search(own, ids, vectors, vec_ids, k)
         row, vec_id, score = result
         limit = 2.0**63 - 1024
         return pa.table({"query_id": ids[row], "vec_id": vec_id, "score": np.clip(score, -limit, limit).astype(np.int64)})

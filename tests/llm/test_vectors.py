@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from readership.llm import topk
@@ -55,8 +56,6 @@ def test_few_or_no_candidates(spark):
 
 
 def test_pruning_by_coordinates_skips_no_result():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(5, 12)) * 300
     vectors = np.floor(centres[rng.integers(0, 5, 3000)] + rng.normal(size=(3000, 12)) * 20)
@@ -67,3 +66,30 @@ def test_pruning_by_coordinates_skips_no_result():
         order = [i for i in np.lexsort((ids, -products)) if ids[i] != ids[row]][:7]
         mine = query == row
         assert sorted(zip(-score[mine], vec_id[mine])) == [(-products[i], ids[i]) for i in order]
+
+
+def test_clustered_vectors_need_few_full_products(monkeypatch):
+    monkeypatch.setattr(topk, "GROUP", 32)
+    monkeypatch.setattr(topk, "BUCKET", 128)
+    counted = []
+    products = topk._products
+    monkeypatch.setattr(topk, "_products", lambda a, b: counted.append(len(a) * len(b)) or products(a, b))
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(8, 32)) * 300
+    vectors = centres[rng.integers(0, 8, 4000)] + rng.normal(size=(4000, 32)) * 20
+    vectors = np.floor(vectors * rng.choice([0.3, 1, 2], size=(4000, 1)))
+    ids = np.arange(4000)
+    query, vec_id, score = topk.search(vectors[:200], ids[:200], vectors, ids, 5)
+    assert sum(counted) < 0.25 * 200 * 4000
+    every = vectors[:200] @ vectors.T
+    every[ids[:200], ids[:200]] = -np.inf
+    best = -np.sort(-every, axis=1)[:, :5]
+    assert all(sorted(-score[query == row]) == sorted(-best[row]) for row in range(200))
+
+
+def test_repeated_rows_count_once(spark):
+    rng = random.Random(2)
+    rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)], "") for i in range(60)]
+    again = [(i, v, "again") for i, v, _ in rows if i % 3 == 0]
+    smaller = [(i, [v[0] - 1, 99.0, 99.0, 99.0], "") for i, v, _ in rows if i % 5 == 0]
+    assert _search(spark, rows + again + smaller + again) == _by_hand([row[:2] for row in rows], 256, 5, 5)
