@@ -12,7 +12,9 @@ that was stopped part-way are never read, and nothing is deleted to hide
 them.  (Superseded and abandoned run folders stay until an operator
 removes them.)  All committed runs are read by one scan: the run folders
 are listed as partition folders of the table root, so a table fed by
-thousands of incremental runs is still a single file scan.
+thousands of incremental runs is still a single file scan.  Every hundredth
+commit is followed by a summary of all commits so far, so that a table's state
+is read from one summary and the few commits after it.
 """
 
 import json
@@ -25,6 +27,9 @@ from readership.sources import fs
 
 COMMITS = "_commits"
 RUN = "run"
+SUMMARY = ".summary"
+#: Commits from one summary to the next.
+SUMMARY_EVERY = 100
 
 
 class CommitConflict(RuntimeError):
@@ -32,7 +37,8 @@ class CommitConflict(RuntimeError):
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None, partition_by: tuple[str, ...] = ()):
+        """Without a schema, the table has the one it was written with."""
         self.spark = spark
         self.root = fs.qualify(spark, root).rstrip("/")
         self.schema = schema
@@ -41,8 +47,14 @@ class SnapshotTable:
     # Reading ---------------------------------------------------------------
 
     def commits(self) -> list[dict]:
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/{COMMITS}") if n.endswith(".json")]
-        return [json.loads(fs.read_text(self.spark, f"{self.root}/{COMMITS}/{n}")) for n in names]
+        names = fs.list_names(self.spark, f"{self.root}/{COMMITS}")
+        summary = max((n for n in names if n.endswith(SUMMARY)), default=None)
+        entries = self._read_entry(summary) if summary else []
+        newer = (n for n in names if n.endswith(".json") and int(n.removesuffix(".json")) > len(entries))
+        return entries + [self._read_entry(n) for n in newer]
+
+    def _read_entry(self, name: str):
+        return json.loads(fs.read_text(self.spark, f"{self.root}/{COMMITS}/{name}"))
 
     def live_commits(self, entries: list[dict] | None = None) -> list[dict]:
         """The commits whose data is visible: the last replace and the appends after it."""
@@ -56,7 +68,10 @@ class SnapshotTable:
         return max(marks) if marks else None
 
     def read(self) -> DataFrame:
-        folders = [f"{self.root}/{c['dir']}" for c in self.live_commits() if c.get("rows", 0) > 0]
+        live = self.live_commits()
+        if self.schema is None:
+            return self.spark.read.option("basePath", self.root).parquet(*(f"{self.root}/{c['dir']}" for c in live)).drop(RUN)
+        folders = [f"{self.root}/{c['dir']}" for c in live if c.get("rows", 0) > 0]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         with_run = StructType(self.schema.fields + [StructField(RUN, StringType())])
@@ -75,7 +90,7 @@ class SnapshotTable:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if id_column:
             metrics.append(F.max(id_column).alias("high_water"))
-        observed = df.select(*self.schema.fieldNames()).observe(stats, *metrics)
+        observed = df.select(*(self.schema or df.schema).fieldNames()).observe(stats, *metrics)
         writer = observed.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -88,13 +103,20 @@ class SnapshotTable:
             entry["high_water"] = self.high_water(seen)
         if label is not None:
             entry["label"] = label
-        if not fs.create_exclusive(self.spark, f"{self.root}/{COMMITS}/{version:012d}.json", json.dumps(entry)):
-            raise CommitConflict(f"another writer committed version {version} of {self.root} first")
+        self._commit(entry, seen)
         return entry
 
-    def replace(self, df: DataFrame, id_column: str | None = None) -> dict:
-        """Make ``df`` the table's whole content."""
-        return self._write(df, "replace", id_column)
+    def _commit(self, entry: dict, seen: list[dict]) -> None:
+        version = entry["version"]
+        name = f"{self.root}/{COMMITS}/{version:012d}"
+        if not fs.create_exclusive(self.spark, f"{name}.json", json.dumps(entry)):
+            raise CommitConflict(f"another writer committed version {version} of {self.root} first")
+        if version % SUMMARY_EVERY == 0:
+            fs.create_exclusive(self.spark, f"{name}{SUMMARY}", json.dumps([*seen, entry]))
+
+    def replace(self, df: DataFrame, id_column: str | None = None, seen: list[dict] | None = None) -> dict:
+        """Make ``df`` the table's whole content; ``seen`` as in ``append``."""
+        return self._write(df, "replace", id_column, seen)
 
     def append(
         self, df: DataFrame, id_column: str | None = None, seen: list[dict] | None = None, label: str | None = None

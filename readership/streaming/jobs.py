@@ -14,8 +14,9 @@ Outputs:
 * Running aggregates (per day, per slug) run in update
   mode and append each micro-batch's changed rows, tagged with the batch id,
   to a change table.  The current result is the latest row per key.  A
-  micro-batch that is re-run after a failure writes the same rows again,
-  which the latest-row read absorbs, so the change table needs no deletes.
+  micro-batch that is re-run after a failure finds its commit and adds nothing.
+  From time to time the changes are folded into one row per key, so the table
+  grows with the keys and not with the time the stream has run.
 * Landing commits each micro-batch once to the landed log table.
 * The watermarked daily errors run in append mode into Spark's file sink,
   whose own commit log makes each micro-batch visible exactly once.
@@ -28,8 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from readership import schemas
 from readership.functions import above_error_rate, error_bp, is_error, is_view, local_day, slug_of
 from readership.plans.landing import landed_log_table, landed_requests
+from readership.sources.snapshots import SnapshotTable
 
 BATCH_ID = "batch_id"
+#: Micro-batches after which a change table is folded.
+FOLD_EVERY = 100
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,16 +77,21 @@ def slug_counts_stream(log_stream: DataFrame) -> DataFrame:
 
 def start_change_table(
     aggregate: DataFrame,
+    keys: list[str],
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     interval: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's changed rows."""
+    """Run a streaming aggregate with one row per ``keys`` in update mode, appending each batch's changed rows."""
+    table = SnapshotTable(aggregate.sparkSession, output_path, None)
 
     def append_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(output_path)
+        table.append(changed.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), label=f"{checkpoint_path}#{batch_id}")
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            seen = table.commits()
+            table.replace(_latest(table.read(), keys), seen=seen)
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     if name:
@@ -90,14 +99,17 @@ def start_change_table(
     return _trigger(writer.foreachBatch(append_changes), available_now, interval).start()
 
 
-def latest_rows(spark: SparkSession, output_path: str, keys: list[str], schema=None) -> DataFrame:
-    """The current value of each key in a change table: its row from the latest batch."""
-    changes = spark.read.schema(schema).parquet(output_path) if schema is not None else spark.read.parquet(output_path)
-    values = [c for c in changes.columns if c not in keys and c != BATCH_ID]
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in changes.columns if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def latest_rows(spark: SparkSession, output_path: str, keys: list[str], schema=None) -> DataFrame:
+    """The current value of each key in a change table: its row from the latest batch."""
+    return _latest(SnapshotTable(spark, output_path, schema).read(), keys).drop(BATCH_ID)
+
+
 # Results from the current values ------------------------------------------------
 
 

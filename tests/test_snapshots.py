@@ -81,3 +81,16 @@ def test_data_with_a_label_is_added_once(spark, scratch):
     for label in ("a", "a", "b", None, None):
         table.append(rows, label=label)
     assert table.read().count() == 12
+
+
+def test_the_state_of_a_table_with_300_commits_is_read_from_few_files(spark, scratch, monkeypatch):
+    table = SnapshotTable(spark, f"{scratch}/t", schemas.ACCESS_LOG)
+    made = []
+    for version in range(1, 304):
+        entry = {"version": version, "op": "append", "dir": f"run={version}", "rows": 0, "high_water": version}
+        table._commit(entry, made)
+        made.append(entry)
+    opened, read_text = [], fs.read_text
+    monkeypatch.setattr(fs, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+    assert table.commits() == made and len(opened) == 4
+    assert table.append(_frame(spark, [999]), id_column="id")["version"] == 304 and table.high_water() == 999

@@ -3,6 +3,7 @@
 from datetime import datetime, timezone
 
 from readership import schemas
+from readership.sources.snapshots import SnapshotTable
 from readership.streaming import jobs
 
 
@@ -19,3 +20,19 @@ def test_a_late_request_counts_until_its_day_is_final(spark, scratch):
     arrive((6, 3, 1, "200 OK"), (7, 1, 5, "200 OK"))
     found = [(r.day.day, r.total, r.errors) for r in spark.read.parquet(f"{scratch}/days").collect()]
     assert found == [(1, 4, 1)]
+
+
+def test_folding_changes_leaves_the_current_values(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    when = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    for sitting in range(5):
+        rows = [(10 * sitting + i, f"/article/{i % (sitting + 1)}", None, "GET", "200 OK", when) for i in range(6)]
+        spark.createDataFrame(rows, schemas.ACCESS_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        counts = jobs.slug_counts_stream(jobs.read_log_stream(spark, f"{scratch}/log"))
+        jobs.start_change_table(counts, ["slug"], f"{scratch}/views", f"{scratch}/progress").awaitTermination()
+    expected = {str(n): sum(i % (sitting + 1) == n for sitting in range(5) for i in range(6)) for n in range(5)}
+    assert {r.slug: r.views for r in jobs.latest_rows(spark, f"{scratch}/views", ["slug"]).collect()} == expected
+    table = SnapshotTable(spark, f"{scratch}/views", None)
+    assert [c["op"] for c in table.commits()].count("replace") == 2
+    # The four keys of the first four batches, folded, and the five changed by the last one.
+    assert table.read().count() == 9
