@@ -233,11 +233,21 @@ def _surges(lines: list[Line]) -> bool:
     return any(total[min(at + WINDOW, len(lines))] - total[at] >= SURGE for at in range(len(lines)))
 
 
+def _of_only_article(page: str, bodies: list[list[Line]]) -> list[int]:
+    """The bodies inside the page's article or main element, if it has only one and that isn't mostly links."""
+    inside = [number for number, body in enumerate(bodies) if body[0].article]
+    tags = [found.lower() for found in _ARTICLE.findall(page)]
+    lines = [line for number in inside for line in bodies[number]]
+    only = len({line.article for line in lines}) == 1 or len(set(tags)) == len(tags)
+    return inside if only and 2 * sum(line.weight for line in lines) >= sum(len(line.text) for line in lines) else []
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by line ends; empty if the page has no text.
 
     The largest body of text is kept, with all of the article or main element
-    around it.  Where there is none, the article reaches from the first to the
+    around it.  If the page has only one such element, its text comes before a
+    larger one outside.  Where there is none, the article reaches from the first to the
     last body that surges, alone or together with the short ones next to it; if
     the largest is short itself, those next to it belong to it as well.
     Everything between is kept, except bodies that are mostly links and aren't
@@ -253,7 +263,7 @@ def main_text(page: str | None) -> str:
     if not bodies:
         return ""
     weights = [sum(line.weight for line in body) for body in bodies]
-    largest = max(range(len(bodies)), key=weights.__getitem__)
+    largest = max(_of_only_article(page, bodies) or range(len(bodies)), key=weights.__getitem__)
     kept = {largest}
     if article := bodies[largest][0].article:
         kept = {number for number, body in enumerate(bodies) if body[0].article == article}

@@ -103,6 +103,22 @@ def test_unmarked_menus_and_copyright_lines_are_left_out():
     assert html_text.main_text(page) == "Title\n" + text[3:-5].strip() + "\nEnd."
 
 
+def test_a_longer_text_outside_the_only_article_is_left_out():
+    advert = "<div>" + "An advert that nothing marks as one, longer than the article. " * 5 + "</div>"
+    for start, end in (("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>")):
+        assert html_text.main_text(PAGE % f"{advert}{start}<h1>Title</h1><p>Short text.</p>{end}{advert}") == "Title\nShort text."
+
+
+def test_short_lines_surge_only_as_a_window(monkeypatch):
+    links = "<div><a href=a>One</a> <a href=b>Two</a></div>"
+    lines = [f"Line {number} of the opening is far too short to surge alone." for number in range(3)]
+    long = ("A long sentence of the article, as articles have them. " * 6).strip()
+    page = links + "<div>" + "".join(f"<p>{line}</p>" for line in lines) + f"</div>{links}<div>{long}</div>"
+    assert html_text.main_text(page) == "\n".join([*lines, long])
+    monkeypatch.setattr(html_text, "WINDOW", 1)
+    assert html_text.main_text(page) == long
+
+
 def test_short_blocks_and_table_cells_inside_an_article_are_kept():
     text = "A long sentence of the article, as articles have them. " * 4
     cells = "<table><tr><td>Year</td><td>Place</td></tr><tr><td>1990</td><td><a href=p>Paris</a></td></tr></table>"
