@@ -15,6 +15,9 @@ aggregation), and because the rows are already clustered by id the
 aggregation runs only after the shuffle: no task builds a pre-shuffle hash
 table over keys that are nearly all unique, which would cost memory and CPU
 to remove the few copies that happen to share a task.
+
+What a task holds grows with its share of the log.  ``deal`` therefore cuts a
+large log into more partitions instead of larger ones.
 """
 
 from pyspark.sql import DataFrame
@@ -23,9 +26,21 @@ from pyspark.sql import functions as F
 from readership.functions import is_error, is_view, local_day, slug_of
 
 
+#: Partitions after a shuffle for each part in which a table is read.
+PARTITIONS_PER_PART = 4
+
+
+def deal(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` brought together by ``keys``, in more partitions where ``source``, the scan they come from, is large."""
+    partitions = PARTITIONS_PER_PART * source.rdd.getNumPartitions()
+    if partitions <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(*keys)
+    return rows.repartition(partitions, *keys)
+
+
 def drop_copies(rows: DataFrame) -> DataFrame:
     """One row per request: rows meet by id in one shuffle and identical copies collapse."""
-    return rows.repartition("id").distinct()
+    return deal(rows, rows, "id").distinct()
 
 
 def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from readership.functions import clock_slot, int_div, is_error, is_view, slug_of
 from readership.operators.errors import error_incidents
-from readership.operators.requests import drop_copies
+from readership.operators.requests import deal, drop_copies
 
 #: The longest pause within a visit, in seconds; also the length of a slot.
 PAUSE = 1800
@@ -27,11 +27,13 @@ def _soon_after(earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) <= PAUSE * 1_000_000
 
 
-def with_visit(slots: DataFrame) -> DataFrame:
+def with_visit(slots: DataFrame, log: DataFrame) -> DataFrame:
     """The half hours of each address with the number of their ``visit``.
 
-    ``slots`` has ip, slot and the times of the slot's ``first`` and ``last`` request.
+    ``slots`` has ip, slot and the times of the slot's ``first`` and ``last`` request
+    in the ``log``.
     """
+    slots = deal(slots, log, "ip")
     goes_on = F.coalesce(_soon_after(F.lag("last").over(_by_address()), F.col("first")), F.lit(False))
     return slots.withColumn("visit", F.sum((~goes_on).cast("int")).over(_by_address()))
 
@@ -53,7 +55,7 @@ def reader_visits(log: DataFrame, articles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("is_view") & F.col("is_article")).alias("article_views"),
     )
-    visits = with_visit(slots).groupBy("ip", "visit").agg(
+    visits = with_visit(slots, log).groupBy("ip", "visit").agg(
         F.min("first").alias("visit_start"),
         F.max("last").alias("visit_end"),
         F.min_by("path", "slot").alias("entry_path"),
@@ -104,7 +106,7 @@ def visits_hit_by_incidents(log: DataFrame, threshold_pct=1) -> DataFrame:
         F.max_by("is_error", F.struct("time", "id")).alias("ends_on_error"),
     )
     visit = Window.partitionBy("ip", "visit")
-    visits = with_visit(slots).select(
+    visits = with_visit(slots, log).select(
         "*", F.min("first").over(visit).alias("visit_start"), (F.max("slot").over(visit) == F.col("slot")).alias("is_last")
     )
     hours = F.sequence(clock_slot("start_time", 3600), clock_slot("end_time", 3600) - 1)
@@ -126,7 +128,7 @@ def article_ends_of_visits(log: DataFrame) -> DataFrame:
     slots = requests.groupBy("ip", clock_slot("time", PAUSE).alias("slot")).agg(
         F.min(read).alias("from"), F.max(read).alias("to"), F.min("time").alias("first"), F.max("time").alias("last")
     )
-    visits = with_visit(slots).groupBy("ip", "visit").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    visits = with_visit(slots, log).groupBy("ip", "visit").agg(F.min("from").alias("from"), F.max("to").alias("to"))
     ends = visits.select(F.inline(F.array(
         F.struct(F.col("from.slug").alias("slug"), F.lit(1).alias("entry"), F.lit(0).alias("exit")),
         F.struct(F.col("to.slug").alias("slug"), F.lit(0).alias("entry"), F.lit(1).alias("exit")),
