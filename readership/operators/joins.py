@@ -6,6 +6,10 @@ a hot article.  So each full join here is the union of a left outer join
 side Spark may broadcast once its measured size allows) and an anti join
 that adds the right side's unmatched rows.  The anti join reads only the
 distinct join keys of the large side, aggregated before their shuffle.
+
+Articles too many to broadcast are hashed, a share in each task, and the
+requests stream past them.  Sorting both sides instead would hold a task's share
+of the log, and all requests of a hot article, in memory.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +19,14 @@ from readership.functions import slug_of
 from readership.operators.requests import distinct_requests
 
 
+#: Articles up to which Spark may broadcast them.
+FEW_ARTICLES = 50_000
+
+
+def _hashed(article_side: DataFrame, articles: DataFrame) -> DataFrame:
+    return article_side.hint("shuffle_hash") if articles.count() > FEW_ARTICLES else article_side
+
+
 def log_articles_full_join(log: DataFrame, articles: DataFrame) -> DataFrame:
     """Every (request, article) pair on slug, plus unmatched requests and unread articles."""
     requests = distinct_requests(log, "path", "status", "time").select(
@@ -23,7 +35,7 @@ def log_articles_full_join(log: DataFrame, articles: DataFrame) -> DataFrame:
     article_side = articles.select(
         F.col("slug").alias("_key"), F.col("id").alias("article_id"), "slug", "title", "author"
     )
-    paired = requests.join(article_side, "_key", "left")
+    paired = requests.join(_hashed(article_side, articles), "_key", "left")
     requested = log.select(slug_of().alias("_key")).where(F.col("_key").isNotNull()).distinct()
     unread = article_side.join(requested, "_key", "left_anti")
     columns = ["log_id", "path", "status", "time", "article_id", "slug", "title", "author"]
@@ -49,5 +61,5 @@ def authored_log_right_join(log: DataFrame, articles: DataFrame, authors: DataFr
     requests = distinct_requests(log, "path", "status").select(
         F.col("id").alias("log_id"), "path", "status", slug_of().alias("_key")
     )
-    joined = requests.join(authored.select("_key", "slug", "author_name"), "_key", "left")
+    joined = requests.join(_hashed(authored.select("_key", "slug", "author_name"), articles), "_key", "left")
     return joined.select("log_id", "path", "status", "slug", "author_name")
