@@ -119,18 +119,23 @@ def visits_hit_by_incidents(log: DataFrame, threshold_pct=1) -> DataFrame:
     )
 
 
-def article_ends_of_visits(log: DataFrame) -> DataFrame:
-    """``slug, entries, exits``: the visits whose first or last request is a view with that slug."""
+def article_ends_of_visits(log: DataFrame, articles: DataFrame) -> DataFrame:
+    """``slug, entries, exits``: the visits whose first or last request is a view of an article with that slug.
+
+    Requests carry the smallest id of the slug's articles through the shuffles, not its text.
+    """
+    known = articles.groupBy("slug").agg(F.min("id").alias("article"))
     timed = log.where(F.col("ip").isNotNull() & F.col("time").isNotNull())
-    requests = drop_copies(timed.select("id", "ip", "time", F.when(is_view(), slug_of()).alias("slug")))
-    # The slug may be null and still be the first, so it is taken along in a struct.
-    read = F.struct("time", "id", "slug")
-    slots = requests.groupBy("ip", clock_slot("time", PAUSE).alias("slot")).agg(
-        F.min(read).alias("from"), F.max(read).alias("to"), F.min("time").alias("first"), F.max("time").alias("last")
-    )
+    named = timed.select("id", "ip", "time", F.when(is_view(), slug_of()).alias("slug")).join(known, "slug", "left")
+    requests = deal(named.select("id", "ip", "time", "article"), log, "id").distinct()
+    # The article may be null and still be the first, so it is taken along in a struct.
+    read = F.struct("time", "id", "article")
+    slots = requests.groupBy("ip", clock_slot("time", PAUSE).alias("slot")).agg(F.min(read).alias("from"), F.max(read).alias("to"))
+    slots = slots.select("*", F.col("from.time").alias("first"), F.col("to.time").alias("last"))
     visits = with_visit(slots, log).groupBy("ip", "visit").agg(F.min("from").alias("from"), F.max("to").alias("to"))
     ends = visits.select(F.inline(F.array(
-        F.struct(F.col("from.slug").alias("slug"), F.lit(1).alias("entry"), F.lit(0).alias("exit")),
-        F.struct(F.col("to.slug").alias("slug"), F.lit(0).alias("entry"), F.lit(1).alias("exit")),
+        F.struct(F.col("from.article").alias("article"), F.lit(1).alias("entry"), F.lit(0).alias("exit")),
+        F.struct(F.col("to.article").alias("article"), F.lit(0).alias("entry"), F.lit(1).alias("exit")),
     )))
-    return ends.where("slug IS NOT NULL").groupBy("slug").agg(F.sum("entry").alias("entries"), F.sum("exit").alias("exits"))
+    counts = ends.where("article IS NOT NULL").groupBy("article").agg(F.sum("entry").alias("entries"), F.sum("exit").alias("exits"))
+    return counts.join(known, "article").select("slug", "entries", "exits")

@@ -1,8 +1,10 @@
 """The physical plans have the shape the scale design relies on."""
 
+import re
+
 import pytest
 
-from readership.plans import error_days, landing, rankings, report
+from readership.plans import articles, error_days, landing, rankings, report
 from readership.sources.files import load_tables
 
 
@@ -100,3 +102,10 @@ def test_period_ranking_prunes_day_partitions_of_a_landed_log(spark, base, scrat
     assert "PartitionFilters: [isnotnull(day" in text and "2024-04-30" in text
     exact = v.views_by_slug_in_period(load_tables(spark, base).access_log, "2024-04-01", "2024-04-30")
     assert sorted(period.collect()) == sorted(exact.collect())
+
+
+def test_scorecard_shuffles_no_request_with_both_slug_and_time(spark, base):
+    text = articles.article_scorecard(spark, base)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning\(id#.*REPARTITION.*\n.*Project \[(.*)\]", text)
+    assert len(shuffled) == 3
+    assert not [columns for columns in shuffled if "slug" in columns and " time#" in columns]
