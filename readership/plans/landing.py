@@ -47,6 +47,26 @@ def landed_requests(log: DataFrame, tz: str = "UTC", num_partitions: int | None
     return dated.repartitionByRange(n, "day", "id").dropDuplicates(["day", "id"])
 
 
+def unlanded_requests(batch: DataFrame, landed: DataFrame, tz: str = "UTC") -> DataFrame:
+    """As ``landed_requests``, without the requests that ``landed`` has already.
+
+    Copies share day and id, so only the landed ids of the batch's days and id
+    range are looked at.  They travel through the same shuffle as the requests.
+    """
+    dated = batch.select(*schemas.LOG_COLUMNS, local_day("time", tz).alias("day"))
+    span = dated.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.collect_set("day").alias("days")).first()
+    known = landed.where(F.col("id").between(span["low"], span["high"]) & (F.col("day").isin(span["days"]) | F.col("day").isNull()))
+    both = dated.withColumn("is_landed", F.lit(False)).unionByName(
+        known.select("id", "day", F.lit(True).alias("is_landed")), allowMissingColumns=True
+    )
+    stored = [column for column in schemas.LOG_COLUMNS if column != "id"]
+    n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    requests = both.repartitionByRange(n, "day", "id").groupBy("day", "id").agg(
+        F.max("is_landed").alias("is_landed"), *(F.first(column).alias(column) for column in stored)
+    )
+    return requests.where("NOT is_landed").drop("is_landed")
+
+
 def landed_log_table(spark: SparkSession, table_path: str) -> SnapshotTable:
     return SnapshotTable(spark, table_path, schemas.LANDED_LOG, partition_by=("day",))
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the request log as it arrives.
 
 The log is read as a stream of Parquet files with the fixed schema.  Copies
-of a request may arrive in different micro-batches, so every job drops
+of a request may arrive in different micro-batches, so every job that counts drops
 copies with streaming deduplication on ``id``, whose state lives in the
 state store and is checkpointed: a restart neither loses nor double counts a
 request.  (That state holds one entry per request id; on a large cluster
@@ -17,7 +17,8 @@ Outputs:
   micro-batch that is re-run after a failure finds its commit and adds nothing.
   From time to time the changes are folded into one row per key, so the table
   grows with the keys and not with the time the stream has run.
-* Landing commits each micro-batch once to the landed log table.
+* Landing commits each micro-batch once to the landed log table.  It keeps no
+  state: what the table already has is left out.
 * The watermarked daily errors run in append mode into Spark's file sink,
   whose own commit log makes each micro-batch visible exactly once.
 """
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readership import schemas
 from readership.functions import above_error_rate, error_bp, is_error, is_view, local_day, slug_of
-from readership.plans.landing import landed_log_table, landed_requests
+from readership.plans.landing import landed_log_table, unlanded_requests
 from readership.sources.snapshots import SnapshotTable
 
 BATCH_ID = "batch_id"
@@ -142,13 +143,11 @@ def start_landing(
     table = landed_log_table(log_stream.sparkSession, table_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # laying out by range reads the rows twice
-        try:
-            table.append(landed_requests(batch, tz), id_column="id", label=f"{checkpoint_path}#{batch_id}")
-        finally:
-            batch.unpersist()
+        seen = table.commits()
+        fresh = unlanded_requests(batch, table.read(), tz)
+        table.append(fresh, id_column="id", seen=seen, label=f"{checkpoint_path}#{batch_id}")
 
-    writer = log_stream.dropDuplicates(["id"]).writeStream.option("checkpointLocation", checkpoint_path)
+    writer = log_stream.writeStream.option("checkpointLocation", checkpoint_path)
     return _trigger(writer.foreachBatch(land), available_now, interval).start()
 
 

@@ -36,3 +36,19 @@ def test_folding_changes_leaves_the_current_values(spark, scratch, monkeypatch):
     assert [c["op"] for c in table.commits()].count("replace") == 2
     # The four keys of the first four batches, folded, and the five changed by the last one.
     assert table.read().count() == 9
+
+
+def test_landing_leaves_out_what_the_table_has(spark, scratch):
+    def arrive(sitting, *requests):
+        rows = [(i, f"/{i}", None, "GET", "200 OK", day and datetime(2024, 5, day, tzinfo=timezone.utc)) for i, day in requests]
+        spark.createDataFrame(rows, schemas.ACCESS_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        # Each sitting has its own progress, so all files are read again.
+        stream = jobs.read_log_stream(spark, f"{scratch}/log")
+        jobs.start_landing(stream, f"{scratch}/landed", f"{scratch}/progress-{sitting}").awaitTermination()
+
+    arrive(1, (1, 1), (2, 1), (3, None), (2, 1))
+    arrive(2, (4, 2), (1, 1), (3, None), (5, None))
+    landed = jobs.landed_log_table(spark, f"{scratch}/landed").read()
+    assert sorted((r.id, r.path, r.day and r.day.day) for r in landed.collect()) == [
+        (1, "/1", 1), (2, "/2", 1), (3, "/3", None), (4, "/4", 2), (5, "/5", None)
+    ]
