@@ -1,18 +1,14 @@
 """Phrases whose words stand together far more often than their parts suggest.
 
-Only phrases that occur often enough are of interest, and every part of a
-frequent phrase is frequent too.  Toivonen's way of finding them needs few
-passes over the corpus.  A sample proposes phrases, with a lower demand that
-fits its size.  One full pass then counts every proposed phrase and the proposals'
-negative border: the phrases that were not proposed though all their parts
-were.  If one of the border is frequent, the proposals were incomplete; it joins
-them, and another pass counts it and what the border gains.  The passes end
-when nothing in the border is frequent, which shows that no phrase is missing.
-
-The proposals reach the executors as a sieve of fixed size.  What slips through
-it is counted needlessly, never wrongly.  The border is large and nearly all of
-it rare, so it is counted by hash; a frequent hash only makes a proposal, and
-the results come from counts of the phrases themselves.
+Only phrases that occur often enough are of interest, and nearly all different
+phrases of a corpus are rare.  Two passes over the corpus find the frequent ones
+without passing the rare ones on as text (the way of Park, Chen and Yu).  The
+first pass deals all phrases into buckets by their hash and counts only the
+buckets.  A phrase in a bucket with too few occurrences cannot be frequent.  The
+second pass counts the phrases of the other buckets, as text and exactly.
+
+The full buckets reach the executors as a sieve.  What slips through it is
+counted needlessly, never wrongly.
 """
 
 from collections import defaultdict
@@ -20,12 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readership.llm.shared import SIEVE_SIZE, WordNumbers, is_in_sieve, mixed, runs_of, shuffle_partitions, sieves_of
+from readership.llm.shared import SIEVE_SIZE, SPREAD, is_in_sieve, mixed, sieves_of
 from readership.sources.workspace import cut_lineage
 
 LONGEST = 4
@@ -35,178 +30,196 @@ COVERED = 80
 SCALE = 2_000_000
 PER_LANGUAGE = 2_000
 
-#: The share of all documents that proposes phrases.
+#: The share of all documents whose size tells how many buckets are needed.
 SAMPLE = 0.2
 #: Words that a task counts at once before it passes their sums on.
 WORDS_AT_ONCE = 750_000
-
-#: Parts into which hashes are divided to be summed up, for each partition of a shuffle.
-PARTS_PER_PARTITION = 16
-
-#: Stands between two pieces of text; no word can be it, as pieces end at full stops.
-_END = b"."
-_TO_PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
-#: One result: a phrase with its count, or the hash of a border phrase.
-_FOUND = "lang string, length int, phrase string, count long, hash long"
-#: What a task passes on: such a count, or those of many hashes packed together.
-_COUNTS = pa.schema(
-    {"part": pa.int64(), "lang": pa.string(), "length": pa.int32(), "phrase": pa.string(), "count": pa.int64()}
-    | {"hashes": pa.binary(), "counts": pa.binary()}
-)
-
-
-def _tokens(text: str) -> list[bytes]:
-    """The lower-case words of a text, with ``_END`` behind each piece."""
-    return text.encode().lower().translate(_TO_PIECES).replace(b"\n", b" . ").split() + [_END]
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Words of many texts in one language."""
-    held: dict[str, list[bytes]] = defaultdict(list)
-    size = 0
-    for batch in batches:
-        for lang, text in zip(batch.column("lang"), batch.column("text")):
-            tokens = _tokens(text.as_py())
-            held[lang.as_py()] += tokens
-            size += len(tokens)
-            if size >= WORDS_AT_ONCE:
-                yield from held.items()
-                held.clear()
-                size = 0
-    yield from held.items()
-
-
-class _Phrases:
-    """The places in a row of words where phrases of each length start, and a hash for each phrase."""
-
-    def __init__(self, lang: str, tokens: list[bytes], numbers: WordNumbers):
-        words = numbers.of(tokens)
-        of_lang = np.uint64(xxhash.xxh64_intdigest(lang))
-        inside = words != numbers[_END]
-        self.hashes = [mixed(runs_of(words, length) + of_lang) for length in range(1, LONGEST + 1)]
-        self.whole = [inside]
-        for length in range(2, LONGEST + 1):
-            self.whole.append(self.whole[-1][:-1] & inside[length - 1 :])
-
-    def chosen(self, sieve: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Where proposed phrases start, and where those start that proposals admit.
-
-        Any word is admitted, two words if both are proposed, and more if every two neighbours are.
+#: Bytes of text that are cut into words at once; small enough for a processor's cache.
+BYTES_AT_ONCE = 1 << 20
+
+#: Buckets that are summed up together, as a power of two; the steps between them fit three bytes.
+PART_BITS = 21
+#: Bits in the sieve for each full bucket, at least.
+SIEVE_BITS = 8
+
+#: Lower-cases A-Z and leaves one kind of space between words and one between pieces.
+_TO_WORDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
+_SPACE, _END = b" \n"
+#: What is left of eight bytes when a word has only so many.
+_FIRST_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
+#: Longer words are hashed one by one.
+_LONG_WORD = 64
+
+_BUCKETS = pa.schema({"part": pa.int64(), "buckets": pa.binary()})
+_COUNTS = pa.schema({"lang": pa.string(), "length": pa.int32(), "phrase": pa.string(), "count": pa.int64()})
+
+
+class _Words:
+    """The words of texts in one language: where they lie, whether another follows in the same piece, and their hashes."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        self.lang = lang
+        self.text = b"\n".join([b"", *texts, b""]).translate(_TO_WORDS)
+        letters = np.frombuffer(self.text, np.uint8)
+        inside = (letters != _SPACE) & (letters != _END)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.followed = np.ones(len(self.starts) + 1, bool)
+        self.followed[np.searchsorted(self.ends, np.flatnonzero(letters == _END), "right") - 1] = False
+        self.hashes = self._hashed(xxhash.xxh64_intdigest(lang))
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def _hashed(self, seed: int) -> np.ndarray:
+        sizes = self.ends - self.starts
+        eights = np.ndarray(len(self.text), "<u8", self.text + bytes(8), strides=(1,))
+        first = eights[self.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+        hashes = mixed(first + sizes.astype(np.uint64) * np.uint64(SPREAD) + np.uint64(seed))
+        for done in range(8, _LONG_WORD, 8):
+            longer = np.flatnonzero(sizes > done)
+            more = eights[self.starts[longer] + done] & _FIRST_BYTES[np.minimum(sizes[longer] - done, 8)]
+            hashes[longer] = mixed(hashes[longer] + more)
+        for i in np.flatnonzero(sizes > _LONG_WORD).tolist():
+            hashes[i] = xxhash.xxh64_intdigest(self.text[self.starts[i] : self.ends[i]], seed)
+        return hashes
+
+    def phrases(self, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the hashes of phrases and the numbers of their first words.
+
+        ``wanted`` tells by their hashes which phrases to give; those with an unwanted part are left out too.
         """
-        if sieve is None:
-            none = [np.zeros(len(whole), bool) for whole in self.whole]
-            return none, none
-        proposed = [whole & is_in_sieve(sieve, hashes) for whole, hashes in zip(self.whole, self.hashes, strict=True)]
-        admitted = [self.whole[0], self.whole[1] & proposed[0][:-1] & proposed[0][1:], proposed[1][:-1] & proposed[1][1:]]
-        for _ in range(3, LONGEST):
-            admitted.append(admitted[-1][:-1] & admitted[-1][1:])
-        return proposed, admitted
-
-
-def _sums(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different hashes at these places, in order, the first place of each and how many it has."""
-    at = np.flatnonzero(at)
-    found, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
-    return found, at[first], count
+        at, hashes = np.arange(len(self)), self.hashes
+        for length in range(1, LONGEST + 1):
+            if length > 1:
+                both = np.flatnonzero((np.diff(at) == 1) & self.followed[at[:-1]])
+                at = at[both]
+                hashes = mixed(hashes[both] * np.uint64(SPREAD) + self.hashes[at + length - 1])
+            if wanted is not None:
+                chosen = np.flatnonzero(wanted(hashes))
+                at, hashes = at[chosen], hashes[chosen]
+            yield hashes, at
+
+
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Words]]:
+    """The words of all texts, ``WORDS_AT_ONCE`` or little more at a time."""
+    texts: dict[str, list[bytes]] = defaultdict(list)
+    sizes: dict[str, int] = defaultdict(int)
+    held: list[_Words] = []
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
+            texts[lang].append(text.as_py())
+            sizes[lang] += len(texts[lang][-1]) + 1
+            if sizes[lang] >= min(BYTES_AT_ONCE, WORDS_AT_ONCE):
+                held.append(_Words(lang, texts.pop(lang)))
+                del sizes[lang]
+                if sum(map(len, held)) >= WORDS_AT_ONCE:
+                    yield held
+                    held = []
+    held += [_Words(lang, rest) for lang, rest in texts.items()]
+    if held:
+        yield held
+
+
+def _packed(buckets: np.ndarray, most: int) -> pa.RecordBatch:
+    """The numbers of buckets, each up to ``most`` times, in a row for each part.
+
+    They are written in order, as steps from one to the next: the steps' first
+    bytes together, then their second and third ones, which are mostly zeros and
+    compress well.
+    """
+    buckets.sort()
+    again = buckets[most:] == buckets[:-most]
+    buckets = np.concatenate([buckets[:most], buckets[most:][~again]])
+    part = buckets >> np.uint64(PART_BITS)
+    starts = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+    steps = np.diff(buckets, prepend=np.uint64(0))
+    steps[starts] = buckets[starts] & np.uint64((1 << PART_BITS) - 1)
+    steps = steps.astype("<u4").view(np.uint8).reshape(-1, 4)
+    rows = [steps[start:end, :3].T.tobytes() for start, end in zip(starts, [*starts[1:], len(steps)], strict=True)]
+    return pa.record_batch([pa.array(part[starts].astype(np.int64)), pa.array(rows, pa.binary())], schema=_BUCKETS)
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The part of all hashes in which each is summed up; parts are in the hashes' order."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+def _unpacked(row: bytes) -> np.ndarray:
+    """The places in their part of the buckets in a row."""
+    steps = np.zeros((len(row) // 3, 4), np.uint8)
+    steps[:, :3] = np.frombuffer(row, np.uint8).reshape(3, -1).T
+    return np.cumsum(steps.view("<u4").ravel(), dtype=np.int64)
 
 
-def _packed(hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Ordered hashes and their counts, a row for each part.
+def _bucket_bits(texts: DataFrame, share: float, min_count: int) -> int:
+    """How many bits of a hash tell its bucket, so that rare phrases alone seldom fill one.
 
-    Hashes are written as differences, their first bytes together, then their
-    second ones and so on, so that the many zeros compress well.
+    There are about half as many phrases as bytes; they fill a bucket to an eighth of ``min_count`` on average, or less.
     """
-    part = _part(hashes, parts)
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    rows = []
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
-        steps = np.diff(hashes[start:end], prepend=np.uint64(0))
-        rows.append((steps.view(np.uint8).reshape(-1, 8).T.tobytes(), counts[start:end].astype(np.uint32).tobytes()))
-    return _batch(part=part[starts], hashes=[row[0] for row in rows], counts=[row[1] for row in rows])
-
-
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    steps = [np.frombuffer(row.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for row in rows["hashes"]]
-    counts = [np.frombuffer(row.as_py(), np.uint32) for row in rows["counts"]]
-    return np.concatenate([np.cumsum(step, dtype=np.uint64) for step in steps]), np.concatenate(counts).astype(np.int64)
+    size = texts.sample(share, seed=1).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(PART_BITS, int(4 * size / share / min_count).bit_length())
 
 
-def _batch(**columns) -> pa.RecordBatch:
-    size = len(columns["part"])
-    return pa.record_batch(
-        [pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(size, field.type) for field in _COUNTS],
-        schema=_COUNTS,
-    )
+def _full_buckets(texts: DataFrame, min_count: int, unused: int) -> DataFrame:
+    """(hash) of each bucket with ``min_count`` phrases; a phrase's hash without its last ``unused`` bits is its bucket."""
 
-
-def _summed(texts: DataFrame, count: Callable, min_count: int) -> DataFrame:
-    """``_FOUND`` rows with at least ``min_count`` occurrences (and those of length 0), from what ``count`` passes on."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _words_of(batches):
+            buckets = [hashes >> np.uint64(unused) for words in held for hashes, _ in words.phrases()]
+            yield _packed(np.concatenate(buckets), min_count)
 
     def add(rows: pa.Table) -> pa.Table:
-        phrases = rows.filter(pc.is_valid(rows["phrase"])).group_by(["lang", "length", "phrase"]).aggregate([("count", "sum")])
-        phrases = phrases.rename_columns(["lang", "length", "phrase", "count"])
-        phrases = phrases.filter(pc.or_(pc.greater_equal(phrases["count"], min_count), pc.equal(phrases["length"], 0)))
-        phrases = phrases.append_column("hash", pa.nulls(len(phrases), pa.int64()))
-        packed = rows.filter(pc.is_valid(rows["hashes"]))
-        if not len(packed):
-            return phrases
-        hashes, counts = _unpacked(packed)
-        order = np.argsort(hashes)
-        hashes, first = np.unique(hashes[order], return_index=True)
-        hashes = hashes[np.add.reduceat(counts[order], first) >= min_count].view(np.int64)
-        nulls = [pa.nulls(len(hashes), field.type) for field in phrases.schema][:-1]
-        return pa.concat_tables([phrases, pa.table([*nulls, pa.array(hashes)], schema=phrases.schema)])
-
-    fields = ", ".join(f"{name} {kind}" for name, kind in zip(_COUNTS.names, ["long", "string", "int", "string", "long", "binary", "binary"]))
-    return texts.mapInArrow(count, fields).groupBy("part").applyInArrow(add, _FOUND)
-
-
-def _sampled(texts: DataFrame, share: float, min_count: int, parts: int) -> DataFrame:
-    """(hash) of the phrases that a sample proposes: those with their share of ``min_count``."""
+        counts = np.bincount(np.concatenate([_unpacked(row.as_py()) for row in rows["buckets"]]))
+        full = np.flatnonzero(counts >= min_count) + (rows["part"][0].as_py() << PART_BITS)
+        return pa.table({"hash": mixed(full.astype(np.uint64)).view(np.int64)})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
-        for lang, tokens in _groups(batches):
-            phrases = _Phrases(lang, tokens, numbers)
-            for hashes, whole in zip(phrases.hashes, phrases.whole, strict=True):
-                found, _, counts = _sums(hashes, whole)
-                yield _packed(found, counts, parts)
-
-    return _summed(texts.sample(share, seed=1), count, max(2, int(share * min_count))).select("hash")
+    return texts.mapInArrow(count, "part long, buckets binary").groupBy("part").applyInArrow(add, "hash long")
 
 
-def _counted(
-    texts: DataFrame, proposed: DataFrame, before: np.ndarray | None, min_count: int, parts: int
-) -> tuple[DataFrame, np.ndarray]:
-    """Frequent phrases among those proposed now and not ``before``, and in the border's gain; the new sieve.
+def _different(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different hash, and how many places it has.
 
-    The first pass adds a row of length 0 with the number of all words of a language.
+    Places are sorted by the first bits of their hashes.  A hash whose first bits are
+    another's too may be given more than once, with a part of its places each time.
     """
-    now = sieves_of(proposed.withColumn("all", F.lit(0)), "all").get(0, np.zeros(SIEVE_SIZE // 8, np.uint8))
-    shared = texts.sparkSession.sparkContext.broadcast((now, before))
+    bits = np.uint64(len(hashes).bit_length())
+    order = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = (order & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    return order[first], np.diff(first, append=len(hashes))
+
+
+def _counted(texts: DataFrame, full: DataFrame, unused: int) -> DataFrame:
+    """(lang, length, phrase, count) of all phrases in full buckets, and of each language's words as length 0."""
+    size = max(SIEVE_SIZE, 1 << (SIEVE_BITS * full.count()).bit_length())
+    sieve = sieves_of(full.withColumn("all", F.lit(0)), "all", size).get(0, np.zeros(size // 8, np.uint8))
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
-        now, before = shared.value
-        for lang, tokens in _groups(batches):
-            phrases = _Phrases(lang, tokens, numbers)
-            if before is None:
-                yield _batch(part=[0], lang=[lang], length=[0], phrase=[""], count=[phrases.whole[0].sum()])
-            places = zip(phrases.hashes, *phrases.chosen(now), *phrases.chosen(before), strict=True)
-            for length, (hashes, counted, admitted, counted_before, admitted_before) in enumerate(places, 1):
-                found, first, counts = _sums(hashes, counted & ~counted_before)
-                texts = [b" ".join(tokens[i : i + length]) for i in first.tolist()]
-                same = {"lang": [lang] * len(found), "length": [length] * len(found)}
-                yield _batch(part=_part(found, parts), phrase=texts, count=counts, **same)
-                found, _, counts = _sums(hashes, admitted & ~counted & ~admitted_before)
-                yield _packed(found, counts, parts)
-
-    return _summed(texts, count, min_count), now
+        def in_full_bucket(hashes: np.ndarray) -> np.ndarray:
+            return is_in_sieve(shared.value, mixed(hashes >> np.uint64(unused)))
+
+        for held in _words_of(batches):
+            text = b"".join(words.text for words in held)
+            found = defaultdict(list)
+            offset = 0
+            for words in held:
+                yield _counts(words.lang, 0, [""], [len(words)])
+                for length, (hashes, at) in enumerate(words.phrases(in_full_bucket), 1):
+                    places = hashes, words.starts[at] + offset, words.ends[at + length - 1] + offset
+                    found[words.lang, length].append(places)
+                offset += len(words.text)
+            for (lang, length), places in found.items():
+                hashes, starts, ends = map(np.concatenate, zip(*places, strict=True))
+                first, counts = _different(hashes)
+                spans = zip(starts[first].tolist(), ends[first].tolist(), strict=True)
+                yield _counts(lang, length, [b" ".join(text[start:end].split()) for start, end in spans], counts)
+
+    counts = texts.mapInArrow(count, "lang string, length int, phrase string, count long")
+    return counts.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("count"))
+
+
+def _counts(lang: str, length: int, phrases: list, counts: list[int] | np.ndarray) -> pa.RecordBatch:
+    columns = [lang] * len(phrases), [length] * len(phrases), phrases, counts
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, _COUNTS, strict=True)], schema=_COUNTS)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float = SAMPLE) -> DataFrame:
@@ -214,22 +227,14 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
 
     ``docs`` has text and lang.  Occurrences in one language count together;
     a null language is ``und``, and a null text has no words.  A row of length
-    0 gives each language's number of words.  ``sample`` only decides how much
-    the first full pass finds, not what is found in the end.
+    0 gives each language's number of words.  ``sample`` only decides how many
+    rare phrases the first pass can tell apart from frequent ones, not what is
+    found in the end.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = PARTS_PER_PARTITION * shuffle_partitions(texts)
-    proposed = cut_lineage(_sampled(texts, sample, min_count, parts))
-    found, sieve = None, None
-    while True:
-        counts, sieve = _counted(texts, proposed, sieve, min_count, parts)
-        new = cut_lineage(counts)
-        phrases = new.where("hash IS NULL").drop("hash")
-        found = phrases if found is None else found.union(phrases)
-        missed = new.where("hash IS NOT NULL").select("hash")
-        if missed.isEmpty():
-            return found
-        proposed = proposed.union(missed)
+    unused = 64 - _bucket_bits(texts, sample, min_count)
+    full = cut_lineage(_full_buckets(texts, min_count, unused))
+    return cut_lineage(_counted(texts, full, unused).where((F.col("count") >= min_count) | (F.col("length") == 0)))
 
 
 def _exact(column: Column | str) -> Column:

@@ -10,7 +10,7 @@ SPREAD = 0x9E3779B97F4A7C15
 #: Bits in a sieve, which tells in fixed memory whether a hash may be among many given ones.
 SIEVE_SIZE = 1 << 24
 #: Every hash sets two bits, told by its digits from these places on.
-_BITS_OF_HASH = (40, 16)
+_BITS_OF_HASH = (32, 0)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -60,9 +60,12 @@ def runs_of(numbers: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
-def sieves_of(hashes: DataFrame, group: str) -> dict[int, np.ndarray]:
-    """A sieve, packed into bytes, for the column ``hash`` of each ``group`` of rows."""
-    bits = F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(SIEVE_SIZE - 1)) + 1 for shift in _BITS_OF_HASH))
+def sieves_of(hashes: DataFrame, group: str, size: int = SIEVE_SIZE) -> dict[int, np.ndarray]:
+    """A sieve of ``size`` bits, packed into bytes, for the column ``hash`` of each ``group`` of rows.
+
+    The size is a power of two, 32,768 at least.
+    """
+    bits = F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(size - 1)) + 1 for shift in _BITS_OF_HASH))
     parts = (
         hashes.select(group, F.explode(bits).alias("bit"))
         .groupBy(group, F.bitmap_bucket_number("bit").alias("part"))
@@ -70,7 +73,7 @@ def sieves_of(hashes: DataFrame, group: str) -> dict[int, np.ndarray]:
     )
     sieves: dict[int, np.ndarray] = {}
     for number, part, bits in parts.collect():
-        sieve = sieves.setdefault(number, np.zeros(SIEVE_SIZE // 8, np.uint8))
+        sieve = sieves.setdefault(number, np.zeros(size // 8, np.uint8))
         sieve[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
     return sieves
 
@@ -79,6 +82,6 @@ def is_in_sieve(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each hash, whether all its bits are set: always so for a given one, rarely for another."""
     inside = np.ones(len(hashes), bool)
     for shift in _BITS_OF_HASH:
-        bit = (hashes >> np.uint64(shift)) & np.uint64(SIEVE_SIZE - 1)
+        bit = (hashes >> np.uint64(shift)) & np.uint64(8 * len(sieve) - 1)
         inside &= sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
     return inside

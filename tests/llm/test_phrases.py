@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from readership.llm import phrases
+from readership.sources.workspace import cut_lineage
 
 
 def expected(docs, min_count, per_language):
@@ -54,5 +56,40 @@ def test_collocations_match_a_full_count(spark, monkeypatch, sample, at_once):
     assert sorted(map(tuple, found.collect())) == expected(docs, 8, 40)
 
 
+def test_words_are_told_apart_by_all_their_bytes_and_their_language():
+    # Made-up words: equal beginnings, ends, letters in another order, and lengths around eight and 64 bytes.
+    texts = ["ab", "ba", "ab\0", "abcdefgh", "abcdefgh\0", "abcdefghi", "abcdefghj", "x" * 64, "x" * 65, "x" * 64 + "y", "é"]
+    text = " ".join(texts).encode()
+    en, de = phrases._Words("en", [text]), phrases._Words("de", [text])
+    assert [en.text[a:b].decode() for a, b in zip(en.starts, en.ends, strict=True)] == texts
+    assert len({*en.hashes.tolist(), *de.hashes.tolist()}) == 2 * len(texts)
+
+
+def test_packed_buckets_come_back_in_their_parts():
+    rng = np.random.default_rng(1)
+    buckets = np.concatenate([rng.integers(0, 5 << phrases.PART_BITS, 1_000), [7] * 9, [(3 << phrases.PART_BITS) - 1] * 2])
+    rows = phrases._packed(buckets.astype(np.uint64), 4).to_pylist()
+    found = [place + (row["part"] << phrases.PART_BITS) for row in rows for place in phrases._unpacked(row["buckets"]).tolist()]
+    assert found == sorted(bucket for bucket, n in Counter(buckets.tolist()).items() for _ in range(min(n, 4)))
+
+
 def test_no_texts_have_no_collocations(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def _shuffled_bytes(spark) -> int:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [files.apply(i) for i in range(files.size())]
+    return sum(file.length() for file in files if file.getName().startswith("shuffle_"))
+
+
+def test_rare_phrases_are_not_shuffled_as_text(spark):
+    # Made-up texts of 2,000 words in random order: nearly every word is frequent, and hardly any longer phrase.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2_000)]
+    texts = [" ".join(rng.choices(words, k=1_000)) for _ in range(600)]
+    docs = cut_lineage(spark.createDataFrame([("en", text) for text in texts], "lang string, text string"))
+    before = _shuffled_bytes(spark)
+    found = phrases.frequent_phrases(docs)
+    assert found.where("length = 1").count() == len(set(words))
+    assert _shuffled_bytes(spark) - before < sum(map(len, texts))
